@@ -18,4 +18,4 @@ def file_date_text(c: str | Column = "snapshot_file") -> Column:
 
 def file_date(c: str | Column = "snapshot_file") -> Column:
     """The file name's date prefix as a DATE; NULL when it is not a date."""
-    return F.try_to_date(file_date_text(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(file_date_text(c), "yyyy-MM-dd")
