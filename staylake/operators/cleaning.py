@@ -48,6 +48,7 @@ SCORE_COLUMNS = [out for raw, out, _ in LISTING_COLUMNS if out.endswith("_score"
 NUMERIC_COLUMNS = [raw for raw, _, kind in LISTING_COLUMNS if kind != "string"]
 LABEL_COLUMNS = ["property_category", "accommodation_type", "property_subtype"]
 CLEAN_COLUMNS = [out for _, out, _ in LISTING_COLUMNS] + LABEL_COLUMNS + ["snapshot_file"]
+CLEAN_SCHEMA_DDL = ", ".join([f"{out} {kind}" for _, out, kind in LISTING_COLUMNS] + [f"{c} string" for c in LABEL_COLUMNS] + ["snapshot_file string"])
 
 # Defaults of the published cleaning rules.
 MIN_PRICE = 10.0
