@@ -111,3 +111,64 @@ def review_demand_forecast(spark: SparkSession, table_dir: str, horizon: int = 3
         F.date_format(F.add_months(F.lit("2024-01-01").cast("date"), F.col("_t")), "yyyy-MM").alias("month"),
         F.greatest(F.lit(0.0), trend).alias("forecast_reviews"),
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+DEDUPE_REVIEWS_SQL = """
+SELECT id, arg_min(listing_id, snapshot_file) AS listing_id, arg_min(date, snapshot_file) AS date,
+  arg_min(reviewer_id, snapshot_file) AS reviewer_id, arg_min(reviewer_name, snapshot_file) AS reviewer_name,
+  arg_min(comments, snapshot_file) AS comments, min(snapshot_file) AS first_file,
+  CAST(count(DISTINCT snapshot_file) AS INTEGER) AS deliveries
+FROM guest_reviews GROUP BY id
+"""
+
+REVIEW_COUNTS_MONTHLY_SQL = """
+SELECT listing_id, strftime(date, '%Y-%m') AS month, count(DISTINCT id) AS reviews, count(DISTINCT reviewer_id) AS reviewers
+FROM guest_reviews GROUP BY ALL
+"""
+
+HOT_LISTING_REVIEW_PROFILE_SQL = """
+SELECT snapshot_file, listing_id, count(*) AS rows, count(DISTINCT id) AS distinct_reviews,
+  count(*) / sum(count(*)) OVER (PARTITION BY snapshot_file) AS file_share
+FROM guest_reviews GROUP BY snapshot_file, listing_id
+"""
+
+CALENDAR_LATEST_VIEW_SQL = """
+WITH t AS (
+  SELECT listing_id, date,
+    CASE available WHEN 't' THEN true WHEN 'f' THEN false END AS available,
+    CASE WHEN regexp_matches(trim(replace(replace(price, '$', ''), ',', '')), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+      THEN CAST(trim(replace(replace(price, '$', ''), ',', '')) AS DOUBLE) END AS price,
+    minimum_nights, maximum_nights, snapshot_file
+  FROM listing_calendar
+)
+SELECT listing_id, date, available, price, minimum_nights, maximum_nights, snapshot_file FROM t
+QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY snapshot_file DESC,
+  coalesce(NOT available, false) DESC, price DESC NULLS LAST, minimum_nights DESC NULLS LAST) = 1
+"""
+
+CALENDAR_OCCUPANCY_SQL = """
+WITH d AS (
+  SELECT listing_id, snapshot_file, date, bool_or(coalesce(available = 't', false)) AS open
+  FROM listing_calendar
+  WHERE date BETWEEN CAST(split_part(snapshot_file, '_', 1) AS DATE) AND CAST(split_part(snapshot_file, '_', 1) AS DATE) + 29
+  GROUP BY ALL
+)
+SELECT listing_id, snapshot_file, CAST(count(*) AS INTEGER) AS days, CAST(count(*) FILTER (WHERE NOT open) AS INTEGER) AS blocked,
+  count(*) FILTER (WHERE NOT open) / count(*) AS occupancy
+FROM d GROUP BY ALL
+"""
+
+LATE_REVIEW_ARRIVALS_SQL = """
+WITH r AS (SELECT id, any_value(listing_id) AS listing_id, any_value(date) AS date, min(snapshot_file) AS first_file FROM guest_reviews GROUP BY id),
+e AS (
+  SELECT *, CAST(split_part(first_file, '_', 1) AS DATE) AS got,
+    CASE WHEN date <= DATE '2024-03-23' THEN DATE '2024-03-23' WHEN date <= DATE '2024-06-21' THEN DATE '2024-06-21'
+         WHEN date <= DATE '2024-09-20' THEN DATE '2024-09-20' WHEN date <= DATE '2024-12-18' THEN DATE '2024-12-18'
+         WHEN date <= DATE '2025-03-17' THEN DATE '2025-03-17' WHEN date <= DATE '2025-06-19' THEN DATE '2025-06-19' END AS exp
+  FROM r
+)
+SELECT id, listing_id, date, first_file, strftime(exp, '%Y-%m-%d') || '_' || split_part(first_file, '_', 2) AS expected_file,
+  CAST(got - exp AS INTEGER) AS days_late
+FROM e WHERE exp IS NOT NULL AND got > exp
+"""

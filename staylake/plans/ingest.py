@@ -67,3 +67,91 @@ def ingest_clean_listings(spark: SparkSession, table_dir: str) -> DataFrame:
     raw = read_table(spark, table_dir, "snapshot_listings")
     report = run_listing_ingest(raw, fresh_output_dir(spark, "ingest_clean_listings"))
     return spark.read.parquet(report.clean_path)
+
+
+# Reference SQL (DuckDB) for the clean listings table, over a source relation
+# of raw text rows; used by the tests to check the Spark job row for row.
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUM = "(regexp_matches(trim({t}), '" + DECIMAL_RE + "') OR lower(trim({t})) = 'nan')"
+_TXT = "CASE WHEN trim({c}) <> '' THEN {c} END"
+_PRICE_TXT = "CASE WHEN trim(price) <> '' THEN replace(replace(price, '$', ''), ',', '') END"
+_NUMERIC = [
+    "id", "host_id", "latitude", "longitude", "review_scores_rating", "review_scores_accuracy",
+    "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication", "review_scores_location",
+    "review_scores_value", "reviews_per_month", "number_of_reviews", "price", "minimum_nights", "maximum_nights",
+    "accommodates", "beds",
+]
+
+
+def _t(c: str) -> str:
+    return "t_" + c
+
+
+_TEXTS = ",\n    ".join((_PRICE_TXT if c == "price" else _TXT.format(c=c)) + f" AS {_t(c)}" for c in _NUMERIC)
+_READABLE = " AND ".join(f"({_t(c)} IS NULL OR {_NUM.format(t=_t(c))})" for c in _NUMERIC)
+_SCORE = "CASE WHEN CAST(CAST(trim({t}) AS DOUBLE) AS FLOAT) BETWEEN 0 AND 5 THEN CAST(CAST(trim({t}) AS DOUBLE) AS FLOAT) END"
+_LONG = "CAST(trunc(CAST(trim({t}) AS DECIMAL(38,10))) AS BIGINT)"
+_INT = "CAST(trunc(CAST(trim({t}) AS DECIMAL(38,10))) AS INTEGER)"
+_PT = "lower(property_type_v)"
+CLEAN_LISTINGS_TEMPLATE = (
+    """
+WITH raw AS (
+  SELECT *,
+    """
+    + _TEXTS
+    + """,
+    CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS group_v,
+    CASE WHEN trim(property_type) <> '' THEN property_type END AS property_type_v,
+    CASE WHEN trim(amenities) <> '' THEN amenities END AS amenities_v
+  FROM {source}
+), flagged AS (
+  SELECT *,
+    t_price IS NOT NULL AND ((t_latitude IS NOT NULL AND t_longitude IS NOT NULL) OR group_v IS NOT NULL) AS present,
+    """
+    + _READABLE
+    + """ AS readable
+  FROM raw
+), typed AS (
+  SELECT
+    """
+    + _LONG.format(t="t_id") + " AS listing_id,\n    "
+    + _LONG.format(t="t_host_id") + " AS host_id,\n    "
+    + "CAST(trim(t_latitude) AS DOUBLE) AS latitude,\n    "
+    + "CAST(trim(t_longitude) AS DOUBLE) AS longitude,\n    "
+    + "group_v AS neighbourhood_group_cleansed,\n    "
+    + ",\n    ".join(
+        _SCORE.format(t=_t("review_scores_" + s)) + f" AS {s}_score"
+        for s in ("rating", "accuracy", "cleanliness", "checkin", "communication", "location", "value")
+    )
+    + ",\n    CAST(CAST(trim(t_reviews_per_month) AS DOUBLE) AS FLOAT) AS reviews_per_month,\n    "
+    + _INT.format(t="t_number_of_reviews") + " AS number_of_reviews,\n    "
+    + "CAST(CAST(trim(t_price) AS DOUBLE) AS FLOAT) AS price,\n    "
+    + _INT.format(t="t_minimum_nights") + " AS minimum_nights,\n    "
+    + _INT.format(t="t_maximum_nights") + " AS maximum_nights,\n    "
+    + "property_type_v AS property_type,\n    amenities_v AS amenities,\n    "
+    + _INT.format(t="t_accommodates") + " AS accommodates,\n    "
+    + _INT.format(t="t_beds") + " AS beds,\n    "
+    + f"""CASE WHEN {_PT} LIKE '%entire%' THEN 'Entire Property' WHEN {_PT} LIKE '%private room%' THEN 'Private Room'
+      WHEN {_PT} LIKE '%shared room%' THEN 'Shared Room' WHEN {_PT} LIKE '%room in%' THEN 'Hotel/Hostel Room' ELSE 'Other' END AS property_category,
+    CASE WHEN {_PT} LIKE '%hotel%' OR {_PT} LIKE '%hostel%' OR {_PT} LIKE '%aparthotel%' THEN 'Commercial'
+      WHEN {_PT} LIKE '%home%' OR {_PT} LIKE '%house%' OR {_PT} LIKE '%apartment%' OR {_PT} LIKE '%condo%' OR {_PT} LIKE '%villa%'
+        OR {_PT} LIKE '%cabin%' OR {_PT} LIKE '%cottage%' OR {_PT} LIKE '%loft%' THEN 'Residential'
+      WHEN {_PT} LIKE '%boat%' OR {_PT} LIKE '%treehouse%' OR {_PT} LIKE '%cave%' OR {_PT} LIKE '%dome%' OR {_PT} LIKE '%tiny%'
+        OR {_PT} LIKE '%camper%' OR {_PT} LIKE '%rv%' THEN 'Unique/Alternative' ELSE 'Other' END AS accommodation_type,
+    CASE WHEN {_PT} LIKE '%condo%' THEN 'Condo/Apartment' WHEN {_PT} LIKE '%house%' OR {_PT} LIKE '%home%' THEN 'House'
+      WHEN {_PT} LIKE '%villa%' OR {_PT} LIKE '%mansion%' THEN 'Luxury' WHEN {_PT} LIKE '%hotel%' THEN 'Hotel'
+      WHEN {_PT} LIKE '%hostel%' THEN 'Hostel' WHEN {_PT} LIKE '%boat%' OR {_PT} LIKE '%houseboat%' THEN 'Watercraft'
+      WHEN {_PT} LIKE '%treehouse%' OR {_PT} LIKE '%cave%' OR {_PT} LIKE '%dome%' OR {_PT} LIKE '%tiny%' THEN 'Unique'
+      ELSE 'Standard' END AS property_subtype,
+    snapshot_file
+  FROM flagged
+  WHERE present AND readable
+)
+SELECT * FROM typed
+WHERE price > CAST(10 AS FLOAT) AND latitude BETWEEN 52.3 AND 52.7 AND longitude BETWEEN 13.0 AND 13.8
+"""
+)
+CLEAN_LISTINGS_SQL = CLEAN_LISTINGS_TEMPLATE.replace("{source}", "snapshot_listings")
+CLEAN_DISTINCT_LISTINGS_SQL = CLEAN_LISTINGS_TEMPLATE.replace(
+    "{source}", "(SELECT * FROM snapshot_listings QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1)"
+)

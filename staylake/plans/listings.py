@@ -9,6 +9,7 @@ from staylake.functions.dates import file_date
 from staylake.operators import cleaning as C
 from staylake.operators import listings as LS
 from staylake.operators.stats import exact_fraction_sample
+from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
 from staylake.sources.tables import read_table
 
 
@@ -129,3 +130,78 @@ def current_listing_points(spark: SparkSession, table_dir: str) -> DataFrame:
     current = LS.upsert_current_listings(clean).filter("active").select("listing_id")
     latest = clean.withColumn("_d", file_date()).groupBy("listing_id").agg(F.max_by(F.struct("latitude", "longitude"), "_d").alias("p"))
     return current.join(latest, "listing_id").select("listing_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+
+CLASSIFY_PROPERTY_TYPES_SQL = """
+SELECT property_type, count(*) AS rows,
+  CASE WHEN lower(property_type) LIKE '%entire%' THEN 'Entire Property' WHEN lower(property_type) LIKE '%private room%' THEN 'Private Room'
+    WHEN lower(property_type) LIKE '%shared room%' THEN 'Shared Room' WHEN lower(property_type) LIKE '%room in%' THEN 'Hotel/Hostel Room'
+    ELSE 'Other' END AS property_category,
+  CASE WHEN regexp_matches(lower(property_type), 'hotel|hostel|aparthotel') THEN 'Commercial'
+    WHEN regexp_matches(lower(property_type), 'home|house|apartment|condo|villa|cabin|cottage|loft') THEN 'Residential'
+    WHEN regexp_matches(lower(property_type), 'boat|treehouse|cave|dome|tiny|camper|rv') THEN 'Unique/Alternative'
+    ELSE 'Other' END AS accommodation_type,
+  CASE WHEN lower(property_type) LIKE '%condo%' THEN 'Condo/Apartment' WHEN regexp_matches(lower(property_type), 'house|home') THEN 'House'
+    WHEN regexp_matches(lower(property_type), 'villa|mansion') THEN 'Luxury' WHEN lower(property_type) LIKE '%hotel%' THEN 'Hotel'
+    WHEN lower(property_type) LIKE '%hostel%' THEN 'Hostel' WHEN regexp_matches(lower(property_type), 'boat|houseboat') THEN 'Watercraft'
+    WHEN regexp_matches(lower(property_type), 'treehouse|cave|dome|tiny') THEN 'Unique' ELSE 'Standard' END AS property_subtype
+FROM snapshot_listings GROUP BY property_type
+"""
+
+DEDUPE_LISTING_SNAPSHOTS_SQL = """
+SELECT * FROM snapshot_listings QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1
+"""
+
+DISTRICT_REFERENCE_CHECK_SQL = """
+WITH combos AS (
+  SELECT snapshot_file, neighbourhood_cleansed, neighbourhood_group_cleansed, count(*) AS rows
+  FROM snapshot_listings GROUP BY ALL
+)
+SELECT c.snapshot_file, c.neighbourhood_cleansed, c.neighbourhood_group_cleansed,
+  CASE WHEN d.neighbourhood IS NULL THEN 'unknown_neighbourhood'
+       WHEN c.neighbourhood_group_cleansed IS NULL AND d.neighbourhood_group IS NOT NULL THEN 'group_missing'
+       WHEN c.neighbourhood_group_cleansed IS DISTINCT FROM d.neighbourhood_group THEN 'group_mismatch' END AS problem,
+  c.rows
+FROM combos c LEFT JOIN districts d ON c.neighbourhood_cleansed = d.neighbourhood
+WHERE d.neighbourhood IS NULL OR c.neighbourhood_group_cleansed IS DISTINCT FROM d.neighbourhood_group
+"""
+
+NEW_AND_REMOVED_LISTINGS_SQL = """
+WITH pairs AS (SELECT DISTINCT id, snapshot_file FROM snapshot_listings),
+files AS (SELECT snapshot_file, row_number() OVER (ORDER BY snapshot_file) AS seq FROM (SELECT DISTINCT snapshot_file FROM pairs)),
+n AS (SELECT p.id, f.seq FROM pairs p JOIN files f USING (snapshot_file)),
+m AS (SELECT id, seq, lag(seq) OVER (PARTITION BY id ORDER BY seq) AS prev FROM n)
+SELECT f.snapshot_file,
+  (SELECT count(*) FROM m WHERE m.seq = f.seq) AS listings,
+  (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev IS NULL) AS new,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev < f.seq - 1) END AS returned,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev = f.seq - 1) END AS kept,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM n a WHERE a.seq = f.seq - 1
+       AND NOT EXISTS (SELECT 1 FROM n b WHERE b.id = a.id AND b.seq = f.seq)) END AS removed
+FROM files f
+"""
+
+DISTRICT_PRICE_SUMMARY_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """)
+SELECT snapshot_file, neighbourhood_group_cleansed, property_category, count(*) AS listings,
+  avg(CASE WHEN NOT isnan(price) THEN price END) AS mean_price,
+  min(CASE WHEN NOT isnan(price) THEN price END) AS min_price,
+  max(CASE WHEN NOT isnan(price) THEN price END) AS max_price,
+  avg(rating_score) AS mean_rating
+FROM clean GROUP BY ALL
+"""
+)
+
+LISTING_DENSITY_GRID_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """)
+SELECT snapshot_file, CAST(floor(latitude / 0.01) AS INTEGER) AS cell_lat, CAST(floor(longitude / 0.01) AS INTEGER) AS cell_lon,
+  count(*) AS listings, count(DISTINCT host_id) AS hosts, avg(CASE WHEN NOT isnan(price) THEN price END) AS mean_price
+FROM clean GROUP BY ALL
+"""
+)

@@ -61,3 +61,28 @@ def weather_daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 def weather_coverage_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     """Dates of the study span without a successful answer, per point."""
     return W.weather_coverage_gaps(read_table(spark, table_dir, "weather_responses"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+_WEATHER_OK = """(status = 200 AND coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+  CASE WHEN json_type(body, '$.weather') = 'ARRAY' THEN json_array_length(body, '$.weather') > 0 END END, false))"""
+
+WEATHER_DEDUP_LATEST_SQL = f"""
+SELECT lat, lon, request_date,
+  arg_max(response_id, (requested_at, response_id)) FILTER (WHERE {_WEATHER_OK}) AS response_id,
+  arg_max(requested_at, (requested_at, response_id)) FILTER (WHERE {_WEATHER_OK}) AS requested_at,
+  count(*) AS attempts
+FROM weather_responses GROUP BY ALL
+HAVING count(*) FILTER (WHERE {_WEATHER_OK}) > 0
+"""
+
+WEATHER_COVERAGE_GAPS_SQL = f"""
+WITH points AS (SELECT DISTINCT lat, lon FROM weather_responses),
+days AS (SELECT p.lat, p.lon, CAST(d AS DATE) AS missing_date
+         FROM points p, generate_series(DATE '2024-01-01', DATE '2025-06-30', INTERVAL 1 DAY) g(d)),
+per AS (SELECT lat, lon, request_date, count(*) FILTER (WHERE {_WEATHER_OK}) AS ok_n, count(*) AS n
+        FROM weather_responses GROUP BY ALL)
+SELECT d.lat, d.lon, d.missing_date, coalesce(per.n - per.ok_n, 0) AS failed_attempts
+FROM days d LEFT JOIN per ON d.lat = per.lat AND d.lon = per.lon AND d.missing_date = per.request_date
+WHERE coalesce(per.ok_n, 0) = 0
+"""

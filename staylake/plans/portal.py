@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators import links as L
+from staylake.operators.profiling import profile_types
 from staylake.sources.landed import inspect_landed_files
 from staylake.sources.landed import read_landed_listing_files as _read_listing_files
 from staylake.sources.tables import read_table
@@ -57,3 +58,21 @@ def latest_complete_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per city, the newest date with listings, calendar and reviews files."""
     return L.latest_complete_snapshot(link_inventory_by_city(spark, table_dir))
 
+
+
+PROFILED_TABLES = ("snapshot_listings", "listing_calendar", "guest_reviews", "districts")
+
+
+def profile_source_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows, columns and columns per type of the four source tables."""
+    return profile_types(spark, {name: read_table(spark, table_dir, name) for name in PROFILED_TABLES})
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+LANDED_FILE_MANIFEST_SQL = """
+SELECT landed_name, arg_min(file_id, (fetched_at, file_id)) AS file_id, arg_min(url, (fetched_at, file_id)) AS url,
+  split_part(landed_name, '_', 1) AS snapshot_date,
+  split_part(regexp_extract(landed_name, '^[^_]*_(.*)$', 1), '.', 1) AS kind,
+  count(*) AS copies
+FROM landed_files WHERE status = 200 AND content IS NOT NULL GROUP BY landed_name
+"""
