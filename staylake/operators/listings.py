@@ -26,10 +26,16 @@ RAW_SCORE_COLUMNS = [
 ]
 
 
+def one_value(df: DataFrame, expr: Column):
+    """A single aggregate value, fetched as a literal (one row, bounded)."""
+    return df.agg(expr.alias("v")).first()["v"]
+
+
 def latest_file(df: DataFrame, column: str = "snapshot_file") -> DataFrame:
-    """Rows of the newest scrape file (a scalar subquery picks it)."""
-    newest = df.select(F.max(column)).scalar()
-    return df.filter(F.col(column) == newest)
+    """Rows of the newest scrape file; the name becomes a literal filter, so
+    it reaches the Parquet scan as a pushed-down predicate."""
+    newest = one_value(df, F.max(column))
+    return df.filter(F.col(column) == F.lit(newest))
 
 
 def finite_price() -> Column:
@@ -246,8 +252,8 @@ def reliable_hosts(raw_latest: DataFrame, k: int = 100) -> DataFrame:
 def amenities_of_top_rated(clean_latest: DataFrame, top_rating: float = 4.9) -> DataFrame:
     """Support of each amenity among all and top-rated listings, and its lift."""
     listings = clean_latest.withColumn("_top", F.coalesce(F.col("rating_score") >= F.lit(top_rating).cast("float"), F.lit(False)))
-    totals = listings.select(F.struct(F.count(F.lit(1)).alias("all_n"), F.count_if("_top").alias("top_n"))).scalar()
-    all_n, top_n = totals["all_n"], totals["top_n"]
+    totals = listings.agg(F.count(F.lit(1)).alias("all_n"), F.count_if("_top").alias("top_n")).first()
+    all_n, top_n = F.lit(totals["all_n"]), F.lit(totals["top_n"])
     items = F.array_distinct(F.transform(F.from_json("amenities", "array<string>"), lambda x: F.trim(x)))
     exploded = listings.select("_top", F.explode(items).alias("amenity")).filter(F.col("amenity").isNotNull())
     per = exploded.groupBy("amenity").agg(F.count(F.lit(1)).alias("listings_with"), F.count_if("_top").alias("top_with"))
@@ -265,7 +271,7 @@ def property_type_preferences(raw_latest: DataFrame) -> DataFrame:
         "room_type", property_category().alias("property_category"),
         F.coalesce(read_int_truncated("number_of_reviews"), F.lit(0)).alias("_reviews"),
     )
-    grand = one.select(F.sum("_reviews")).scalar()
+    grand = F.lit(one_value(one, F.sum("_reviews")))
     roll = one.rollup("room_type", "property_category").agg(
         F.count(F.lit(1)).alias("listings"), F.sum("_reviews").cast("bigint").alias("reviews")
     )
@@ -393,7 +399,7 @@ def upsert_current_listings(clean: DataFrame) -> DataFrame:
     """Current state per listing: values from its latest scrape, first and
     last scrape dates, active when in the newest scrape overall."""
     df = clean.withColumn("_d", file_date())
-    newest = df.select(F.max("_d")).scalar()
+    newest = F.lit(one_value(df, F.max("_d")))
     cur = df.groupBy("listing_id").agg(
         F.max_by(F.struct(*CURRENT_COLUMNS), "_d").alias("v"),
         F.min("_d").alias("first_seen"),
@@ -419,7 +425,7 @@ def merge_current(current: DataFrame, scrape: DataFrame, newest_date: Column | N
     merged = both.groupBy("listing_id").agg(
         F.max_by(F.struct(*CURRENT_COLUMNS), "last_seen").alias("v"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    newest = newest_date if newest_date is not None else merged.select(F.max("last_seen")).scalar()
+    newest = newest_date if newest_date is not None else F.lit(one_value(merged, F.max("last_seen")))
     return merged.select(
         "listing_id", *[F.col(f"v.{c}").alias(c) for c in CURRENT_COLUMNS], "first_seen", "last_seen",
         (F.col("last_seen") == newest).alias("active"),

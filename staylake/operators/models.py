@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ def price_pipeline(seed: int = 7) -> Pipeline:
     idx = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in PRICE_CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"i_{c}" for c in PRICE_CATEGORICAL], outputCols=[f"o_{c}" for c in PRICE_CATEGORICAL], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"f_{c}" for c in PRICE_NUMERIC] + [f"o_{c}" for c in PRICE_CATEGORICAL], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="residual", maxIter=30, maxDepth=3, stepSize=0.05, subsamplingRate=0.8, seed=seed)
+    gbt = GBTRegressor(featuresCol="features", labelCol="residual", maxIter=20, maxDepth=2, stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8, seed=seed)
     return Pipeline(stages=[*idx, enc, asm, gbt])
 
 
@@ -106,15 +105,25 @@ def superhost_features(raw_latest: DataFrame) -> DataFrame:
 
 
 def superhost_prediction(raw_latest: DataFrame) -> DataFrame:
-    """Logistic regression on per-host features; probability for every host."""
+    """Logistic regression on standardised per-host features.
+
+    Training is Spark ML; scoring uses the fitted weights as one built-in
+    expression (standardise, dot product, logistic), so every host is scored
+    in generated code without carrying the fitted model object into tasks.
+    """
     data = superhost_features(raw_latest)
     inputs = [c for c in data.columns if c.startswith("f_") or c.startswith("m_")]
     asm = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    model = Pipeline(stages=[asm, scaler, lr]).fit(data.filter(~holdout("host_id")))
-    scored = model.transform(data)
-    return scored.select("host_id", "label", vector_to_array("probability")[1].alias("probability"))
+    fitted = Pipeline(stages=[asm, scaler, lr]).fit(data.filter(~holdout("host_id")))
+    mean, std = fitted.stages[1].mean.toArray(), fitted.stages[1].std.toArray()
+    weights, intercept = fitted.stages[2].coefficients.toArray(), float(fitted.stages[2].intercept)
+    margin = F.lit(intercept)
+    for c, mu, sd, w in zip(inputs, mean, std, weights):
+        if sd > 0 and w != 0:
+            margin = margin + F.lit(float(w)) * (F.col(c) - F.lit(float(mu))) / F.lit(float(sd))
+    return data.select("host_id", "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
 
 
 def location_clusters(points: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:

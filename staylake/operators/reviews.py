@@ -238,7 +238,7 @@ def approx_top_reviewed_listings(reviews: DataFrame, k: int = 20, eps: float = 0
     cells = keys.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"), "listing_id")
     cells = cells.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.col("listing_id")), F.lit(width)))
     sketch = cells.groupBy("_row", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    total = keys.select(F.count(F.lit(1))).scalar()
+    total = F.lit(keys.count())
     cand = keys.distinct().select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"), "listing_id")
     cand = cand.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.col("listing_id")), F.lit(width)))
     # The sketch holds at most depth x width rows, a size fixed in advance.
