@@ -152,28 +152,78 @@ def add_labels(df: DataFrame, column: str = "property_type") -> DataFrame:
     )
 
 
+DECIMAL_RE = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+NAN_RE = r"^(?i)nan$"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _text_sql(raw: str) -> str:
+    """Trimmed text a column is read from; NULL when blank (price loses $ and ,)."""
+    c = _q(raw)
+    src = f"translate({c}, '$,', '')" if raw == "price" else c
+    return f"CASE WHEN trim({c}) <> '' THEN trim({src}) END"
+
+
+def _value_sql(t: str, kind: str) -> str:
+    num = f"({t} RLIKE '{DECIMAL_RE}' OR {t} RLIKE '{NAN_RE}')"
+    if kind == "bigint":
+        return f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS BIGINT) END"
+    if kind == "int":
+        return f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS INT) END"
+    if kind == "double":
+        return f"CASE WHEN {num} THEN try_cast({t} AS DOUBLE) END"
+    return f"CAST(CASE WHEN {num} THEN try_cast({t} AS DOUBLE) END AS FLOAT)"
+
+
+def _label_sql(rules, default: str, column: str = "property_type") -> str:
+    import re as _re
+
+    parts = []
+    for keywords, label in rules:
+        pattern = "|".join(_re.escape(k.lower()) for k in keywords).replace("\\", "\\\\")
+        parts.append(f"WHEN lower({column}) RLIKE '{pattern}' THEN '{label}'")
+    return "CASE " + " ".join(parts) + f" ELSE '{default}' END"
+
+
 def flag_listing_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with the funnel flags ``present``, ``readable``, ``clean``.
+    """Raw rows typed, with the funnel flags ``_present``, ``_readable``, ``_clean``.
 
-    The flags let one scan feed the clean table, the quarantine and the row
-    funnel without re-reading the input.
+    Three projections written as SQL text: (1) trimmed, blank-as-NULL text
+    per column, (2) readability and typed values, (3) score ranges and the
+    final keep flag. Each value is computed once per row, and the plan stays
+    small, so it analyses and compiles quickly.
     """
-    typed = cast_columns(
-        raw.withColumns(
-            {
-                "_present": presence_condition(),
-                "_readable": readable_row_condition(),
-                "_id_text": F.col("id"),
-            }
-        )
+    from staylake.functions import taxonomy as T
+
+    listing_raw = {r for r, _, _ in LISTING_COLUMNS}
+    rest = [c for c in raw.columns if c not in listing_raw]
+    texts = [f"{_text_sql(r)} AS {_q('_t_' + r)}" for r, _, kind in LISTING_COLUMNS if kind != "string"]
+    strings = [f"CASE WHEN trim({_q(r)}) <> '' THEN {_q(r)} END AS {_q(out)}" for r, out, kind in LISTING_COLUMNS if kind == "string"]
+    stage1 = raw.selectExpr(*texts, *strings, *[_q(c) for c in rest])
+    readable = " AND ".join(
+        f"(`_t_{r}` IS NULL OR `_t_{r}` RLIKE '{DECIMAL_RE}' OR `_t_{r}` RLIKE '{NAN_RE}')" for r in NUMERIC_COLUMNS
     )
-    typed = null_out_of_range(typed)
+    present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR `neighbourhood_group_cleansed` IS NOT NULL))"
+    values = [
+        (_value_sql(f"`_t_{r}`", kind) if kind != "string" else _q(out)) + f" AS {_q(out)}" for r, out, kind in LISTING_COLUMNS
+    ]
+    stage2 = stage1.selectExpr(*values, f"{present} AS _present", f"{readable} AS _readable", *[_q(c) for c in rest])
+    lo, hi = SCORE_RANGE
+    scores = {out: f"CASE WHEN {_q(out)} BETWEEN CAST({lo} AS FLOAT) AND CAST({hi} AS FLOAT) THEN {_q(out)} END" for out in SCORE_COLUMNS}
     keep = (
-        (F.col("price") > F.lit(MIN_PRICE).cast("float"))
-        & F.col("latitude").between(*LAT_RANGE)
-        & F.col("longitude").between(*LON_RANGE)
+        f"_present AND _readable AND coalesce(price > CAST({MIN_PRICE} AS FLOAT)"
+        f" AND latitude BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]} AND longitude BETWEEN {LON_RANGE[0]} AND {LON_RANGE[1]}, false)"
     )
-    return typed.withColumn("_clean", F.col("_present") & F.col("_readable") & F.coalesce(keep, F.lit(False)))
+    cols = [f"{scores[out]} AS {_q(out)}" if out in scores else _q(out) for _, out, _ in LISTING_COLUMNS]
+    labels = [
+        f"{_label_sql(T.PROPERTY_CATEGORY_RULES, T.PROPERTY_CATEGORY_DEFAULT)} AS property_category",
+        f"{_label_sql(T.ACCOMMODATION_TYPE_RULES, T.ACCOMMODATION_TYPE_DEFAULT)} AS accommodation_type",
+        f"{_label_sql(T.PROPERTY_SUBTYPE_RULES, T.PROPERTY_SUBTYPE_DEFAULT)} AS property_subtype",
+    ]
+    return stage2.selectExpr(*cols, *labels, "_present", "_readable", f"{keep} AS _clean", *[_q(c) for c in rest])
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
@@ -186,7 +236,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     if "snapshot_file" not in raw.columns:
         raw = raw.withColumn("snapshot_file", F.lit(None).cast("string"))
     flagged = flag_listing_rows(select_columns(raw))
-    return add_labels(flagged.filter("_clean")).select(*CLEAN_COLUMNS)
+    return flagged.filter("_clean").select(*CLEAN_COLUMNS)
 
 
 def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -243,5 +293,5 @@ def clean_distinct_listings(raw: DataFrame, extra: Sequence[str] = ()) -> DataFr
         base = base.withColumn("snapshot_file", F.lit(None).cast("string"))
     keep_cols = [raw_c for raw_c, _, _ in LISTING_COLUMNS] + ["snapshot_file"] + [f"_x_{c}" for c in extra]
     flagged = flag_listing_rows(base.select(*keep_cols))
-    out = add_labels(flagged.filter("_clean")).select(*CLEAN_COLUMNS, *[F.col(f"_x_{c}").alias(c) for c in extra])
+    out = flagged.filter("_clean").select(*CLEAN_COLUMNS, *[F.col(f"_x_{c}").alias(c) for c in extra])
     return out

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.operators.cleaning import CLEAN_COLUMNS, OUTPUT_FILES, add_labels, flag_listing_rows, quarantine_rows, select_columns
+from staylake.operators.cleaning import CLEAN_COLUMNS, OUTPUT_FILES, flag_listing_rows, quarantine_rows, select_columns
 from staylake.sources.sinks import export_stats, write_parquet
 from staylake.sources.tables import fresh_output_dir, read_table
 
@@ -47,7 +47,7 @@ def run_listing_ingest(raw: DataFrame, output_root: str, files: int | None = OUT
         F.count_if(F.col("_present") & ~F.col("_readable")).alias("quarantined"),
         F.count_if(F.col("_clean")).alias("final_rows"),
     )
-    clean = add_labels(flagged.filter("_clean")).select(*CLEAN_COLUMNS)
+    clean = flagged.filter("_clean").select(*CLEAN_COLUMNS)
     clean_path = write_parquet(clean, f"{output_root}/clean", files=files)
     quarantine_path = write_parquet(quarantine_rows(raw), f"{output_root}/quarantine", files=None)
     got = funnel.get
