@@ -26,11 +26,16 @@ GROUP = "neighbourhood_group_cleansed"
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review id with its first delivery file and delivery count."""
+    """One row per review id with its first delivery file and delivery count.
+
+    The set of delivering files per id is bounded by the number of scrapes,
+    so it is collected per id instead of a distinct count, which would make
+    Spark expand (copy) every review row before the shuffle.
+    """
     agg = reviews.groupBy("id").agg(
         F.min_by(F.struct(*REVIEW_COLUMNS), "snapshot_file").alias("r"),
         F.min("snapshot_file").alias("first_file"),
-        F.count_distinct("snapshot_file").cast("int").alias("deliveries"),
+        F.size(F.collect_set("snapshot_file")).cast("int").alias("deliveries"),
     )
     return agg.select("id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS], "first_file", "deliveries")
 

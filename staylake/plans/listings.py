@@ -125,11 +125,15 @@ def stratified_listing_sample(spark: SparkSession, table_dir: str, fraction: flo
 
 
 def current_listing_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Active listings of the current-state table with their latest coordinates."""
-    clean = clean_distinct(spark, table_dir)
-    current = LS.upsert_current_listings(clean).filter("active").select("listing_id")
-    latest = clean.withColumn("_d", file_date()).groupBy("listing_id").agg(F.max_by(F.struct("latitude", "longitude"), "_d").alias("p"))
-    return current.join(latest, "listing_id").select("listing_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude"))
+    """Listings present in the newest scrape (active in the current-state
+    table) with the coordinates of their latest clean row, in one
+    aggregation keyed by listing."""
+    clean = clean_distinct(spark, table_dir).withColumn("_d", file_date())
+    newest = LS.one_value(clean, F.max("_d"))
+    latest = clean.groupBy("listing_id").agg(F.max("_d").alias("_last"), F.max_by(F.struct("latitude", "longitude"), "_d").alias("p"))
+    return latest.filter(F.col("_last") == F.lit(newest)).select(
+        "listing_id", F.col("p.latitude").alias("latitude"), F.col("p.longitude").alias("longitude")
+    )
 
 
 # Reference SQL (DuckDB) over the stored tables, used by the tests.
