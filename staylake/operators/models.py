@@ -67,8 +67,7 @@ def price_prediction(clean_all: DataFrame, clean_latest: DataFrame) -> tuple[Dat
     overall = train.select(F.percentile("label", 0.5)).first()[0]
 
     def with_base(df: DataFrame) -> DataFrame:
-        # One row per district group (a bounded, small table).
-        j = df.join(F.broadcast(medians), f"c_{GROUP}", "left")
+        j = df.join(medians, f"c_{GROUP}", "left")
         return j.withColumn("_median", F.coalesce(F.col("_median"), F.lit(overall)))
 
     model = price_pipeline().fit(with_base(train).withColumn("residual", F.col("label") - F.col("_median")))
