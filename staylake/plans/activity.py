@@ -9,6 +9,7 @@ from staylake.operators import calendar as CAL
 from staylake.operators import reviews as R
 from staylake.operators import weather as W
 from staylake.operators.cleaning import clean_distinct_listings
+from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
 from staylake.sources.tables import read_table
 
 
@@ -172,3 +173,94 @@ SELECT id, listing_id, date, first_file, strftime(exp, '%Y-%m-%d') || '_' || spl
   CAST(got - exp AS INTEGER) AS days_late
 FROM e WHERE exp IS NOT NULL AND got > exp
 """
+
+_LISTING_SCRAPES = """
+SELECT DISTINCT CAST(trim(id) AS BIGINT) AS listing_id, snapshot_file, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS scrape_date
+FROM snapshot_listings WHERE regexp_matches(trim(id), '^[0-9]+$')
+"""
+
+INACTIVE_LISTINGS_SQL = f"""
+WITH s AS ({_LISTING_SCRAPES}), r AS (SELECT DISTINCT listing_id, date FROM guest_reviews),
+last AS (
+  SELECT s.listing_id, s.snapshot_file, s.scrape_date, max(r.date) AS last_review_date
+  FROM s LEFT JOIN r ON r.listing_id = s.listing_id AND r.date <= s.scrape_date GROUP BY ALL
+)
+SELECT listing_id, snapshot_file, last_review_date FROM last
+WHERE last_review_date IS NULL OR last_review_date < scrape_date - INTERVAL 364 DAY
+"""
+
+REVIEW_COUNT_RECONCILIATION_SQL = """
+WITH rows AS (
+  SELECT CAST(trim(id) AS BIGINT) AS listing_id, snapshot_file, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS scrape_date,
+    any_value(TRY_CAST(trim(number_of_reviews) AS INTEGER)) AS reported
+  FROM snapshot_listings
+  WHERE regexp_matches(trim(id), '^[0-9]+$') AND TRY_CAST(trim(number_of_reviews) AS INTEGER) IS NOT NULL
+  GROUP BY id, snapshot_file
+), firsts AS (
+  SELECT id, any_value(listing_id) AS listing_id, CAST(split_part(min(snapshot_file), '_', 1) AS DATE) AS fd FROM guest_reviews GROUP BY id
+)
+SELECT r.listing_id, r.snapshot_file, r.reported, count(f.id) AS delivered, r.reported - count(f.id) AS gap
+FROM rows r LEFT JOIN firsts f ON f.listing_id = r.listing_id AND f.fd <= r.scrape_date
+GROUP BY r.listing_id, r.snapshot_file, r.reported
+"""
+
+_LATEST_GROUP = """
+SELECT CAST(trunc(CAST(trim(id) AS DECIMAL(38,10))) AS BIGINT) AS listing_id,
+  arg_max_null(CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END, snapshot_file) AS grp
+FROM snapshot_listings WHERE regexp_matches(trim(id), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') GROUP BY 1
+"""
+
+SEASONAL_DEMAND_INDEX_SQL = f"""
+WITH r AS (
+  SELECT id, any_value(listing_id) AS listing_id, strftime(any_value(date), '%Y-%m') AS month FROM guest_reviews
+  WHERE NOT starts_with(coalesce(comments, ''), 'The host canceled') GROUP BY id
+), g AS ({_LATEST_GROUP}),
+c AS (
+  SELECT g.grp AS neighbourhood_group_cleansed, r.month, count(*) AS reviews
+  FROM r LEFT JOIN g ON g.listing_id = r.listing_id WHERE r.month BETWEEN '2024-01' AND '2025-06' GROUP BY ALL
+)
+SELECT neighbourhood_group_cleansed, month, reviews,
+  reviews / (sum(reviews) OVER (PARTITION BY neighbourhood_group_cleansed) / 18.0) AS index
+FROM c
+"""
+
+CALENDAR_BLOCKED_STREAKS_SQL = (
+    "WITH v AS ("
+    + CALENDAR_LATEST_VIEW_SQL
+    + """), b AS (
+  SELECT listing_id, date, date - CAST(row_number() OVER (PARTITION BY listing_id ORDER BY date) AS INTEGER) AS grp
+  FROM v WHERE available = false
+), runs AS (SELECT listing_id, grp, count(*) AS n, min(date) AS start FROM b GROUP BY ALL),
+best AS (SELECT listing_id, max(n) AS n, min(start) FILTER (WHERE n = mx) AS start
+         FROM (SELECT *, max(n) OVER (PARTITION BY listing_id) AS mx FROM runs) GROUP BY listing_id)
+SELECT l.listing_id, CAST(coalesce(best.n, 0) AS INTEGER) AS longest_blocked, best.start AS streak_start
+FROM (SELECT DISTINCT listing_id FROM v) l LEFT JOIN best USING (listing_id)
+"""
+)
+
+CALENDAR_WEEKEND_PREMIUM_SQL = (
+    "WITH v AS ("
+    + CALENDAR_LATEST_VIEW_SQL
+    + f"""), g AS ({_LATEST_GROUP}),
+j AS (SELECT v.*, g.grp FROM v LEFT JOIN g USING (listing_id) WHERE v.price IS NOT NULL)
+SELECT grp AS neighbourhood_group_cleansed,
+  avg(price) FILTER (WHERE dayofweek(date) IN (5, 6)) AS weekend_price,
+  avg(price) FILTER (WHERE dayofweek(date) NOT IN (5, 6)) AS weekday_price,
+  avg(price) FILTER (WHERE dayofweek(date) IN (5, 6)) / avg(price) FILTER (WHERE dayofweek(date) NOT IN (5, 6)) - 1 AS premium
+FROM j GROUP BY grp
+"""
+)
+
+REVIEWS_JOIN_LISTINGS_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """), s AS (
+  SELECT listing_id, snapshot_file, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS sd, price, property_category, neighbourhood_group_cleansed
+  FROM clean QUALIFY row_number() OVER (PARTITION BY listing_id, snapshot_file) = 1
+), r AS (SELECT id, any_value(listing_id) AS listing_id, any_value(date) AS date FROM guest_reviews GROUP BY id)
+SELECT r.id, r.listing_id, r.date, s.snapshot_file, s.price, s.property_category, s.neighbourhood_group_cleansed
+FROM r LEFT JOIN s ON s.listing_id = r.listing_id
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY CASE WHEN s.sd >= r.date THEN 0 ELSE 1 END,
+  abs(date_diff('day', r.date, s.sd))) = 1
+"""
+)

@@ -155,3 +155,25 @@ CLEAN_LISTINGS_SQL = CLEAN_LISTINGS_TEMPLATE.replace("{source}", "snapshot_listi
 CLEAN_DISTINCT_LISTINGS_SQL = CLEAN_LISTINGS_TEMPLATE.replace(
     "{source}", "(SELECT * FROM snapshot_listings QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1)"
 )
+
+LISTING_FLAGS_SQL = (
+    """
+WITH raw AS (
+  SELECT *,
+    """
+    + _TEXTS
+    + """,
+    CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS group_v
+  FROM snapshot_listings
+), flagged AS (
+  SELECT *,
+    t_price IS NOT NULL AND ((t_latitude IS NOT NULL AND t_longitude IS NOT NULL) OR group_v IS NOT NULL) AS present,
+    """
+    + _READABLE
+    + """ AS readable
+  FROM raw
+)"""
+)
+
+# (column, trimmed-text column, "reads as a number" test) for each numeric column.
+NUMERIC_TEXT_CHECKS = [(c, _t(c), _NUM.format(t=_t(c))) for c in _NUMERIC]

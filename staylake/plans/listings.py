@@ -10,6 +10,7 @@ from staylake.operators import cleaning as C
 from staylake.operators import listings as LS
 from staylake.operators.stats import exact_fraction_sample
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
+from staylake.plans.ingest import LISTING_FLAGS_SQL, NUMERIC_TEXT_CHECKS
 from staylake.sources.tables import read_table
 
 
@@ -209,3 +210,141 @@ SELECT snapshot_file, CAST(floor(latitude / 0.01) AS INTEGER) AS cell_lat, CAST(
 FROM clean GROUP BY ALL
 """
 )
+
+HOST_PORTFOLIO_SUMMARY_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """)
+SELECT snapshot_file, host_id, count(DISTINCT listing_id) AS listings, count(DISTINCT neighbourhood_group_cleansed) AS districts,
+  count(*) FILTER (WHERE property_category = 'Entire Property') / count(*) AS entire_share,
+  avg(CASE WHEN NOT isnan(price) THEN price END) AS mean_price,
+  count(DISTINCT listing_id) / sum(count(DISTINCT listing_id)) OVER (PARTITION BY snapshot_file) AS market_share
+FROM clean GROUP BY snapshot_file, host_id
+"""
+)
+
+UPSERT_CURRENT_LISTINGS_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """), d AS (SELECT *, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS sd FROM clean)
+SELECT listing_id, arg_max_null(host_id, sd) AS host_id, arg_max_null(price, sd) AS price,
+  arg_max_null(property_category, sd) AS property_category,
+  arg_max_null(neighbourhood_group_cleansed, sd) AS neighbourhood_group_cleansed, min(sd) AS first_seen, max(sd) AS last_seen,
+  max(sd) = (SELECT max(sd) FROM d) AS active
+FROM d GROUP BY listing_id
+"""
+)
+
+LISTING_ROW_FUNNEL_SQL = (
+    LISTING_FLAGS_SQL
+    + """
+SELECT snapshot_file, count(*) AS raw_rows, count(*) FILTER (WHERE present) AS after_presence,
+  count(*) FILTER (WHERE present AND NOT readable) AS quarantined,
+  count(*) FILTER (WHERE present AND readable AND CAST(TRY_CAST(trim(t_price) AS DOUBLE) AS FLOAT) > CAST(10 AS FLOAT)
+    AND TRY_CAST(trim(t_latitude) AS DOUBLE) BETWEEN 52.3 AND 52.7 AND TRY_CAST(trim(t_longitude) AS DOUBLE) BETWEEN 13.0 AND 13.8) AS final_rows
+FROM flagged GROUP BY snapshot_file
+"""
+)
+
+QUARANTINE_MALFORMED_LISTINGS_SQL = (
+    LISTING_FLAGS_SQL
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT id AS listing_id_text, snapshot_file, '{c}' AS column_name, {c} AS value FROM flagged "
+        f"WHERE present AND {t} IS NOT NULL AND NOT {num}"
+        for c, t, num in NUMERIC_TEXT_CHECKS
+    )
+)
+
+LISTING_HISTORY_SCD2_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """), s AS (
+  SELECT listing_id, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS sd, host_id, price, property_type, neighbourhood_group_cleansed
+  FROM clean QUALIFY row_number() OVER (PARTITION BY listing_id, split_part(snapshot_file, '_', 1) ORDER BY snapshot_file) = 1
+), m AS (
+  SELECT *, lead(sd) OVER w AS nxt,
+    CASE WHEN lag(sd) OVER w IS NULL OR (host_id, price, property_type, neighbourhood_group_cleansed) IS DISTINCT FROM
+      (lag(host_id) OVER w, lag(price) OVER w, lag(property_type) OVER w, lag(neighbourhood_group_cleansed) OVER w) THEN 1 ELSE 0 END AS chg
+  FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY sd)
+), runs AS (SELECT *, sum(chg) OVER (PARTITION BY listing_id ORDER BY sd ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT listing_id, min(sd) AS valid_from, arg_max_null(nxt, sd) AS valid_to, arg_max_null(nxt, sd) IS NULL AS current,
+  arg_min_null(host_id, sd) AS host_id, arg_min_null(price, sd) AS price, arg_min_null(property_type, sd) AS property_type,
+  arg_min_null(neighbourhood_group_cleansed, sd) AS neighbourhood_group_cleansed
+FROM runs GROUP BY listing_id, run
+"""
+)
+
+_LATEST_CLEAN = (
+    "WITH c0 AS ("
+    + _CLEAN_DISTINCT
+    + "), clean AS (SELECT * FROM c0 WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings))"
+)
+
+SHORT_STAY_SUITABILITY_SQL = (
+    _LATEST_CLEAN
+    + """, b AS (
+  SELECT *, CASE WHEN minimum_nights = 1 THEN '1' WHEN minimum_nights BETWEEN 2 AND 3 THEN '2-3' WHEN minimum_nights BETWEEN 4 AND 7 THEN '4-7'
+    WHEN minimum_nights BETWEEN 8 AND 30 THEN '8-30' WHEN minimum_nights >= 31 THEN '31+' ELSE 'unknown' END AS band FROM clean
+), med AS (
+  SELECT band, min(price) FILTER (WHERE cum >= 0.5 * tot) AS median_price FROM (
+    SELECT band, price, sum(n) OVER (PARTITION BY band ORDER BY price) AS cum, sum(n) OVER (PARTITION BY band) AS tot
+    FROM (SELECT band, price, count(*) AS n FROM b WHERE price IS NOT NULL GROUP BY ALL)) GROUP BY band
+)
+SELECT band, count(*) AS listings,
+  avg(CASE WHEN coalesce(minimum_nights <= 3 AND maximum_nights >= 3, false) THEN 1.0 ELSE 0.0 END) AS admits_3_nights,
+  avg(CASE WHEN coalesce(minimum_nights >= 28, false) THEN 1.0 ELSE 0.0 END) AS long_stay_only,
+  any_value(med.median_price) AS median_price
+FROM b LEFT JOIN med USING (band) GROUP BY band
+"""
+)
+
+PRICE_ANOMALIES_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """), p AS (SELECT * FROM clean WHERE NOT isnan(price)),
+v AS (SELECT snapshot_file, neighbourhood_group_cleansed AS g, property_category, accommodates, price, count(*) AS n FROM p GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER (PARTITION BY snapshot_file, g, property_category, accommodates ORDER BY price) AS cum,
+        sum(n) OVER (PARTITION BY snapshot_file, g, property_category, accommodates) AS tot FROM v),
+q AS (SELECT snapshot_file, g, property_category, accommodates, max(tot) AS tot,
+        min(price) FILTER (WHERE cum >= 0.25 * tot) AS q1, min(price) FILTER (WHERE cum >= 0.75 * tot) AS q3 FROM c GROUP BY ALL)
+SELECT p.snapshot_file, p.listing_id, p.price, q.q1, q.q3,
+  CASE WHEN p.price < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS direction
+FROM p JOIN q ON p.snapshot_file = q.snapshot_file AND p.neighbourhood_group_cleansed IS NOT DISTINCT FROM q.g
+  AND p.property_category = q.property_category AND p.accommodates IS NOT DISTINCT FROM q.accommodates
+WHERE q.tot >= 8 AND (p.price < q.q1 - 1.5 * (q.q3 - q.q1) OR p.price > q.q3 + 1.5 * (q.q3 - q.q1))
+"""
+)
+
+PROPERTY_TYPE_PREFERENCES_SQL = """
+WITH one AS (
+  SELECT room_type,
+    CASE WHEN lower(property_type) LIKE '%entire%' THEN 'Entire Property' WHEN lower(property_type) LIKE '%private room%' THEN 'Private Room'
+      WHEN lower(property_type) LIKE '%shared room%' THEN 'Shared Room' WHEN lower(property_type) LIKE '%room in%' THEN 'Hotel/Hostel Room'
+      ELSE 'Other' END AS property_category,
+    coalesce(CAST(trunc(TRY_CAST(trim(number_of_reviews) AS DECIMAL(38,10))) AS INTEGER), 0) AS r
+  FROM snapshot_listings WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)
+  QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1
+)
+SELECT room_type, property_category, count(*) AS listings, sum(r) AS reviews, sum(r) / (SELECT sum(r) FROM one) AS review_share
+FROM one GROUP BY ROLLUP (room_type, property_category)
+"""
+
+RELIABLE_HOSTS_SQL = """
+WITH one AS (
+  SELECT * FROM snapshot_listings WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)
+  QUALIFY row_number() OVER (PARTITION BY id) = 1
+), h AS (
+  SELECT CAST(trunc(CAST(trim(host_id) AS DECIMAL(38,10))) AS BIGINT) AS host_id, count(DISTINCT id) AS listings,
+    coalesce(bool_or(host_is_superhost = 't'), false) AS superhost,
+    avg(TRY_CAST(regexp_extract(trim(host_response_rate), '^([0-9]+(\\.[0-9]*)?)\\s*%$', 1) AS DOUBLE) / 100) AS response_rate,
+    avg(TRY_CAST(regexp_extract(trim(host_acceptance_rate), '^([0-9]+(\\.[0-9]*)?)\\s*%$', 1) AS DOUBLE) / 100) AS acceptance_rate
+  FROM one GROUP BY 1
+), s AS (
+  SELECT *, (CAST(superhost AS INTEGER) + coalesce(response_rate, 0) + coalesce(acceptance_rate, 0))
+    / (1 + CAST(response_rate IS NOT NULL AS INTEGER) + CAST(acceptance_rate IS NOT NULL AS INTEGER)) AS reliability FROM h
+)
+SELECT CAST(row_number() OVER (ORDER BY reliability DESC NULLS LAST, listings DESC, host_id) AS INTEGER) AS rank,
+  host_id, listings, superhost, response_rate, acceptance_rate, reliability
+FROM s ORDER BY reliability DESC NULLS LAST, listings DESC, host_id LIMIT 100
+"""

@@ -86,3 +86,99 @@ SELECT d.lat, d.lon, d.missing_date, coalesce(per.n - per.ok_n, 0) AS failed_att
 FROM days d LEFT JOIN per ON d.lat = per.lat AND d.lon = per.lon AND d.missing_date = per.request_date
 WHERE coalesce(per.ok_n, 0) = 0
 """
+
+PARSE_POI_RESPONSES_SQL = """
+WITH ok AS (
+  SELECT response_id, body FROM poi_responses
+  WHERE status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+), el AS (
+  SELECT response_id, CAST(g.i AS INTEGER) AS pos, json_extract(body, '$[' || g.i || ']') AS e
+  FROM ok, generate_series(0, CAST(json_array_length(body) AS BIGINT) - 1) g(i)
+)
+SELECT response_id, pos,
+  json_extract_string(e, '$.xid') AS xid,
+  CASE WHEN json_type(e, '$.name') IS NULL THEN 'Unnamed' WHEN json_type(e, '$.name') = 'NULL' THEN NULL
+       ELSE json_extract_string(e, '$.name') END AS name,
+  json_extract_string(e, '$.kinds') AS kinds,
+  TRY_CAST(json_extract_string(e, '$.rate') AS INTEGER) AS rate,
+  TRY_CAST(json_extract_string(e, '$.point.lon') AS DOUBLE) AS lon,
+  TRY_CAST(json_extract_string(e, '$.point.lat') AS DOUBLE) AS lat
+FROM el
+"""
+
+MUSEUM_LOOKUP_SQL = """
+WITH ok AS (
+  SELECT response_id, body FROM poi_responses
+  WHERE kinds = 'museums' AND round(lon_min, 2) = 13.35 AND round(lat_min, 2) = 52.48 AND round(lon_max, 2) = 13.45
+    AND round(lat_max, 2) = 52.54 AND status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+)
+SELECT response_id, CAST(json_array_length(body) AS INTEGER) AS found,
+  list_transform(range(0, least(5, CAST(json_array_length(body) AS BIGINT))), lambda i:
+    CASE WHEN json_type(body, '$[' || i || '].name') IS NULL THEN 'Unnamed'
+         WHEN json_type(body, '$[' || i || '].name') = 'NULL' THEN NULL
+         ELSE json_extract_string(body, '$[' || i || '].name') END) AS first_names
+FROM ok
+"""
+
+FIRST_WEATHER_RECORDS_SQL = f"""
+SELECT response_id, lat, lon, request_date,
+  CASE WHEN json_type(body, '$.weather[0].temperature') IS NULL THEN 'N/A'
+       WHEN json_type(body, '$.weather[0].temperature') = 'NULL' THEN NULL
+       ELSE json_extract_string(body, '$.weather[0].temperature') END AS temperature,
+  CASE WHEN json_type(body, '$.weather[0].condition') IS NULL THEN 'Unknown'
+       WHEN json_type(body, '$.weather[0].condition') = 'NULL' THEN NULL
+       ELSE json_extract_string(body, '$.weather[0].condition') END AS condition
+FROM weather_responses WHERE {_WEATHER_OK}
+"""
+
+PREVIOUS_DAY_WEATHER_REPORT_SQL = f"""
+SELECT response_id, request_date, temperature, condition
+FROM ({FIRST_WEATHER_RECORDS_SQL})
+WHERE lat = 52.52 AND lon = 13.405 AND request_date = DATE '2025-01-15' - INTERVAL 1 DAY
+"""
+
+WEATHER_DAILY_SUMMARY_SQL = f"""
+WITH chosen AS (
+  SELECT lat, lon, request_date, arg_max(response_id, (requested_at, response_id)) AS response_id
+  FROM weather_responses WHERE {_WEATHER_OK} GROUP BY ALL
+), recs AS (
+  SELECT c.lat, c.lon, c.request_date, c.response_id, json_extract(w.body, '$.weather[' || g.i || ']') AS e
+  FROM chosen c JOIN weather_responses w USING (response_id),
+    range(0, CAST(json_array_length(w.body, '$.weather') AS BIGINT)) g(i)
+), v AS (
+  SELECT lat, lon, request_date, TRY_CAST(json_extract_string(e, '$.temperature') AS DOUBLE) AS t,
+    TRY_CAST(json_extract_string(e, '$.precipitation') AS DOUBLE) AS p, json_extract_string(e, '$.condition') AS c
+  FROM recs
+), modes AS (
+  SELECT lat, lon, request_date, c, count(*) AS n FROM v WHERE c IS NOT NULL GROUP BY ALL
+)
+SELECT lat, lon, request_date, CAST(count(*) AS INTEGER) AS hours, min(t) AS min_temp, max(t) AS max_temp, avg(t) AS mean_temp,
+  sum(p) AS precipitation, CAST(count(*) FILTER (WHERE c IS NOT NULL AND c <> 'dry') AS INTEGER) AS rainy_hours,
+  (SELECT m.c FROM modes m WHERE m.lat = v.lat AND m.lon = v.lon AND m.request_date = v.request_date ORDER BY m.n DESC, m.c LIMIT 1) AS main_condition
+FROM v GROUP BY lat, lon, request_date
+"""
+
+POI_CATALOG_SQL = (
+    "WITH p AS ("
+    + PARSE_POI_RESPONSES_SQL
+    + """), r AS (SELECT p.*, q.requested_at FROM p JOIN poi_responses q USING (response_id) WHERE xid IS NOT NULL),
+names AS (SELECT xid, name, count(*) AS n FROM r WHERE name IS NOT NULL AND name <> '' GROUP BY ALL),
+best AS (SELECT xid, arg_min(name, (-n, name)) AS name FROM names GROUP BY xid)
+SELECT r.xid, best.name,
+  arg_max_null(kinds, (requested_at, response_id, -pos)) AS kinds, arg_max_null(rate, (requested_at, response_id, -pos)) AS rate,
+  arg_max_null(lon, (requested_at, response_id, -pos)) FILTER (WHERE lon IS NOT NULL OR lat IS NOT NULL) AS lon,
+  arg_max_null(lat, (requested_at, response_id, -pos)) FILTER (WHERE lon IS NOT NULL OR lat IS NOT NULL) AS lat,
+  count(*) AS sightings
+FROM r LEFT JOIN best USING (xid) GROUP BY r.xid, best.name
+"""
+)
+
+POIS_IN_BOX_BY_KIND_SQL = (
+    "WITH c AS ("
+    + POI_CATALOG_SQL
+    + """)
+SELECT CAST(row_number() OVER (ORDER BY rate DESC NULLS LAST, xid) AS INTEGER) AS rank, xid, name, rate, lon, lat
+FROM c WHERE lon BETWEEN 13.35 AND 13.45 AND lat BETWEEN 52.48 AND 52.54 AND list_contains(string_split(kinds, ','), 'museums')
+ORDER BY rate DESC NULLS LAST, xid LIMIT 10
+"""
+)

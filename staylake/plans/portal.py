@@ -76,3 +76,45 @@ SELECT landed_name, arg_min(file_id, (fetched_at, file_id)) AS file_id, arg_min(
   count(*) AS copies
 FROM landed_files WHERE status = 200 AND content IS NOT NULL GROUP BY landed_name
 """
+
+DISCOVER_SNAPSHOT_LINKS_SQL = """
+WITH m AS (
+  SELECT page_id, regexp_extract_all(html, '(?i)https?://data\\.open-rentals\\.example/xland/hv/havenport/[^\\s<>"'']*') AS l
+  FROM portal_pages WHERE html IS NOT NULL
+), links AS (
+  SELECT m.page_id, m.l[r.i] AS url, CAST(r.i - 1 AS INTEGER) AS pos FROM m, range(1, len(m.l) + 1) r(i)
+), firsts AS (
+  SELECT url, arg_min(page_id, (page_id, pos)) AS page_id, arg_min(pos, (page_id, pos)) AS pos
+  FROM links WHERE suffix(url, '.csv.gz') GROUP BY url
+)
+SELECT url, page_id, pos, string_split(url, '/')[-3] AS snapshot_date, string_split(url, '/')[-1] AS file_name,
+  string_split(url, '/')[-3] || '_' || string_split(url, '/')[-1] AS landed_name,
+  replace(string_split(url, '/')[-3] || '_' || string_split(url, '/')[-1], '.gz', '') AS csv_name
+FROM firsts
+"""
+
+LINK_INVENTORY_BY_CITY_SQL = """
+WITH m AS (
+  SELECT fetched_at, regexp_extract_all(html, '(?i)https?://data\\.open-rentals\\.example/[^\\s<>"'']*') AS l
+  FROM portal_pages WHERE html IS NOT NULL
+), urls AS (
+  SELECT u AS url, min(fetched_at) AS first_seen FROM (SELECT fetched_at, unnest(l) AS u FROM m) GROUP BY u
+), parts AS (
+  SELECT url, first_seen, string_split(regexp_extract(url, '^(?i)https?://[^/]*/(.*)$', 1), '/') AS s FROM urls
+)
+SELECT array_to_string(s[1:3], '/') AS city, s[4] AS snapshot_date, array_to_string(s[5:], '/') AS file,
+  count(*) AS links, min(first_seen) AS first_seen
+FROM parts WHERE len(s) >= 6 GROUP BY ALL
+"""
+
+LATEST_COMPLETE_SNAPSHOT_SQL = (
+    "WITH inv AS ("
+    + LINK_INVENTORY_BY_CITY_SQL
+    + """), d AS (
+  SELECT city, snapshot_date, max(first_seen) AS published_at FROM inv
+  WHERE file IN ('data/listings.csv.gz', 'data/calendar.csv.gz', 'data/reviews.csv.gz')
+  GROUP BY ALL HAVING count(DISTINCT file) = 3
+)
+SELECT city, max(snapshot_date) AS snapshot_date, arg_max(published_at, snapshot_date) AS published_at FROM d GROUP BY city
+"""
+)

@@ -43,10 +43,18 @@ def _norm(v):
     return v
 
 
+def _cell(x):
+    if hasattr(x, "tolist") and not isinstance(x, (str, bytes)):
+        x = x.tolist()
+    if isinstance(x, (list, tuple)):
+        return tuple(_cell(v) for v in x)
+    return None if pd.isna(x) else x
+
+
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(_cell(x)) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

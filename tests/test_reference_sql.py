@@ -24,6 +24,31 @@ CASES = [
     (portal.landed_file_manifest, portal.LANDED_FILE_MANIFEST_SQL),
     (payloads.weather_dedup_latest, payloads.WEATHER_DEDUP_LATEST_SQL),
     (payloads.weather_coverage_gaps, payloads.WEATHER_COVERAGE_GAPS_SQL),
+    (payloads.weather_daily_summary, payloads.WEATHER_DAILY_SUMMARY_SQL),
+    (payloads.poi_catalog, payloads.POI_CATALOG_SQL),
+    (payloads.pois_in_box_by_kind, payloads.POIS_IN_BOX_BY_KIND_SQL),
+    (payloads.museum_lookup, payloads.MUSEUM_LOOKUP_SQL),
+    (payloads.parse_poi_responses, payloads.PARSE_POI_RESPONSES_SQL),
+    (payloads.first_weather_records, payloads.FIRST_WEATHER_RECORDS_SQL),
+    (payloads.previous_day_weather_report, payloads.PREVIOUS_DAY_WEATHER_REPORT_SQL),
+    (activity.reviews_join_listings, activity.REVIEWS_JOIN_LISTINGS_SQL),
+    (activity.inactive_listings, activity.INACTIVE_LISTINGS_SQL),
+    (activity.review_count_reconciliation, activity.REVIEW_COUNT_RECONCILIATION_SQL),
+    (activity.seasonal_demand_index, activity.SEASONAL_DEMAND_INDEX_SQL),
+    (activity.calendar_blocked_streaks, activity.CALENDAR_BLOCKED_STREAKS_SQL),
+    (activity.calendar_weekend_premium, activity.CALENDAR_WEEKEND_PREMIUM_SQL),
+    (listings.listing_history_scd2, listings.LISTING_HISTORY_SCD2_SQL),
+    (listings.short_stay_suitability, listings.SHORT_STAY_SUITABILITY_SQL),
+    (listings.price_anomalies, listings.PRICE_ANOMALIES_SQL),
+    (listings.property_type_preferences, listings.PROPERTY_TYPE_PREFERENCES_SQL),
+    (listings.reliable_hosts, listings.RELIABLE_HOSTS_SQL),
+    (listings.listing_row_funnel, listings.LISTING_ROW_FUNNEL_SQL),
+    (listings.quarantine_malformed_listings, listings.QUARANTINE_MALFORMED_LISTINGS_SQL),
+    (listings.upsert_current_listings, listings.UPSERT_CURRENT_LISTINGS_SQL),
+    (listings.host_portfolio_summary, listings.HOST_PORTFOLIO_SUMMARY_SQL),
+    (portal.discover_snapshot_links, portal.DISCOVER_SNAPSHOT_LINKS_SQL),
+    (portal.link_inventory_by_city, portal.LINK_INVENTORY_BY_CITY_SQL),
+    (portal.latest_complete_snapshot, portal.LATEST_COMPLETE_SNAPSHOT_SQL),
 ]
 
 
