@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
+from conftest import data_dir
 from staylake.plans import activity, ingest, listings, payloads, portal
 
 CASES = [
@@ -52,8 +53,12 @@ CASES = [
 ]
 
 
+# These return no rows at sf0.01, so they are compared where they have rows.
+LARGER = {"previous_day_weather_report", "price_anomalies"}
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, sf001, query, sql):
-    con = duck(sf001)
-    n = assert_same(query(spark, sf001), con, sql)
+    folder = data_dir("sf0.1") if query.__name__ in LARGER else sf001
+    n = assert_same(query(spark, folder), duck(folder), sql)
     assert n > 0
