@@ -219,13 +219,11 @@ def reviews_join_listings(deduped: DataFrame, clean: DataFrame) -> DataFrame:
 def approx_distinct_reviewers(reviews: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:
     """Distinct reviewers per listing from a theta sketch: exact while a
     listing has fewer than 2^lg distinct reviewers, about 1/sqrt(2^lg)
-    relative error above, in bounded memory per listing."""
-    agg = reviews.filter(F.col("reviewer_id").isNotNull()).groupBy("listing_id").agg(
-        F.theta_sketch_agg("reviewer_id", lg_nominal_entries).alias("_s")
-    )
-    listings = reviews.select("listing_id").distinct()
-    est = agg.select("listing_id", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("reviewers"))
-    return listings.join(est, "listing_id", "left").select("listing_id", F.coalesce("reviewers", F.lit(0)).cast("bigint").alias("reviewers"))
+    relative error above, in bounded memory per listing. One partial
+    aggregation; NULL reviewer ids are ignored by the sketch, so a listing
+    with none still gets a row (0)."""
+    agg = reviews.groupBy("listing_id").agg(F.theta_sketch_agg("reviewer_id", lg_nominal_entries).alias("_s"))
+    return agg.select("listing_id", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("reviewers"))
 
 
 def approx_top_reviewed_listings(reviews: DataFrame, k: int = 20, eps: float = 0.001, depth: int = 7, min_share: float = 0.01) -> DataFrame:
