@@ -111,3 +111,15 @@ def price_by_weather(view: DataFrame, daily: DataFrame) -> DataFrame:
         F.avg("price").alias("mean_price"),
         F.avg(F.col("available").cast("double")).alias("open_share"),
     )
+
+
+def calendar_price_seasonality(view: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per district group and calendar month of the stay date: priced days,
+    mean asking price and open share, from the current calendar."""
+    priced = view.filter(F.col("price").isNotNull()).select("listing_id", "date", "price", "available")
+    j = priced.join(groups, "listing_id", "left")
+    return j.groupBy(GROUP, F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("price").alias("mean_price"),
+        F.avg(F.col("available").cast("double")).alias("open_share"),
+    )

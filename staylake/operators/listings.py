@@ -301,16 +301,20 @@ def scrape_sequence(pairs: DataFrame) -> DataFrame:
     return files.withColumn("_seq", F.row_number().over(Window.orderBy("snapshot_file")))
 
 
-def new_and_removed_listings(raw: DataFrame) -> DataFrame:
-    """Per scrape: listings, and how many are new, returned, kept or removed
-    compared with the previous scrape."""
-    pairs = raw.select("id", "snapshot_file").distinct()
+def presence_changes(pairs: DataFrame, key: str) -> DataFrame:
+    """Per scrape file, compared with the previous one: keys present, new
+    (never seen before), returned (seen before, not in the previous scrape),
+    kept (in both) and removed (in the previous scrape, not in this one).
+
+    ``pairs`` holds distinct (key, snapshot_file). Each key's scrapes are
+    numbered with ``lag``/``lead`` in a window partitioned by the key.
+    """
     seq = scrape_sequence(pairs)
     numbered = pairs.join(seq, "snapshot_file")
-    w = Window.partitionBy("id").orderBy("_seq")
+    w = Window.partitionBy(key).orderBy("_seq")
     marked = numbered.withColumns({"_prev": F.lag("_seq").over(w), "_next": F.lead("_seq").over(w)})
     per = marked.groupBy("_seq").agg(
-        F.count(F.lit(1)).alias("listings"),
+        F.count(F.lit(1)).alias("present"),
         F.count_if(F.col("_prev").isNull()).alias("new"),
         F.count_if(F.col("_prev") < F.col("_seq") - 1).alias("returned"),
         F.count_if(F.col("_prev") == F.col("_seq") - 1).alias("kept"),
@@ -322,7 +326,7 @@ def new_and_removed_listings(raw: DataFrame) -> DataFrame:
     first = F.col("_seq") == 1
     return out.select(
         "snapshot_file",
-        F.coalesce("listings", F.lit(0)).alias("listings"),
+        F.coalesce("present", F.lit(0)).alias("present"),
         F.coalesce("new", F.lit(0)).alias("new"),
         F.when(first, 0).otherwise(F.coalesce("returned", F.lit(0))).cast("bigint").alias("returned"),
         F.when(first, 0).otherwise(F.coalesce("kept", F.lit(0))).cast("bigint").alias("kept"),
@@ -330,6 +334,21 @@ def new_and_removed_listings(raw: DataFrame) -> DataFrame:
     )
 
 
+def new_and_removed_listings(raw: DataFrame) -> DataFrame:
+    """Per scrape: listings, and how many are new, returned, kept or removed
+    compared with the previous scrape."""
+    changes = presence_changes(raw.select("id", "snapshot_file").distinct(), "id")
+    return changes.select("snapshot_file", F.col("present").alias("listings"), "new", "returned", "kept", "removed")
+
+
+def host_churn_by_scrape(raw: DataFrame) -> DataFrame:
+    """Per scrape: hosts with listings, and how many hosts are new, returned,
+    kept or gone compared with the previous scrape."""
+    pairs = raw.select(read_long("host_id").alias("host_id"), "snapshot_file").filter(F.col("host_id").isNotNull()).distinct()
+    changes = presence_changes(pairs, "host_id")
+    return changes.select("snapshot_file", F.col("present").alias("hosts"), "new", "returned", "kept", F.col("removed").alias("gone"))
+
+
 def one_row_per_scrape(clean: DataFrame) -> DataFrame:
     """Clean listings reduced to one row per (listing_id, scrape date)."""
     return clean.withColumn("snapshot_date", file_date()).dropDuplicates(["listing_id", "snapshot_date"])

@@ -90,6 +90,12 @@ def calendar_weekend_premium(spark: SparkSession, table_dir: str) -> DataFrame:
     return CAL.calendar_weekend_premium(calendar_latest_view(spark, table_dir), groups)
 
 
+def calendar_price_seasonality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Asking price and open share per district group and stay month."""
+    groups = R.latest_listing_group(_listings(spark, table_dir))
+    return CAL.calendar_price_seasonality(calendar_latest_view(spark, table_dir), groups)
+
+
 def listing_price_by_weather(spark: SparkSession, table_dir: str) -> DataFrame:
     return CAL.price_by_weather(calendar_latest_view(spark, table_dir), city_centre_daily(spark, table_dir))
 
@@ -264,3 +270,13 @@ QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY CASE WHEN s.sd >= r.date T
   abs(date_diff('day', r.date, s.sd))) = 1
 """
 )
+
+CALENDAR_PRICE_SEASONALITY_SQL = (
+    "WITH v AS ("
+    + CALENDAR_LATEST_VIEW_SQL
+    + f"""), g AS ({_LATEST_GROUP})
+SELECT g.grp AS neighbourhood_group_cleansed, strftime(v.date, '%Y-%m') AS month, count(*) AS days, avg(v.price) AS mean_price,
+  avg(CAST(v.available AS DOUBLE)) AS open_share
+FROM v LEFT JOIN g USING (listing_id) WHERE v.price IS NOT NULL GROUP BY ALL
+"""
+)

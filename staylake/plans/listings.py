@@ -107,6 +107,11 @@ def new_and_removed_listings(spark: SparkSession, table_dir: str) -> DataFrame:
     return LS.new_and_removed_listings(_raw(spark, table_dir))
 
 
+def host_churn_by_scrape(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hosts entering, staying, returning and leaving the market per scrape."""
+    return LS.host_churn_by_scrape(_raw(spark, table_dir))
+
+
 def listing_changes_between_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return LS.listing_changes_between_snapshots(clean_distinct(spark, table_dir, extra=("availability_365",)))
 
@@ -348,3 +353,21 @@ SELECT CAST(row_number() OVER (ORDER BY reliability DESC NULLS LAST, listings DE
   host_id, listings, superhost, response_rate, acceptance_rate, reliability
 FROM s ORDER BY reliability DESC NULLS LAST, listings DESC, host_id LIMIT 100
 """
+
+HOST_CHURN_BY_SCRAPE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT CAST(trunc(CAST(trim(host_id) AS DECIMAL(38,10))) AS BIGINT) AS host_id, snapshot_file FROM snapshot_listings
+  WHERE regexp_matches(trim(host_id), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+),
+files AS (SELECT snapshot_file, row_number() OVER (ORDER BY snapshot_file) AS seq FROM (SELECT DISTINCT snapshot_file FROM pairs)),
+n AS (SELECT p.host_id, f.seq FROM pairs p JOIN files f USING (snapshot_file)),
+m AS (SELECT host_id, seq, lag(seq) OVER (PARTITION BY host_id ORDER BY seq) AS prev FROM n)
+SELECT f.snapshot_file,
+  (SELECT count(*) FROM m WHERE m.seq = f.seq) AS hosts,
+  (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev IS NULL) AS new,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev < f.seq - 1) END AS returned,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM m WHERE m.seq = f.seq AND m.prev = f.seq - 1) END AS kept,
+  CASE WHEN f.seq = 1 THEN 0 ELSE (SELECT count(*) FROM n a WHERE a.seq = f.seq - 1
+       AND NOT EXISTS (SELECT 1 FROM n b WHERE b.host_id = a.host_id AND b.seq = f.seq)) END AS gone
+FROM files f
+"""

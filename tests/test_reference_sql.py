@@ -25,6 +25,8 @@ CASES = [
     (portal.landed_file_manifest, portal.LANDED_FILE_MANIFEST_SQL),
     (payloads.weather_dedup_latest, payloads.WEATHER_DEDUP_LATEST_SQL),
     (payloads.weather_coverage_gaps, payloads.WEATHER_COVERAGE_GAPS_SQL),
+    (listings.host_churn_by_scrape, listings.HOST_CHURN_BY_SCRAPE_SQL),
+    (activity.calendar_price_seasonality, activity.CALENDAR_PRICE_SEASONALITY_SQL),
     (payloads.weather_daily_summary, payloads.WEATHER_DAILY_SUMMARY_SQL),
     (payloads.poi_catalog, payloads.POI_CATALOG_SQL),
     (payloads.pois_in_box_by_kind, payloads.POIS_IN_BOX_BY_KIND_SQL),
