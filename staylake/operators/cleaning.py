@@ -243,21 +243,24 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     """One row per (row, column) whose numeric text does not read as a number.
 
     Only rows that pass the presence rule are considered, as those are the
-    rows the strict cast would otherwise stop on.
+    rows the strict cast would otherwise stop on. Written as SQL text over
+    the trimmed values, so the check of each column is built once.
     """
     if "snapshot_file" not in raw.columns:
         raw = raw.withColumn("snapshot_file", F.lit(None).cast("string"))
-    present = raw.filter(presence_condition())
-    checks = F.array(
-        *[
-            F.when(unreadable_condition(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-            for c in columns
-        ]
+    texts = [f"{_text_sql(c)} AS {_q('_t_' + c)}" for c in dict.fromkeys([*columns, "price", "latitude", "longitude"])]
+    staged = raw.selectExpr(
+        "id AS listing_id_text", "snapshot_file", *texts, *[f"{_q(c)} AS {_q('_v_' + c)}" for c in columns],
+        "CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS _group",
     )
-    return (
-        present.select(F.col("id").alias("listing_id_text"), "snapshot_file", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("q"))
-        .select("listing_id_text", "snapshot_file", "q.column_name", "q.value")
+    present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR _group IS NOT NULL))"
+    checks = ", ".join(
+        f"CASE WHEN `_t_{c}` IS NOT NULL AND NOT (`_t_{c}` RLIKE '{DECIMAL_RE}' OR `_t_{c}` RLIKE '{NAN_RE}') "
+        f"THEN named_struct('column_name', '{c}', 'value', `_v_{c}`) END"
+        for c in columns
     )
+    bad = staged.filter(present).selectExpr("listing_id_text", "snapshot_file", f"filter(array({checks}), x -> x IS NOT NULL) AS _bad")
+    return bad.selectExpr("listing_id_text", "snapshot_file", "inline(_bad)")
 
 
 def row_funnel(raw: DataFrame, by: Sequence[str] = ("snapshot_file",)) -> DataFrame:

@@ -4,9 +4,9 @@ Every node starts with its own label (or a given one); each round a node
 takes the smallest label among itself and its neighbours, which is a join of
 the edge list with the labels followed by a ``min`` aggregation (partially
 aggregated, so a node with many edges costs one row per map task). Rounds
-stop when no label changes. Every few rounds the labels are checkpointed to
-the shared checkpoint folder, which cuts the lineage so a lost executor
-re-reads the checkpoint instead of replaying every round.
+stop when no label changes. Each round's labels are checkpointed to the
+shared checkpoint folder, which cuts the lineage so a lost executor re-reads
+the last checkpoint instead of replaying every round.
 """
 
 from __future__ import annotations
