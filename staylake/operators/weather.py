@@ -38,10 +38,10 @@ def is_successful(status: str = "status", body: str = "body") -> Column:
 
 def parse_weather(responses: DataFrame) -> DataFrame:
     """One typed row per hourly record of each status-200 JSON-object response."""
-    ok = responses.filter((F.col("status") == 200) & parsed_object().isNotNull())
-    ex = ok.select(
+    parsed = responses.filter(F.col("status") == 200).withColumn("_o", parsed_object())
+    ex = parsed.filter(F.col("_o").isNotNull()).select(
         "response_id", "lat", "lon", "request_date", "requested_at",
-        F.posexplode(weather_array()).alias("pos", "m"),
+        F.posexplode(F.col("_o.weather")).alias("pos", "m"),
     )
     m = F.col("m")
     return ex.select(
@@ -69,8 +69,9 @@ PARSED_WEATHER_COLUMNS = [
 def first_weather_record(responses: DataFrame) -> DataFrame:
     """Date, temperature (as text) and condition of each successful response's
     first record: an absent key gives 'N/A' / 'Unknown', a JSON null stays NULL."""
-    ok = responses.filter(is_successful())
-    first = F.element_at(weather_array(), 1)
+    parsed = responses.withColumn("_w", weather_array())
+    ok = parsed.filter(F.coalesce((F.col("status") == 200) & (F.size("_w") > 0), F.lit(False)))
+    first = F.element_at(F.col("_w"), 1)
     return ok.select(
         "response_id", "lat", "lon", "request_date",
         F.when(F.map_contains_key(first, "temperature"), first["temperature"]).otherwise(F.lit("N/A")).alias("temperature"),
@@ -108,16 +109,22 @@ def _day_figures(arr: Column) -> Column:
 
 def weather_dedup_latest(responses: DataFrame, with_figures: bool = False) -> DataFrame:
     """One row per (lat, lon, request_date) with a successful answer: the
-    latest by requested_at (ties: higher response_id), and all attempts."""
-    ok = is_successful()
-    order = F.when(ok, F.struct("requested_at", "response_id"))
+    latest by requested_at (ties: higher response_id), and all attempts.
+
+    Each body is parsed once into a column; the success flag and the daily
+    figures read that column.
+    """
+    parsed = responses.select("lat", "lon", "request_date", "requested_at", "response_id", "status", weather_array().alias("_w"))
+    ok = F.coalesce((F.col("status") == 200) & (F.size("_w") > 0), F.lit(False))
+    parsed = parsed.withColumn("_ok", ok)
+    order = F.when(F.col("_ok"), F.struct("requested_at", "response_id"))
     payload = [F.col("response_id"), F.col("requested_at")]
     if with_figures:
-        payload.append(F.when(ok, _day_figures(weather_array())).alias("fig"))
-    agg = responses.groupBy("lat", "lon", "request_date").agg(
+        payload.append(F.when(F.col("_ok"), _day_figures(F.col("_w"))).alias("fig"))
+    agg = parsed.groupBy("lat", "lon", "request_date").agg(
         F.max_by(F.struct(*payload), order).alias("best"),
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(ok).alias("ok_n"),
+        F.count_if("_ok").alias("ok_n"),
     )
     agg = agg.filter(F.col("ok_n") > 0)
     cols = [
