@@ -10,6 +10,7 @@ from staylake.operators import reviews as R
 from staylake.operators import weather as W
 from staylake.operators.cleaning import clean_distinct_listings
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
+from staylake.plans.payloads import WEATHER_DAILY_SUMMARY_SQL
 from staylake.sources.tables import read_table
 
 
@@ -280,3 +281,14 @@ SELECT g.grp AS neighbourhood_group_cleansed, strftime(v.date, '%Y-%m') AS month
 FROM v LEFT JOIN g USING (listing_id) WHERE v.price IS NOT NULL GROUP BY ALL
 """
 )
+
+LISTING_PRICE_BY_WEATHER_SQL = (
+    "WITH v AS ("
+    + CALENDAR_LATEST_VIEW_SQL
+    + "), d AS (SELECT * FROM ("
+    + WEATHER_DAILY_SUMMARY_SQL
+    + """) WHERE lat = 52.52 AND lon = 13.405)
+SELECT d.main_condition, count(*) AS calendar_rows, avg(v.price) AS mean_price, avg(CAST(v.available AS DOUBLE)) AS open_share
+FROM v JOIN d ON d.request_date = v.date WHERE v.price IS NOT NULL GROUP BY d.main_condition
+"""
+)

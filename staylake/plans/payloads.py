@@ -182,3 +182,21 @@ FROM c WHERE lon BETWEEN 13.35 AND 13.45 AND lat BETWEEN 52.48 AND 52.54 AND lis
 ORDER BY rate DESC NULLS LAST, xid LIMIT 10
 """
 )
+
+PARSE_WEATHER_RECORDS_SQL = """
+WITH ok AS (
+  SELECT * FROM weather_responses
+  WHERE status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+), el AS (
+  SELECT response_id, lat, lon, request_date, CAST(g.i AS INTEGER) AS pos, json_extract(body, '$.weather[' || g.i || ']') AS e
+  FROM ok, range(0, coalesce(CAST(CASE WHEN json_type(body, '$.weather') = 'ARRAY' THEN json_array_length(body, '$.weather') END AS BIGINT), 0)) g(i)
+)
+SELECT response_id, pos, lat, lon, request_date,
+  TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+  TRY_CAST(json_extract_string(e, '$.temperature') AS DOUBLE) AS temperature,
+  TRY_CAST(json_extract_string(e, '$.precipitation') AS DOUBLE) AS precipitation,
+  TRY_CAST(json_extract_string(e, '$.wind_speed') AS DOUBLE) AS wind_speed,
+  CAST(trunc(TRY_CAST(json_extract_string(e, '$.relative_humidity') AS DOUBLE)) AS INTEGER) AS relative_humidity,
+  json_extract_string(e, '$.condition') AS condition
+FROM el
+"""

@@ -26,6 +26,8 @@ CASES = [
     (payloads.weather_dedup_latest, payloads.WEATHER_DEDUP_LATEST_SQL),
     (payloads.weather_coverage_gaps, payloads.WEATHER_COVERAGE_GAPS_SQL),
     (listings.host_churn_by_scrape, listings.HOST_CHURN_BY_SCRAPE_SQL),
+    (payloads.parse_weather_records, payloads.PARSE_WEATHER_RECORDS_SQL),
+    (activity.listing_price_by_weather, activity.LISTING_PRICE_BY_WEATHER_SQL),
     (activity.calendar_price_seasonality, activity.CALENDAR_PRICE_SEASONALITY_SQL),
     (payloads.weather_daily_summary, payloads.WEATHER_DAILY_SUMMARY_SQL),
     (payloads.poi_catalog, payloads.POI_CATALOG_SQL),
