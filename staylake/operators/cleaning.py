@@ -102,13 +102,29 @@ def readable_row_condition(columns: Sequence[str] = NUMERIC_COLUMNS) -> Column:
     return cond
 
 
-def cast_columns(df: DataFrame) -> DataFrame:
+RENAMES = {raw: out for raw, out, _ in LISTING_COLUMNS if raw != out}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """id -> listing_id and review_scores_<x> -> <x>_score (or a given map)."""
+    mapping = {k: v for k, v in (mapping or RENAMES).items() if k in df.columns}
+    return df.withColumnsRenamed(mapping)
+
+
+def cast_columns(df: DataFrame, on_error: str = "null") -> DataFrame:
     """Read every listing column into its output type and name.
 
     Ids are read through a wide decimal so 18-digit ids keep every digit; the
-    int columns truncate toward zero; floats and doubles keep NaN. Text that
-    does not read gives NULL here, so callers quarantine it first.
+    int columns truncate toward zero; floats and doubles keep NaN. With
+    ``on_error="null"`` text that does not read gives NULL (callers
+    quarantine it first); with ``on_error="fail"`` the job stops on it.
     """
+    if on_error == "fail":
+        bad = df.filter(~readable_row_condition()).limit(1).collect()
+        if bad:
+            raise ValueError(f"unreadable number in listing row {bad[0].asDict()}")
+    elif on_error != "null":
+        raise ValueError("on_error must be 'null' or 'fail'")
     exprs = []
     for raw, out, kind in LISTING_COLUMNS:
         t = numeric_text(raw)

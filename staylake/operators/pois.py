@@ -98,6 +98,20 @@ def search_pois(catalog: DataFrame, box=MUSEUM_BOX, kind: str = "museums", limit
     )
 
 
+def summarize_pois(pois: DataFrame, n: int = 5) -> DataFrame:
+    """Per response: places found and the first n names in array order.
+
+    A response's places are bounded by its request's result limit, so the
+    names of one response are gathered with ``collect_list`` and sorted by
+    position.
+    """
+    per = pois.groupBy("response_id").agg(
+        F.count(F.lit(1)).cast("int").alias("found"),
+        F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("_p"),
+    )
+    return per.select("response_id", "found", F.transform(F.slice("_p", 1, n), lambda x: x["name"]).alias("first_names"))
+
+
 def museum_lookup(responses: DataFrame, box=MUSEUM_BOX, kind: str = "museums", n: int = 5) -> DataFrame:
     """Per stored box search of the kind: places found and the first n names."""
     lon_min, lat_min, lon_max, lat_max = box

@@ -125,3 +125,16 @@ def test_cleaning_plan_has_no_shuffle(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert F is not None
+
+
+def test_strict_cast_fails_on_unreadable_numbers(spark):
+    import pytest
+
+    from staylake.operators.cleaning import cast_columns, rename_columns, select_columns
+
+    bad = select_columns(frame(spark, {"price": "€80"}))
+    with pytest.raises(ValueError):
+        cast_columns(bad, on_error="fail")
+    assert cast_columns(bad).collect()[0]["price"] is None
+    renamed = rename_columns(bad)
+    assert "listing_id" in renamed.columns and "rating_score" in renamed.columns
