@@ -126,9 +126,11 @@ def district_reference_check(raw: DataFrame, districts: DataFrame) -> DataFrame:
 def host_portfolio_summary(clean: DataFrame) -> DataFrame:
     """Per (snapshot_file, host): listings, districts, entire share, mean
     price and share of the file's distinct listings."""
+    # District groups per host are few, so they are gathered as a set; that
+    # leaves one distinct aggregate, which Spark plans without expanding rows.
     per_host = clean.groupBy("snapshot_file", "host_id").agg(
         F.count_distinct("listing_id").alias("listings"),
-        F.count_distinct(GROUP).alias("districts"),
+        F.size(F.collect_set(GROUP)).cast("bigint").alias("districts"),
         (F.count_if(F.col("property_category") == "Entire Property") / F.count(F.lit(1))).alias("entire_share"),
         F.avg(F.when(finite_price(), F.col("price"))).alias("mean_price"),
     )
