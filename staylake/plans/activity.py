@@ -292,3 +292,17 @@ SELECT d.main_condition, count(*) AS calendar_rows, avg(v.price) AS mean_price,
 FROM v JOIN d ON d.request_date = v.date WHERE v.price IS NOT NULL GROUP BY d.main_condition
 """
 )
+
+WEATHER_DEMAND_CORRELATION_SQL = (
+    "WITH d AS (SELECT * FROM ("
+    + WEATHER_DAILY_SUMMARY_SQL
+    + """) WHERE lat = 52.52 AND lon = 13.405 AND mean_temp IS NOT NULL AND request_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'),
+r AS (
+  SELECT date, count(DISTINCT id) AS n FROM guest_reviews
+  WHERE NOT starts_with(coalesce(comments, ''), 'The host canceled') GROUP BY date
+), j AS (SELECT d.*, CAST(coalesce(r.n, 0) AS DOUBLE) AS reviews FROM d LEFT JOIN r ON r.date = d.request_date)
+SELECT 'mean_temp' AS measure, corr(mean_temp, reviews) AS pearson, count(mean_temp) AS days FROM j
+UNION ALL SELECT 'precipitation', corr(precipitation, reviews), count(precipitation) FROM j
+UNION ALL SELECT 'rainy_hours', corr(CAST(rainy_hours AS DOUBLE), reviews), count(rainy_hours) FROM j
+"""
+)

@@ -177,3 +177,8 @@ WITH raw AS (
 
 # (column, trimmed-text column, "reads as a number" test) for each numeric column.
 NUMERIC_TEXT_CHECKS = [(c, _t(c), _NUM.format(t=_t(c))) for c in _NUMERIC]
+
+# The clean listings (repeats once) carrying the raw availability_365 text.
+CLEAN_DISTINCT_WITH_AVAILABILITY_SQL = CLEAN_DISTINCT_LISTINGS_SQL.replace(
+    "    snapshot_file\n  FROM flagged", "    snapshot_file,\n    availability_365 AS availability_365_raw\n  FROM flagged"
+)

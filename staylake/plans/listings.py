@@ -10,6 +10,7 @@ from staylake.operators import cleaning as C
 from staylake.operators import listings as LS
 from staylake.operators.stats import exact_fraction_sample
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
+from staylake.plans.ingest import CLEAN_DISTINCT_WITH_AVAILABILITY_SQL as _CLEAN_AVAIL
 from staylake.plans.ingest import LISTING_FLAGS_SQL, NUMERIC_TEXT_CHECKS
 from staylake.sources.tables import read_table
 
@@ -371,3 +372,118 @@ SELECT f.snapshot_file,
        AND NOT EXISTS (SELECT 1 FROM n b WHERE b.host_id = a.host_id AND b.seq = f.seq)) END AS gone
 FROM files f
 """
+
+
+LISTING_CHANGES_BETWEEN_SNAPSHOTS_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_AVAIL
+    + """), s AS (
+  SELECT listing_id, CAST(split_part(snapshot_file, '_', 1) AS DATE) AS snapshot_date, price, number_of_reviews,
+    CAST(trunc(TRY_CAST(trim(availability_365_raw) AS DECIMAL(38,10))) AS INTEGER) AS a
+  FROM clean QUALIFY row_number() OVER (PARTITION BY listing_id, split_part(snapshot_file, '_', 1) ORDER BY snapshot_file) = 1
+)
+SELECT listing_id, snapshot_date, lag(snapshot_date) OVER w AS prev_date, price,
+  CAST(price - lag(price) OVER w AS FLOAT) AS price_change,
+  CAST(a - lag(a) OVER w AS INTEGER) AS availability_change,
+  CAST(number_of_reviews - lag(number_of_reviews) OVER w AS INTEGER) AS new_reviews
+FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY snapshot_date)
+"""
+)
+
+SNAPSHOT_MARKET_TRENDS_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_AVAIL
+    + """), h AS (SELECT snapshot_file, host_id, count(DISTINCT listing_id) AS hl FROM clean GROUP BY ALL)
+SELECT CAST(split_part(c.snapshot_file, '_', 1) AS DATE) AS snapshot_date, c.neighbourhood_group_cleansed,
+  count(*) AS listings, count(DISTINCT c.host_id) AS hosts, avg(CASE WHEN NOT isnan(c.price) THEN c.price END) AS mean_price,
+  avg(CAST(trunc(TRY_CAST(trim(c.availability_365_raw) AS DECIMAL(38,10))) AS INTEGER)) AS mean_availability_365,
+  avg(CASE WHEN coalesce(h.hl, 0) >= 2 THEN 1.0 ELSE 0.0 END) AS multi_listing_share
+FROM clean c LEFT JOIN h ON h.snapshot_file = c.snapshot_file AND h.host_id IS NOT DISTINCT FROM c.host_id
+GROUP BY ALL
+"""
+)
+
+LISTING_VALUE_SCORE_SQL = (
+    "WITH c0 AS ("
+    + _CLEAN_AVAIL
+    + """), base AS (
+  SELECT listing_id, neighbourhood_group_cleansed, price, rating_score,
+    CAST(trunc(TRY_CAST(trim(availability_365_raw) AS DECIMAL(38,10))) AS INTEGER) AS availability_365
+  FROM c0 WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)
+    AND price IS NOT NULL AND NOT isnan(price) AND rating_score IS NOT NULL AND neighbourhood_group_cleansed IS NOT NULL
+), b AS (SELECT min(price) AS p0, max(price) AS p1, min(availability_365) AS a0, max(availability_365) AS a1,
+           min(rating_score) AS r0, max(rating_score) AS r1 FROM base),
+s AS (
+  SELECT base.*, ((1 - CASE WHEN p1 = p0 THEN 0 ELSE (price - p0) / (p1 - p0) END)
+    + coalesce(CASE WHEN a1 = a0 THEN 0 ELSE (availability_365 - a0) / (a1 - a0) END, 0)
+    + CASE WHEN r1 = r0 THEN 0 ELSE (rating_score - r0) / (r1 - r0) END) / 3 AS score
+  FROM base, b
+)
+SELECT neighbourhood_group_cleansed, CAST(rank AS INTEGER) AS rank, listing_id, price, availability_365, rating_score, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY neighbourhood_group_cleansed ORDER BY score DESC, listing_id) AS rank FROM s)
+WHERE rank <= 10
+"""
+)
+
+AMENITIES_OF_TOP_RATED_SQL = (
+    "WITH c0 AS ("
+    + _CLEAN_DISTINCT
+    + """), l AS (
+  SELECT row_number() OVER () AS rid, coalesce(rating_score >= CAST(4.9 AS FLOAT), false) AS top, amenities
+  FROM c0 WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)
+), t AS (SELECT count(*) AS n_all, count(*) FILTER (WHERE top) AS n_top FROM l),
+a AS (
+  SELECT DISTINCT rid, top, trim(unnest(from_json(TRY_CAST(amenities AS JSON), '["VARCHAR"]'))) AS amenity FROM l
+  WHERE TRY_CAST(amenities AS JSON) IS NOT NULL AND json_type(TRY_CAST(amenities AS JSON)) = 'ARRAY'
+)
+SELECT amenity, count(*) AS listings_with, count(*) FILTER (WHERE top) AS top_with,
+  count(*) / any_value(n_all) AS support_all, count(*) FILTER (WHERE top) / any_value(n_top) AS support_top,
+  (count(*) FILTER (WHERE top) / any_value(n_top)) / (count(*) / any_value(n_all)) AS lift
+FROM a, t WHERE amenity IS NOT NULL GROUP BY amenity
+"""
+)
+
+_DEC = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+
+
+def _num(col: str) -> str:
+    t = f"CASE WHEN trim({col}) <> '' THEN trim({col}) END"
+    return f"CASE WHEN regexp_matches({t}, {_DEC}) OR lower({t}) = 'nan' THEN CAST({t} AS DOUBLE) END"
+
+
+_PRICE_T = "CASE WHEN trim(price) <> '' THEN trim(replace(replace(price, '$', ''), ',', '')) END"
+_SCORES = [
+    "review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
+    "review_scores_communication", "review_scores_location", "review_scores_value",
+]
+
+VALIDATE_LISTINGS_SQL = f"""
+WITH r AS (
+  SELECT snapshot_file, id,
+    {_PRICE_T} AS pt,
+    CASE WHEN regexp_matches({_PRICE_T}, {_DEC}) OR lower({_PRICE_T}) = 'nan' THEN CAST({_PRICE_T} AS DOUBLE) END AS p,
+    {_num('latitude')} AS lat, {_num('longitude')} AS lon,
+    CASE WHEN trim(latitude) <> '' THEN latitude END AS lat_t, CASE WHEN trim(longitude) <> '' THEN longitude END AS lon_t,
+    CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS g,
+    CASE WHEN trim(property_type) <> '' THEN property_type END AS ptype,
+    {_num('minimum_nights')} AS mn, {_num('maximum_nights')} AS mx,
+    {" OR ".join(f"coalesce(isnan({_num(c)}) OR NOT ({_num(c)} BETWEEN 0 AND 5), false)" for c in _SCORES)} AS bad_score
+  FROM snapshot_listings
+), per AS (
+  SELECT snapshot_file, count(*) AS rows,
+    count(*) FILTER (WHERE pt IS NULL) AS price_missing,
+    count(*) FILTER (WHERE pt IS NOT NULL AND NOT coalesce(regexp_matches(pt, {_DEC}) OR lower(pt) = 'nan', false)) AS price_unreadable,
+    count(*) FILTER (WHERE p <= 10) AS price_at_most_10,
+    count(*) FILTER (WHERE lat_t IS NULL OR lon_t IS NULL) AS coords_missing,
+    count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat BETWEEN 52.3 AND 52.7 AND lon BETWEEN 13.0 AND 13.8)) AS coords_outside_box,
+    count(*) FILTER (WHERE g IS NULL) AS district_group_missing,
+    count(*) FILTER (WHERE bad_score) AS score_out_of_range,
+    count(*) FILTER (WHERE mx < mn) AS max_below_min_nights,
+    count(*) FILTER (WHERE ptype IS NULL) AS property_type_missing,
+    count(*) - count(DISTINCT id) AS repeated_row
+  FROM r GROUP BY snapshot_file
+)
+SELECT snapshot_file, rule, violations, rows FROM per
+UNPIVOT (violations FOR rule IN (price_missing, price_unreadable, price_at_most_10, coords_missing, coords_outside_box,
+  district_group_missing, score_out_of_range, max_below_min_nights, property_type_missing, repeated_row))
+"""

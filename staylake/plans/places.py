@@ -10,7 +10,9 @@ from staylake.operators import models as M
 from staylake.operators import spatial as S
 from staylake.operators.listings import latest_file
 from staylake.operators.pois import parse_pois, poi_catalog
-from staylake.plans.listings import clean_distinct, clean_latest, current_listing_points
+from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
+from staylake.plans.listings import UPSERT_CURRENT_LISTINGS_SQL, clean_distinct, clean_latest, current_listing_points
+from staylake.plans.payloads import POI_CATALOG_SQL
 from staylake.sources.tables import read_table
 
 
@@ -71,3 +73,82 @@ def price_model_holdout(spark: SparkSession, table_dir: str) -> DataFrame:
 def superhost_prediction(spark: SparkSession, table_dir: str) -> DataFrame:
     """Superhost probability for each host of the latest scrape."""
     return M.superhost_prediction(latest_file(read_table(spark, table_dir, "snapshot_listings")))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests. Distances
+# are brute force here (every listing against every place), as a check of
+# the grid join.
+
+_HAV = (
+    "2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(p.lat - l.latitude) / 2), 2) + cos(radians(l.latitude)) * "
+    "cos(radians(p.lat)) * pow(sin(radians(p.lon - l.longitude) / 2), 2))))"
+)
+_LATEST = (
+    "WITH c0 AS (" + _CLEAN_DISTINCT + "), latest AS (SELECT * FROM c0 WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)), "
+    "places AS (SELECT * FROM (" + POI_CATALOG_SQL + ") WHERE lon IS NOT NULL AND lat IS NOT NULL)"
+)
+
+NEAREST_POIS_PER_LISTING_SQL = (
+    "WITH c0 AS (" + _CLEAN_DISTINCT + "), cur AS (" + UPSERT_CURRENT_LISTINGS_SQL + "), "
+    "places AS (SELECT * FROM (" + POI_CATALOG_SQL + ") WHERE lon IS NOT NULL AND lat IS NOT NULL), "
+    """pts AS (
+  SELECT listing_id, arg_max_null(latitude, split_part(snapshot_file, '_', 1)) AS latitude,
+    arg_max_null(longitude, split_part(snapshot_file, '_', 1)) AS longitude FROM c0 GROUP BY listing_id
+), l AS (SELECT pts.* FROM pts JOIN cur USING (listing_id) WHERE cur.active),
+d AS (SELECT l.listing_id, p.xid, """
+    + _HAV
+    + """ AS distance_m FROM l, places p)
+SELECT listing_id, CAST(rank AS INTEGER) AS rank, xid, distance_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY distance_m, xid) AS rank FROM d WHERE distance_m <= 2000)
+WHERE rank <= 5
+"""
+)
+
+PRICE_VS_ATTRACTION_DIVERSITY_SQL = (
+    _LATEST
+    + """, l AS (SELECT * FROM latest WHERE NOT isnan(price)),
+k AS (
+  SELECT l.listing_id, count(DISTINCT kind) AS diversity FROM l, places p, unnest(string_split(p.kinds, ',')) u(kind)
+  WHERE """
+    + _HAV
+    + """ <= 500 AND kind <> 'interesting_places' AND kind <> '' GROUP BY l.listing_id
+), j AS (SELECT l.*, coalesce(k.diversity, 0) AS diversity FROM l LEFT JOIN k USING (listing_id))
+SELECT CASE WHEN diversity = 0 THEN '0' WHEN diversity <= 2 THEN '1-2' WHEN diversity <= 5 THEN '3-5' ELSE '6+' END AS band,
+  count(*) AS listings, avg(price) AS mean_price, avg(CASE WHEN accommodates > 0 THEN price / accommodates END) AS mean_price_per_guest
+FROM j GROUP BY band
+"""
+)
+
+WALKABLE_WELL_RATED_DISTRICTS_SQL = (
+    _LATEST
+    + """, g AS (SELECT * FROM latest WHERE rating_score >= CAST(4.8 AS FLOAT) AND location_score >= CAST(4.8 AS FLOAT)),
+q AS (SELECT DISTINCT l.listing_id FROM g l, places p WHERE p.rate >= 6 AND """
+    + _HAV
+    + """ <= 800)
+SELECT neighbourhood_group_cleansed, count(q.listing_id) AS qualifying, count(*) AS well_rated, count(q.listing_id) / count(*) AS share
+FROM g LEFT JOIN q USING (listing_id) GROUP BY neighbourhood_group_cleansed
+"""
+)
+
+LISTING_TRAVELLER_PERSONA_SQL = (
+    _LATEST
+    + """, l AS (SELECT DISTINCT ON (listing_id) listing_id, latitude, longitude FROM latest),
+pr AS (
+  SELECT l.listing_id, string_split(p.kinds, ',') AS k FROM l, places p WHERE """
+    + _HAV
+    + """ <= 500
+), c AS (
+  SELECT l.listing_id,
+    CAST(count(*) FILTER (WHERE list_has_any(k, ['museums', 'cultural', 'historic', 'architecture', 'theatres_and_entertainments'])) AS INTEGER) AS culture,
+    CAST(count(*) FILTER (WHERE list_has_any(k, ['nightlife'])) AS INTEGER) AS nightlife,
+    CAST(count(*) FILTER (WHERE list_has_any(k, ['foods'])) AS INTEGER) AS food,
+    CAST(count(*) FILTER (WHERE list_has_any(k, ['natural', 'sport'])) AS INTEGER) AS nature
+  FROM l LEFT JOIN pr USING (listing_id) GROUP BY l.listing_id
+)
+SELECT listing_id,
+  CASE WHEN greatest(culture, nightlife, food, nature) = 0 THEN 'quiet' WHEN culture = greatest(culture, nightlife, food, nature) THEN 'culture'
+       WHEN nightlife = greatest(culture, nightlife, food, nature) THEN 'nightlife' WHEN food = greatest(culture, nightlife, food, nature) THEN 'food'
+       ELSE 'nature' END AS persona, culture, nightlife, food, nature
+FROM c
+"""
+)

@@ -118,3 +118,20 @@ LATEST_COMPLETE_SNAPSHOT_SQL = (
 SELECT city, max(snapshot_date) AS snapshot_date, arg_max(published_at, snapshot_date) AS published_at FROM d GROUP BY city
 """
 )
+
+PROFILE_SOURCE_TABLES_SQL = """
+WITH cols AS (
+  SELECT table_name, CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+    WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS column_type
+  FROM information_schema.columns
+  WHERE table_name IN ('snapshot_listings', 'listing_calendar', 'guest_reviews', 'districts')
+), n AS (
+  SELECT 'snapshot_listings' AS table_name, count(*) AS rows FROM snapshot_listings
+  UNION ALL SELECT 'listing_calendar', count(*) FROM listing_calendar
+  UNION ALL SELECT 'guest_reviews', count(*) FROM guest_reviews
+  UNION ALL SELECT 'districts', count(*) FROM districts
+)
+SELECT c.table_name, c.column_type, n.rows, CAST(sum(count(*)) OVER (PARTITION BY c.table_name) AS INTEGER) AS columns,
+  CAST(count(*) AS INTEGER) AS type_columns
+FROM cols c JOIN n USING (table_name) GROUP BY c.table_name, c.column_type, n.rows
+"""

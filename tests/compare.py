@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):
@@ -55,7 +55,19 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].astype(object).itertuples(index=False):
         out.append(tuple(_norm(_cell(x)) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _key(x)) for x in r))
+
+
+def _key(x) -> str:
+    return f"{x:.4f}" if isinstance(x, float) else str(x)
+
+
+def same_value(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(same_value(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, con, sql: str) -> int:
@@ -66,5 +78,5 @@ def assert_same(spark_df, con, sql: str) -> int:
     a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert same_value(x, y), (x, y)
     return len(a)

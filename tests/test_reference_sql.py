@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_dir
-from staylake.plans import activity, ingest, listings, payloads, portal
+from staylake.plans import activity, ingest, listings, payloads, places, portal
 
 CASES = [
     (ingest.ingest_clean_listings, ingest.CLEAN_LISTINGS_SQL),
@@ -26,6 +26,17 @@ CASES = [
     (payloads.weather_dedup_latest, payloads.WEATHER_DEDUP_LATEST_SQL),
     (payloads.weather_coverage_gaps, payloads.WEATHER_COVERAGE_GAPS_SQL),
     (listings.host_churn_by_scrape, listings.HOST_CHURN_BY_SCRAPE_SQL),
+    (listings.listing_changes_between_snapshots, listings.LISTING_CHANGES_BETWEEN_SNAPSHOTS_SQL),
+    (listings.snapshot_market_trends, listings.SNAPSHOT_MARKET_TRENDS_SQL),
+    (listings.listing_value_score, listings.LISTING_VALUE_SCORE_SQL),
+    (listings.amenities_of_top_rated, listings.AMENITIES_OF_TOP_RATED_SQL),
+    (listings.validate_listings, listings.VALIDATE_LISTINGS_SQL),
+    (places.nearest_pois_per_listing, places.NEAREST_POIS_PER_LISTING_SQL),
+    (places.price_vs_attraction_diversity, places.PRICE_VS_ATTRACTION_DIVERSITY_SQL),
+    (places.walkable_well_rated_districts, places.WALKABLE_WELL_RATED_DISTRICTS_SQL),
+    (places.listing_traveller_persona, places.LISTING_TRAVELLER_PERSONA_SQL),
+    (activity.weather_demand_correlation, activity.WEATHER_DEMAND_CORRELATION_SQL),
+    (portal.profile_source_tables, portal.PROFILE_SOURCE_TABLES_SQL),
     (payloads.parse_weather_records, payloads.PARSE_WEATHER_RECORDS_SQL),
     (activity.listing_price_by_weather, activity.LISTING_PRICE_BY_WEATHER_SQL),
     (activity.calendar_price_seasonality, activity.CALENDAR_PRICE_SEASONALITY_SQL),
