@@ -306,3 +306,25 @@ UNION ALL SELECT 'precipitation', corr(precipitation, reviews), count(precipitat
 UNION ALL SELECT 'rainy_hours', corr(CAST(rainy_hours AS DOUBLE), reviews), count(rainy_hours) FROM j
 """
 )
+
+# Exact while a listing has fewer than 4,096 distinct reviewers, which holds
+# for the test tables; the sketch is approximate only above that.
+APPROX_DISTINCT_REVIEWERS_SQL = """
+SELECT listing_id, count(DISTINCT reviewer_id) AS reviewers FROM guest_reviews GROUP BY listing_id
+"""
+
+REVIEW_DEMAND_FORECAST_SQL = (
+    "WITH m AS ("
+    + SEASONAL_DEMAND_INDEX_SQL
+    + """), t AS (
+  SELECT neighbourhood_group_cleansed, reviews,
+    CAST(date_diff('month', DATE '2024-01-01', CAST(month || '-01' AS DATE)) AS INTEGER) AS t FROM m
+), fit AS (
+  SELECT neighbourhood_group_cleansed, regr_slope(reviews, t) AS b, regr_intercept(reviews, t) AS a, max(t) AS last, avg(reviews) AS mean
+  FROM t GROUP BY ALL
+)
+SELECT neighbourhood_group_cleansed, strftime(DATE '2024-01-01' + to_months(CAST(s AS INTEGER)), '%Y-%m') AS month,
+  greatest(0.0, coalesce(a + b * s, mean)) AS forecast_reviews
+FROM fit, range(last + 1, last + 4) r(s)
+"""
+)

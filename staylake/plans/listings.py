@@ -487,3 +487,18 @@ SELECT snapshot_file, rule, violations, rows FROM per
 UNPIVOT (violations FOR rule IN (price_missing, price_unreadable, price_at_most_10, coords_missing, coords_outside_box,
   district_group_missing, score_out_of_range, max_below_min_nights, property_type_missing, repeated_row))
 """
+
+# Nearest-rank quantiles; the sketch's rank error (n / 10,000) is below one
+# row for the test tables, so it returns these exact values.
+APPROX_PRICE_QUANTILES_SQL = (
+    "WITH clean AS ("
+    + _CLEAN_DISTINCT
+    + """), v AS (
+  SELECT snapshot_file, neighbourhood_group_cleansed AS g, price, count(*) AS n FROM clean WHERE NOT isnan(price) GROUP BY ALL
+), c AS (SELECT *, sum(n) OVER (PARTITION BY snapshot_file, g ORDER BY price) AS cum, sum(n) OVER (PARTITION BY snapshot_file, g) AS tot FROM v)
+SELECT snapshot_file, g AS neighbourhood_group_cleansed, CAST(max(tot) AS BIGINT) AS n,
+  min(price) FILTER (WHERE cum >= 0.25 * tot) AS p25, min(price) FILTER (WHERE cum >= 0.5 * tot) AS p50,
+  min(price) FILTER (WHERE cum >= 0.75 * tot) AS p75, min(price) FILTER (WHERE cum >= 0.9 * tot) AS p90
+FROM c GROUP BY snapshot_file, g
+"""
+)

@@ -135,3 +135,17 @@ SELECT c.table_name, c.column_type, n.rows, CAST(sum(count(*)) OVER (PARTITION B
   CAST(count(*) AS INTEGER) AS type_columns
 FROM cols c JOIN n USING (table_name) GROUP BY c.table_name, c.column_type, n.rows
 """
+
+PLAN_SNAPSHOT_DOWNLOADS_SQL = (
+    "WITH d AS ("
+    + DISCOVER_SNAPSHOT_LINKS_SQL
+    + """)
+SELECT CAST(row_number() OVER (ORDER BY page_id, pos) AS INTEGER) AS rank, url, landed_name FROM d ORDER BY page_id, pos LIMIT 2
+"""
+)
+
+PICK_LISTINGS_FILE_SQL = """
+SELECT landed_name, arg_min(file_id, (fetched_at, file_id)) AS file_id, arg_min(url, (fetched_at, file_id)) AS url
+FROM landed_files WHERE status = 200 AND content IS NOT NULL AND contains(landed_name, 'listings')
+GROUP BY landed_name ORDER BY min((fetched_at, file_id)) LIMIT 1
+"""

@@ -26,6 +26,11 @@ CASES = [
     (payloads.weather_dedup_latest, payloads.WEATHER_DEDUP_LATEST_SQL),
     (payloads.weather_coverage_gaps, payloads.WEATHER_COVERAGE_GAPS_SQL),
     (listings.host_churn_by_scrape, listings.HOST_CHURN_BY_SCRAPE_SQL),
+    (portal.plan_snapshot_downloads, portal.PLAN_SNAPSHOT_DOWNLOADS_SQL),
+    (portal.pick_listings_file, portal.PICK_LISTINGS_FILE_SQL),
+    (activity.approx_distinct_reviewers, activity.APPROX_DISTINCT_REVIEWERS_SQL),
+    (activity.review_demand_forecast, activity.REVIEW_DEMAND_FORECAST_SQL),
+    (listings.approx_price_quantiles, listings.APPROX_PRICE_QUANTILES_SQL),
     (listings.listing_changes_between_snapshots, listings.LISTING_CHANGES_BETWEEN_SNAPSHOTS_SQL),
     (listings.snapshot_market_trends, listings.SNAPSHOT_MARKET_TRENDS_SQL),
     (listings.listing_value_score, listings.LISTING_VALUE_SCORE_SQL),
