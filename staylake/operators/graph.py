@@ -1,10 +1,10 @@
 """Connected components with iterative label propagation on DataFrames.
 
-Every node starts with its own label (or a given one); each round a node
-takes the smallest label among itself and its neighbours, which is a join of
-the edge list with the labels followed by a ``min`` aggregation (partially
+Every node starts with its own label (or a given one); each round the nodes
+whose label dropped last round offer it to their neighbours, a join of the
+edge list with that frontier followed by a ``min`` aggregation (partially
 aggregated, so a node with many edges costs one row per map task). Rounds
-stop when no label changes. Each round's labels are checkpointed to the
+stop when no label drops. Each round's labels are checkpointed to the
 shared checkpoint folder, which cuts the lineage so a lost executor re-reads
 the last checkpoint instead of replaying every round.
 """
@@ -24,19 +24,35 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``nodes``: (node, label); ``edges``: (src, dst), read as undirected.
     Returns (node, label).
+
+    Semi-naive rounds: only nodes whose label dropped in the previous round
+    (the frontier) send their label along their edges, so after the first
+    rounds the edge list is joined with a small frontier rather than with
+    every label.
     """
     spark: SparkSession = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = nodes.select("node", "label").checkpoint()
+    frontier = labels
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") < F.col("_old"))
-        if changed.limit(1).count() == 0:
-            return new
-        labels = new
+        offers = both.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        best = offers.groupBy("node").agg(F.min("label").alias("label"))
+        improved = (
+            best.join(labels.withColumnRenamed("label", "_old"), "node")
+            .filter(F.col("label") < F.col("_old"))
+            .select("node", "label")
+            .checkpoint()
+        )
+        if improved.isEmpty():
+            return labels
+        labels = (
+            labels.join(improved.withColumnRenamed("label", "_new"), "node", "left")
+            .select("node", F.coalesce("_new", "label").alias("label"))
+            .checkpoint()
+        )
+        frontier = improved
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -93,3 +93,35 @@ def test_top_reviewed_listings_bounds(spark, sf001):
     for lid, e in est.items():
         assert truth[lid] <= e <= truth[lid] + 0.001 * total
     assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
+
+
+def test_reviewer_communities_match_union_find(spark, sf001):
+    from staylake.operators.graph import reviewer_listing_communities
+
+    reviews = spark.read.parquet(f"{sf001}/guest_reviews.parquet")
+    pairs = [(r["listing_id"], r["reviewer_id"]) for r in reviews.select("listing_id", "reviewer_id").distinct().collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for lid, rid in pairs:
+        find(("l", lid))
+        if rid is not None:
+            a, b = find(("l", lid)), find(("r", rid))
+            if a != b:
+                parent[b] = a
+    comp = defaultdict(lambda: {"l": set(), "r": set()})
+    for node in list(parent):
+        kind, key = node
+        comp[find(node)][kind].add(key)
+    want = {}
+    for c in comp.values():
+        for lid in c["l"]:
+            want[lid] = (min(c["l"]), len(c["l"]), len(c["r"]))
+    got = {r["listing_id"]: (r["community"], r["listings"], r["reviewers"]) for r in reviewer_listing_communities(reviews).collect()}
+    assert got == want
