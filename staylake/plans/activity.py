@@ -28,38 +28,47 @@ def dedupe_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def late_review_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reviews first delivered in a later file than their date implies, with days late."""
     return R.late_review_arrivals(dedupe_reviews(spark, table_dir))
 
 
 def review_counts_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct reviews and reviewers per listing and month (the demand fact table)."""
     return R.review_counts_monthly(_reviews(spark, table_dir))
 
 
 def hot_listing_review_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Review rows and distinct reviews per listing and delivery file, with file share."""
     return R.hot_listing_review_profile(_reviews(spark, table_dir))
 
 
 def review_count_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reported review count per listing scrape against reviews delivered by then."""
     return R.review_count_reconciliation(_listings(spark, table_dir), dedupe_reviews(spark, table_dir))
 
 
 def inactive_listings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Listing scrapes with no review in the year up to the scrape date."""
     return R.inactive_listings(_listings(spark, table_dir), _reviews(spark, table_dir))
 
 
 def seasonal_demand_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Monthly distinct reviews per district group relative to its mean month."""
     return R.seasonal_demand_index(_reviews(spark, table_dir), _listings(spark, table_dir))
 
 
 def reviews_join_listings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each review with the listing as scraped nearest after it (else before)."""
     return R.reviews_join_listings(dedupe_reviews(spark, table_dir), clean_distinct_listings(_listings(spark, table_dir)))
 
 
 def approx_distinct_reviewers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct reviewers per listing from a bounded-memory theta sketch."""
     return R.approx_distinct_reviewers(_reviews(spark, table_dir))
 
 
 def approx_top_reviewed_listings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Listings with the most review rows, from a count-min sketch."""
     return R.approx_top_reviewed_listings(_reviews(spark, table_dir))
 
 
@@ -69,6 +78,7 @@ def city_centre_daily(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def weather_demand_correlation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Correlation of daily city-centre weather with daily new reviews."""
     days = city_centre_daily(spark, table_dir).withColumnRenamed("request_date", "date")
     return R.weather_demand_correlation(days, _reviews(spark, table_dir))
 
@@ -79,14 +89,17 @@ def calendar_latest_view(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def calendar_occupancy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Booked share of the next 30 days per listing and calendar scrape."""
     return CAL.calendar_occupancy(read_table(spark, table_dir, "listing_calendar"))
 
 
 def calendar_blocked_streaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Longest run of consecutive unavailable days per listing."""
     return CAL.calendar_blocked_streaks(calendar_latest_view(spark, table_dir))
 
 
 def calendar_weekend_premium(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Friday/Saturday asking price against other nights per district group."""
     groups = R.latest_listing_group(_listings(spark, table_dir))
     return CAL.calendar_weekend_premium(calendar_latest_view(spark, table_dir), groups)
 
@@ -98,6 +111,7 @@ def calendar_price_seasonality(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def listing_price_by_weather(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Asking price and open share of calendar days by the day's main weather."""
     return CAL.price_by_weather(calendar_latest_view(spark, table_dir), city_centre_daily(spark, table_dir))
 
 

@@ -61,50 +61,62 @@ def dedupe_listing_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def host_portfolio_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per host and scrape: listings, districts, entire share, mean price, market share."""
     return LS.host_portfolio_summary(clean_distinct(spark, table_dir))
 
 
 def district_price_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Price and rating profile per scrape, district group and property category."""
     return LS.district_price_summary(clean_distinct(spark, table_dir))
 
 
 def listing_density_grid(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Listings, hosts and mean price per 0.01-degree cell and scrape."""
     return LS.listing_density_grid(clean_distinct(spark, table_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Price quartiles and 90th percentile per scrape and district group."""
     return LS.approx_price_quantiles(clean_distinct(spark, table_dir))
 
 
 def short_stay_suitability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per minimum-night band: listings, 3-night share, long-stay share, median price."""
     return LS.short_stay_suitability(clean_latest(spark, table_dir))
 
 
 def price_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Listings outside the interquartile price fences of their peer group."""
     return LS.price_anomalies(clean_distinct(spark, table_dir))
 
 
 def listing_value_score(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Top ten listings per district group by cheapness, availability and rating."""
     return LS.listing_value_score(clean_latest(spark, table_dir, extra=("availability_365",)))
 
 
 def reliable_hosts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Top hosts by superhost status and response and acceptance rates."""
     return LS.reliable_hosts(LS.latest_file(_raw(spark, table_dir)))
 
 
 def amenities_of_top_rated(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Support and lift of each amenity among top-rated listings."""
     return LS.amenities_of_top_rated(clean_latest(spark, table_dir))
 
 
 def property_type_preferences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Listings and review volume over a (room type, category) rollup."""
     return LS.property_type_preferences(LS.latest_file(_raw(spark, table_dir)))
 
 
 def snapshot_market_trends(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per scrape date and district group: listings, hosts, prices, availability, multi-listing share."""
     return LS.snapshot_market_trends(clean_distinct(spark, table_dir, extra=("availability_365",)))
 
 
 def new_and_removed_listings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per scrape: listings new, returned, kept and removed against the previous scrape."""
     return LS.new_and_removed_listings(_raw(spark, table_dir))
 
 
@@ -114,14 +126,17 @@ def host_churn_by_scrape(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def listing_changes_between_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per listing and scrape: change in price, availability and reviews since its previous scrape."""
     return LS.listing_changes_between_snapshots(clean_distinct(spark, table_dir, extra=("availability_365",)))
 
 
 def listing_history_scd2(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Versioned history of each listing's price, host, type and group with validity ranges."""
     return LS.listing_history_scd2(clean_distinct(spark, table_dir))
 
 
 def upsert_current_listings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current state per listing after merging every scrape in order."""
     return LS.upsert_current_listings(clean_distinct(spark, table_dir))
 
 

@@ -30,15 +30,18 @@ def nearest_pois_per_listing(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def price_vs_attraction_diversity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Prices by number of distinct attraction kinds within 500 m."""
     listings = clean_latest(spark, table_dir).filter(F.col("price").isNotNull() & ~F.isnan("price"))
     return S.price_vs_attraction_diversity(listings, _catalog(spark, table_dir))
 
 
 def walkable_well_rated_districts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per district group: well-rated listings and those within 800 m of a top place."""
     return S.walkable_well_rated(clean_latest(spark, table_dir), _catalog(spark, table_dir))
 
 
 def listing_traveller_persona(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Traveller persona of each current listing from the places around it."""
     return S.traveller_persona(clean_latest(spark, table_dir), _catalog(spark, table_dir))
 
 
@@ -50,6 +53,7 @@ def duplicate_listing_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reviewer_listing_communities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Communities of listings connected through shared reviewers."""
     return G.reviewer_listing_communities(read_table(spark, table_dir, "guest_reviews"))
 
 
