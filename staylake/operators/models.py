@@ -103,7 +103,13 @@ def superhost_features(raw_latest: DataFrame) -> DataFrame:
     return labelled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in feats})
 
 
-def superhost_prediction(raw_latest: DataFrame) -> DataFrame:
+# Per-host inputs of the superhost model: response and acceptance rates and
+# whether each is missing. Scores, review counts and listing counts showed no
+# held-out signal and only added variance.
+SUPERHOST_INPUTS = ["f_response", "f_acceptance", "m_f_response", "m_f_acceptance"]
+
+
+def superhost_prediction(raw_latest: DataFrame, inputs: list[str] | None = None, reg: float = 0.1) -> DataFrame:
     """Logistic regression on standardised per-host features.
 
     Training is Spark ML; scoring uses the fitted weights as one built-in
@@ -111,10 +117,10 @@ def superhost_prediction(raw_latest: DataFrame) -> DataFrame:
     in generated code without carrying the fitted model object into tasks.
     """
     data = superhost_features(raw_latest)
-    inputs = [c for c in data.columns if c.startswith("f_") or c.startswith("m_")]
+    inputs = list(inputs or SUPERHOST_INPUTS)
     asm = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
     fitted = Pipeline(stages=[asm, scaler, lr]).fit(data.filter(~holdout("host_id")))
     mean, std = fitted.stages[1].mean.toArray(), fitted.stages[1].std.toArray()
     weights, intercept = fitted.stages[2].coefficients.toArray(), float(fitted.stages[2].intercept)

@@ -125,3 +125,19 @@ def test_reviewer_communities_match_union_find(spark, sf001):
             want[lid] = (min(c["l"]), len(c["l"]), len(c["r"]))
     got = {r["listing_id"]: (r["community"], r["listings"], r["reviewers"]) for r in reviewer_listing_communities(reviews).collect()}
     assert got == want
+
+
+def test_superhost_model_beats_chance_on_held_out_hosts(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from conftest import data_dir
+    from staylake.operators.listings import latest_file
+    from staylake.operators.models import holdout, superhost_prediction
+
+    raw = latest_file(spark.read.parquet(f"{data_dir('sf0.1')}/snapshot_listings.parquet"))
+    scored = superhost_prediction(raw)
+    probs = scored.collect()
+    assert all(0.0 <= r["probability"] <= 1.0 for r in probs)
+    held = scored.filter(holdout("host_id")).select(F.col("label").cast("double").alias("label"), "probability")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held)
+    assert auc >= 0.6
