@@ -176,7 +176,7 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _text_sql(raw: str) -> str:
+def trimmed_text_sql(raw: str) -> str:
     """Trimmed text a column is read from; NULL when blank (price loses $ and ,)."""
     c = _q(raw)
     src = f"translate({c}, '$,', '')" if raw == "price" else c
@@ -216,7 +216,7 @@ def flag_listing_rows(raw: DataFrame) -> DataFrame:
 
     listing_raw = {r for r, _, _ in LISTING_COLUMNS}
     rest = [c for c in raw.columns if c not in listing_raw]
-    texts = [f"{_text_sql(r)} AS {_q('_t_' + r)}" for r, _, kind in LISTING_COLUMNS if kind != "string"]
+    texts = [f"{trimmed_text_sql(r)} AS {_q('_t_' + r)}" for r, _, kind in LISTING_COLUMNS if kind != "string"]
     strings = [f"CASE WHEN trim({_q(r)}) <> '' THEN {_q(r)} END AS {_q(out)}" for r, out, kind in LISTING_COLUMNS if kind == "string"]
     stage1 = raw.selectExpr(*texts, *strings, *[_q(c) for c in rest])
     readable = " AND ".join(
@@ -264,7 +264,7 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     """
     if "snapshot_file" not in raw.columns:
         raw = raw.withColumn("snapshot_file", F.lit(None).cast("string"))
-    texts = [f"{_text_sql(c)} AS {_q('_t_' + c)}" for c in dict.fromkeys([*columns, "price", "latitude", "longitude"])]
+    texts = [f"{trimmed_text_sql(c)} AS {_q('_t_' + c)}" for c in dict.fromkeys([*columns, "price", "latitude", "longitude"])]
     staged = raw.selectExpr(
         "id AS listing_id_text", "snapshot_file", *texts, *[f"{_q(c)} AS {_q('_v_' + c)}" for c in columns],
         "CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS _group",

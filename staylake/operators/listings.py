@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import file_date
 from staylake.functions.taxonomy import accommodation_type, property_category, property_subtype
-from staylake.functions.text import blank_as_null, is_decimal_text, percent_fraction, read_double, read_int_truncated, read_long, strip_currency
-from staylake.operators.cleaning import LAT_RANGE, LON_RANGE, SCORE_RANGE, clean_distinct_listings, distinct_listing_rows
+from staylake.functions.text import percent_fraction, read_int_truncated, read_long
+from staylake.operators.cleaning import (
+    DECIMAL_RE,
+    LAT_RANGE,
+    LON_RANGE,
+    NAN_RE,
+    SCORE_RANGE,
+    clean_distinct_listings,
+    distinct_listing_rows,
+    trimmed_text_sql,
+)
 from staylake.operators.stats import global_top_k, lower_quantiles, null_safe_join, top_k
 
 GROUP = "neighbourhood_group_cleansed"
@@ -60,43 +69,43 @@ VALIDATION_RULES = [
 ]
 
 
-def validation_flags(raw: DataFrame) -> dict[str, Column]:
-    """One boolean per row-level validation rule (blank text counts as NULL)."""
-    price_txt = strip_currency(blank_as_null("price"))
-    price_ok = F.coalesce(is_decimal_text(price_txt), F.lit(False))
-    price = read_double(price_txt)
-    lat, lon = read_double("latitude"), read_double("longitude")
-    lat_txt, lon_txt = blank_as_null("latitude"), blank_as_null("longitude")
-    in_box = lat.between(*LAT_RANGE) & lon.between(*LON_RANGE)
-    scores_bad = F.lit(False)
-    for c in RAW_SCORE_COLUMNS:
-        v = read_double(c)
-        scores_bad = scores_bad | F.coalesce(F.isnan(v) | ~v.between(*SCORE_RANGE), F.lit(False))
-    mn, mx = read_double("minimum_nights"), read_double("maximum_nights")
-    return {
-        "price_missing": price_txt.isNull(),
-        "price_unreadable": price_txt.isNotNull() & ~price_ok,
-        "price_at_most_10": F.coalesce(price <= 10, F.lit(False)),
-        "coords_missing": lat_txt.isNull() | lon_txt.isNull(),
-        "coords_outside_box": F.coalesce(lat.isNotNull() & lon.isNotNull() & ~in_box, F.lit(False)),
-        "district_group_missing": blank_as_null(GROUP).isNull(),
-        "score_out_of_range": scores_bad,
-        "max_below_min_nights": F.coalesce(mx < mn, F.lit(False)),
-        "property_type_missing": blank_as_null("property_type").isNull(),
-    }
-
-
 def validate_listings(raw: DataFrame) -> DataFrame:
     """Violations per (snapshot_file, rule), every rule listed even at 0.
 
-    Rows are first summed per (file, id) so repeated rows are counted in the
-    same pass; a second, tiny aggregation totals per file, then the rule
-    columns are unpivoted.
+    The rule checks are written as SQL text over trimmed values (one
+    projection), rows are summed per (file, id) so repeated rows are counted
+    in the same pass, a second, small aggregation totals per file, and the
+    rule columns are unpivoted.
     """
-    flags = validation_flags(raw)
-    per_id = raw.groupBy("snapshot_file", "id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(cond).alias(name) for name, cond in flags.items()],
+    def num(t: str) -> str:
+        return f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' OR {t} RLIKE '{NAN_RE}' THEN try_cast({t} AS DOUBLE) END"
+
+    texts = ["price", "latitude", "longitude", "minimum_nights", "maximum_nights", *RAW_SCORE_COLUMNS]
+    staged = raw.selectExpr(
+        "snapshot_file", "id", *[f"{trimmed_text_sql(c)} AS `_t_{c}`" for c in texts],
+        f"CASE WHEN trim({GROUP}) <> '' THEN {GROUP} END AS _group",
+        "CASE WHEN trim(property_type) <> '' THEN property_type END AS _ptype",
+    )
+    lo, hi = SCORE_RANGE
+    scores_bad = " OR ".join(
+        f"coalesce(isnan({num(f'`_t_{c}`')}) OR NOT ({num(f'`_t_{c}`')} BETWEEN {lo} AND {hi}), false)" for c in RAW_SCORE_COLUMNS
+    )
+    lat, lon, price = num("`_t_latitude`"), num("`_t_longitude`"), num("`_t_price`")
+    flags = {
+        "price_missing": "`_t_price` IS NULL",
+        "price_unreadable": f"`_t_price` IS NOT NULL AND NOT coalesce(`_t_price` RLIKE '{DECIMAL_RE}' OR `_t_price` RLIKE '{NAN_RE}', false)",
+        "price_at_most_10": f"coalesce({price} <= 10, false)",
+        "coords_missing": "`_t_latitude` IS NULL OR `_t_longitude` IS NULL",
+        "coords_outside_box": f"coalesce({lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT ({lat} BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]} "
+        f"AND {lon} BETWEEN {LON_RANGE[0]} AND {LON_RANGE[1]}), false)",
+        "district_group_missing": "_group IS NULL",
+        "score_out_of_range": scores_bad,
+        "max_below_min_nights": f"coalesce({num('`_t_maximum_nights`')} < {num('`_t_minimum_nights`')}, false)",
+        "property_type_missing": "_ptype IS NULL",
+    }
+    flagged = staged.selectExpr("snapshot_file", "id", *[f"({cond}) AS {name}" for name, cond in flags.items()])
+    per_id = flagged.groupBy("snapshot_file", "id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(name).alias(name) for name in flags]
     )
     per_file = per_id.groupBy("snapshot_file").agg(
         F.sum("_n").alias("rows"),
