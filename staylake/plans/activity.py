@@ -23,7 +23,12 @@ def _listings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dedupe_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every review once, with its first delivery file and delivery count."""
+    """Every review once, with its first delivery file and delivery count.
+
+    Full rebuild in one aggregation by id; the per-delivery upsert is
+    ``staylake.operators.reviews.merge_review_delivery`` and the streaming
+    upsert is ``stream_review_ingest`` (both tested to agree).
+    """
     return R.dedupe_reviews(_reviews(spark, table_dir))
 
 
@@ -84,7 +89,12 @@ def weather_demand_correlation(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def calendar_latest_view(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current calendar: per listing and day, the newest scrape's row."""
+    """The current calendar: per listing and day, the newest scrape's row.
+
+    Full rebuild in one aggregation; the per-scrape upsert (order-independent)
+    is ``staylake.operators.calendar.merge_calendar_scrape`` and the streaming
+    upsert is ``stream_calendar_updates`` (both tested to agree).
+    """
     return CAL.calendar_latest_view(read_table(spark, table_dir, "listing_calendar"))
 
 

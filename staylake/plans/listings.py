@@ -131,12 +131,21 @@ def listing_changes_between_snapshots(spark: SparkSession, table_dir: str) -> Da
 
 
 def listing_history_scd2(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Versioned history of each listing's price, host, type and group with validity ranges."""
+    """Versioned history of each listing's price, host, type and group with validity ranges.
+
+    Full rebuild in one pass (windows per listing); the incremental step that
+    merges one new scrape into a stored history, closing changed versions, is
+    ``staylake.operators.listings.merge_scd2`` (tested to give the same table).
+    """
     return LS.listing_history_scd2(clean_distinct(spark, table_dir))
 
 
 def upsert_current_listings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current state per listing after merging every scrape in order."""
+    """Current state per listing after merging every scrape in order.
+
+    Full rebuild in one aggregation; the idempotent per-scrape upsert is
+    ``staylake.operators.listings.merge_current`` (tested to agree).
+    """
     return LS.upsert_current_listings(clean_distinct(spark, table_dir))
 
 

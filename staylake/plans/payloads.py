@@ -19,7 +19,11 @@ def parse_poi_responses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def poi_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each place once, with its best known values."""
+    """Each place once, with its best known values.
+
+    Full rebuild in one aggregation by xid; the incremental upsert from new
+    responses is ``stream_poi_catalog`` (tested to agree).
+    """
     return P.poi_catalog(P.parse_pois(read_table(spark, table_dir, "poi_responses")))
 
 
