@@ -32,13 +32,15 @@ def typed_calendar(calendar: DataFrame) -> DataFrame:
 
 def _preference() -> Column:
     """Newest file first; within a file, f over t, higher price, higher
-    minimum_nights (NULL lowest)."""
+    minimum_nights, then higher maximum_nights (NULL lowest), so the choice
+    is the same on every run."""
     lowest = -1.7976931348623157e308
     return F.struct(
         F.col("snapshot_file"),
         F.coalesce(~F.col("available"), F.lit(False)).alias("_blocked"),
         F.coalesce(F.col("price"), F.lit(lowest)).alias("_price"),
         F.coalesce(F.col("minimum_nights"), F.lit(-2147483648)).alias("_min"),
+        F.coalesce(F.col("maximum_nights"), F.lit(-2147483648)).alias("_max"),
     )
 
 

@@ -25,6 +25,13 @@ CANCELLATION_PREFIX = "The host canceled"
 GROUP = "neighbourhood_group_cleansed"
 
 
+def first_copy_order() -> Column:
+    """Order of a review's copies: earliest file first, then the copy with
+    the fewest NULL fields, so the kept copy does not depend on row order."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in REVIEW_COLUMNS), F.lit(0))
+    return F.struct(F.col("snapshot_file"), nulls.alias("_nulls"))
+
+
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review id with its first delivery file and delivery count.
 
@@ -33,7 +40,7 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     Spark expand (copy) every review row before the shuffle.
     """
     agg = reviews.groupBy("id").agg(
-        F.min_by(F.struct(*REVIEW_COLUMNS), "snapshot_file").alias("r"),
+        F.min_by(F.struct(*REVIEW_COLUMNS), first_copy_order()).alias("r"),
         F.min("snapshot_file").alias("first_file"),
         F.size(F.collect_set("snapshot_file")).cast("int").alias("deliveries"),
     )
@@ -48,12 +55,16 @@ def merge_review_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
     changes nothing.
     """
     d = delivery.groupBy("id").agg(
-        F.min_by(F.struct(*REVIEW_COLUMNS), "snapshot_file").alias("r"),
+        F.min_by(F.struct(*REVIEW_COLUMNS), first_copy_order()).alias("r"),
         F.collect_set("snapshot_file").alias("files"),
     ).select("id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS], "files")
     both = table.select("id", *REVIEW_COLUMNS, "files").unionByName(d)
+    # A row's copy came from the earliest file in its set; keep the copy that
+    # the full rebuild keeps (earliest file, then fewest NULL fields).
+    nulls = sum((F.col(c).isNull().cast("int") for c in REVIEW_COLUMNS), F.lit(0))
+    both = both.withColumn("_k", F.struct(F.array_min("files").alias("f"), nulls.alias("n")))
     merged = both.groupBy("id").agg(
-        F.first(F.struct(*REVIEW_COLUMNS)).alias("r"),
+        F.min_by(F.struct(*REVIEW_COLUMNS), "_k").alias("r"),
         F.array_distinct(F.flatten(F.collect_list("files"))).alias("files"),
     )
     return merged.select(

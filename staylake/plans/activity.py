@@ -147,11 +147,16 @@ def review_demand_forecast(spark: SparkSession, table_dir: str, horizon: int = 3
 
 # Reference SQL (DuckDB) over the stored tables, used by the tests.
 DEDUPE_REVIEWS_SQL = """
-SELECT id, arg_min(listing_id, snapshot_file) AS listing_id, arg_min(date, snapshot_file) AS date,
-  arg_min(reviewer_id, snapshot_file) AS reviewer_id, arg_min(reviewer_name, snapshot_file) AS reviewer_name,
-  arg_min(comments, snapshot_file) AS comments, min(snapshot_file) AS first_file,
+WITH r AS (
+  SELECT *, (snapshot_file, CAST(listing_id IS NULL AS INTEGER) + CAST(date IS NULL AS INTEGER) + CAST(reviewer_id IS NULL AS INTEGER)
+    + CAST(reviewer_name IS NULL AS INTEGER) + CAST(comments IS NULL AS INTEGER)) AS k
+  FROM guest_reviews
+)
+SELECT id, arg_min_null(listing_id, k) AS listing_id, arg_min_null(date, k) AS date,
+  arg_min_null(reviewer_id, k) AS reviewer_id, arg_min_null(reviewer_name, k) AS reviewer_name,
+  arg_min_null(comments, k) AS comments, min(snapshot_file) AS first_file,
   CAST(count(DISTINCT snapshot_file) AS INTEGER) AS deliveries
-FROM guest_reviews GROUP BY id
+FROM r GROUP BY id
 """
 
 REVIEW_COUNTS_MONTHLY_SQL = """
@@ -176,7 +181,7 @@ WITH t AS (
 )
 SELECT listing_id, date, available, price, minimum_nights, maximum_nights, snapshot_file FROM t
 QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY snapshot_file DESC,
-  coalesce(NOT available, false) DESC, price DESC NULLS LAST, minimum_nights DESC NULLS LAST) = 1
+  coalesce(NOT available, false) DESC, price DESC NULLS LAST, minimum_nights DESC NULLS LAST, maximum_nights DESC NULLS LAST) = 1
 """
 
 CALENDAR_OCCUPANCY_SQL = """
