@@ -82,3 +82,10 @@ def test_query_matches_reference_sql(spark, sf001, query, sql):
     folder = data_dir("sf0.1") if query.__name__ in LARGER else sf001
     n = assert_same(query(spark, folder), duck(folder), sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, query, sql):
+    # The odd tables carry NULLs, repeated rows and repeated keys.
+    folder = data_dir("odd")
+    assert_same(query(spark, folder), duck(folder), sql)
