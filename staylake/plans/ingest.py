@@ -11,6 +11,7 @@ quarantine.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,10 +22,14 @@ from staylake.sources.sinks import export_stats, write_parquet
 from staylake.sources.tables import fresh_output_dir, read_table
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class IngestReport:
     clean_path: str
     quarantine_path: str
+    report_path: str
     raw_rows: int
     after_presence: int
     quarantined_rows: int
@@ -35,7 +40,9 @@ class IngestReport:
 def run_listing_ingest(raw: DataFrame, output_root: str, files: int | None = OUTPUT_FILES) -> IngestReport:
     """Clean ``raw`` (text listing rows with snapshot_file) and write the results.
 
-    Writes ``<output_root>/clean/v=...`` and ``<output_root>/quarantine/v=...``.
+    Writes ``<output_root>/clean/v=...``, ``<output_root>/quarantine/v=...``
+    and a one-row ``<output_root>/report/v=...`` with the row funnel and the
+    export statistics (total rows, files, rows per file).
     """
     if "snapshot_file" not in raw.columns:
         raw = raw.withColumn("snapshot_file", F.lit(None).cast("string"))
@@ -51,14 +58,23 @@ def run_listing_ingest(raw: DataFrame, output_root: str, files: int | None = OUT
     clean_path = write_parquet(clean, f"{output_root}/clean", files=files)
     quarantine_path = write_parquet(quarantine_rows(raw), f"{output_root}/quarantine", files=None)
     got = funnel.get
+    stats = export_stats(int(got["final_rows"]), files or 1)
+    counts = (int(got["raw_rows"]), int(got["after_presence"]), int(got["quarantined"]), int(got["final_rows"]))
+    report = raw.sparkSession.createDataFrame(
+        [(*counts, stats["files"], stats["rows_per_file"], clean_path)],
+        "raw_rows bigint, after_presence bigint, quarantined bigint, final_rows bigint, files int, rows_per_file bigint, clean_path string",
+    )
+    report_path = write_parquet(report, f"{output_root}/report", files=1)
+    LOG.info("listing ingest: raw %d, after presence %d, quarantined %d, final %d, %d files of %d rows", *counts, stats["files"], stats["rows_per_file"])
     return IngestReport(
         clean_path=clean_path,
         quarantine_path=quarantine_path,
-        raw_rows=int(got["raw_rows"]),
-        after_presence=int(got["after_presence"]),
-        quarantined_rows=int(got["quarantined"]),
-        final_rows=int(got["final_rows"]),
-        stats=export_stats(int(got["final_rows"]), files or 1),
+        report_path=report_path,
+        raw_rows=counts[0],
+        after_presence=counts[1],
+        quarantined_rows=counts[2],
+        final_rows=counts[3],
+        stats=stats,
     )
 
 

@@ -138,3 +138,17 @@ def test_strict_cast_fails_on_unreadable_numbers(spark):
     assert cast_columns(bad).collect()[0]["price"] is None
     renamed = rename_columns(bad)
     assert "listing_id" in renamed.columns and "rating_score" in renamed.columns
+
+
+def test_ingest_reports_funnel_and_file_stats(spark, sf001):
+    import tempfile
+
+    from staylake.plans.ingest import run_listing_ingest
+
+    raw = spark.read.parquet(f"{sf001}/snapshot_listings.parquet")
+    rep = run_listing_ingest(raw, tempfile.mkdtemp(prefix="ingest-"))
+    row = spark.read.parquet(rep.report_path).collect()[0]
+    assert (row["raw_rows"], row["final_rows"]) == (raw.count(), spark.read.parquet(rep.clean_path).count())
+    assert row["raw_rows"] >= row["after_presence"] >= row["final_rows"] + row["quarantined"]
+    assert row["files"] == 6 and row["rows_per_file"] == row["final_rows"] // 6
+    assert len([f for f in spark.read.parquet(rep.clean_path).inputFiles() if f.endswith(".parquet")]) == 6
