@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators import links as L
@@ -11,6 +13,9 @@ from staylake.sources.landed import read_landed_listing_files as _read_listing_f
 from staylake.sources.tables import read_table
 
 
+LOG = logging.getLogger(__name__)
+
+
 def discover_snapshot_links(spark: SparkSession, table_dir: str, prefix: str = L.CITY_PREFIX) -> DataFrame:
     """Distinct snapshot file links of the city on the stored portal pages."""
     return L.discover_snapshot_links(read_table(spark, table_dir, "portal_pages"), prefix)
@@ -33,8 +38,14 @@ def pick_listings_file(spark: SparkSession, table_dir: str, keyword: str = "list
 
 
 def read_landed_listing_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows of every intact landed listings file, with file_id lineage."""
-    rows, _skipped = _read_listing_files(read_table(spark, table_dir, "landed_files"))
+    """Rows of every intact landed listings file, with file_id lineage.
+
+    Each arrived listings file that gives no rows is reported (logged) with
+    its reason; the list has one row per file.
+    """
+    rows, skipped = _read_listing_files(read_table(spark, table_dir, "landed_files"))
+    for r in skipped.collect():
+        LOG.warning("skipped landed file %s (%s): %s", r["file_id"], r["landed_name"], r["reason"])
     return rows
 
 
