@@ -67,6 +67,9 @@ def calendar_occupancy(calendar: DataFrame, horizon: int = 30) -> DataFrame:
     """Booked share of the next ``horizon`` days per listing and scrape file."""
     typed = typed_calendar(calendar).withColumn("_sd", file_date())
     window = typed.filter((F.col("date") >= F.col("_sd")) & (F.col("date") <= F.date_add(F.col("_sd"), horizon - 1)))
+    # One hash partitioning on (listing, file) serves both aggregations below
+    # (per day, then per listing and file), so the rows shuffle once.
+    window = window.repartition("listing_id", "snapshot_file")
     per_day = window.groupBy("listing_id", "snapshot_file", "date").agg(F.max(F.coalesce("available", F.lit(False))).alias("_open"))
     per = per_day.groupBy("listing_id", "snapshot_file").agg(
         F.count(F.lit(1)).cast("int").alias("days"), F.count_if(~F.col("_open")).cast("int").alias("blocked")
