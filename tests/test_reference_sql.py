@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
@@ -88,4 +90,6 @@ def test_query_matches_reference_sql(spark, sf001, query, sql):
 def test_query_matches_reference_sql_on_odd_rows(spark, query, sql):
     # The odd tables carry NULLs, repeated rows and repeated keys.
     folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
     assert_same(query(spark, folder), duck(folder), sql)
