@@ -143,7 +143,10 @@ def host_portfolio_summary(clean: DataFrame) -> DataFrame:
         (F.count_if(F.col("property_category") == "Entire Property") / F.count(F.lit(1))).alias("entire_share"),
         F.avg(F.when(finite_price(), F.col("price"))).alias("mean_price"),
     )
-    totals = clean.groupBy("snapshot_file").agg(F.count_distinct("listing_id").alias("_all"))
+    # Within one scrape file a listing has one row (repeats were removed) and
+    # so one host, so the file's distinct listings are the sum over its hosts;
+    # deriving the totals from per_host lets both branches share one shuffle.
+    totals = per_host.groupBy("snapshot_file").agg(F.sum("listings").alias("_all"))
     return per_host.join(totals, "snapshot_file").select(
         "snapshot_file", "host_id", "listings", "districts", "entire_share", "mean_price",
         (F.col("listings") / F.col("_all")).alias("market_share"),
