@@ -210,3 +210,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     result = sketched.drop("sketch").join(named, (F.col("digest") == F.col("of")) & (F.col("n_shingles") > 0), "left")
     component = F.coalesce("root", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """The documents without those that a group's first one stands for; all columns stay.
+
+    Rows that share an id, or have none, stay or go together.
+    """
+    groups = near_duplicates(docs, doc_id, text, percent)
+    dropped = stored(groups.filter("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "near-dropped")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(dropped, F.col(f"row.{doc_id}").cast("long") == F.col("dropped_id"), "left_anti").select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import language_id, line_dedup, mixing, near_dedup, quality_rules, secrets, token_counts
+from staylake.llm import decontamination, language_id, line_dedup, mixing, near_dedup, pii, quality_rules, secrets, suffix_dedup, token_counts
 from staylake.sources.tables import read_table
 
 
@@ -63,3 +63,22 @@ def predict_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.fit(docs.filter(~held_out))
     return language_id.identify(docs, model, [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its edit distance."""
+    return decontamination.find_leaks(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the patterns' finds, their digest and all spans."""
+    found = pii.find_personal_data(read_table(spark, table_dir, "documents"))
+    named = F.transform("base", lambda s: F.struct(F.get(F.array(*map(F.lit, pii.KINDS)), s["kind"]).alias("kind")))
+    every = pii.span_text(F.concat("base", "added"))
+    return found.select("doc_id", *_counts_by_kind(named, pii.KINDS), F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"), every.alias("spans"))
+
+
+def cut_repeated_strings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bytes of each document that repeat an earlier one, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, table_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
