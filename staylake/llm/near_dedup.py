@@ -34,7 +34,7 @@ SPACING = 1.001  # ratio of neighbouring register values
 RATE = 20.0  # rate of the exponential hashes
 TOP = 2**16 - 1
 SLACK = 0.15  # five standard errors of the estimate
-BLOCK = 2000
+BLOCK = 500
 
 _FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1))[:, None]
 _SHIFTS = mix(np.arange(1001, REGISTERS + 1001, dtype=np.uint64)).astype(np.uint32)[:, None]
@@ -117,37 +117,53 @@ def _confirmed(percent: int):
         for batch in batches:
             linked = []
             for a, b in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist()):
-                x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
+                linked.append(_similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return keep
 
 
-def _across(threshold: float):
-    """Likely pairs between the groups that meet in a block of a band."""
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share ``percent`` of their union or more."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _across(percent: int):
+    """Links between the groups that meet in a block of a band, at most one for each join of two groups.
+
+    A pair that meets in several bands is compared in the first one only,
+    and not at all once earlier links have joined its groups.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column("rows"):
+            for number, block in zip(batch.column("number").to_pylist(), batch.column("rows")):
                 rows = block.values
                 side, node, group, size = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("side", "node", "component", "n_shingles"))
-                sketches = _registers_of(rows.field("sketch"))
+                sketches, sets, group = _registers_of(rows.field("sketch")), rows.field("shingles"), group.copy()
+                bands = sketches.reshape(len(rows), -1, ROWS)
                 everyone = np.flatnonzero(side == 1)
-                for i in np.flatnonzero(side == 0):
+                found = []
+                for i in np.flatnonzero(side == 0).tolist():
                     others = everyone[group[everyone] != group[i]]
-                    others = others[(sketches[others] == sketches[i]).mean(axis=1) >= threshold - 2 * SLACK]
-                    if len(others):
-                        n = np.full(len(others), size[i])
-                        likely = estimated_similarity(np.broadcast_to(sketches[i], (len(others), REGISTERS)), sketches[others], n, size[others])
-                        others = others[likely >= threshold - SLACK]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[others], node[i])), pa.array(np.maximum(node[others], node[i]))], ["a", "b"])
-
-    return pairs
-
-
-def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, likely: bool = False) -> DataFrame:
+                    others = others[(bands[others] == bands[i]).all(axis=2).argmax(axis=1) == number]
+                    if not len(others):
+                        continue
+                    mine = np.broadcast_to(sketches[i], (len(others), REGISTERS))
+                    likely = estimated_similarity(mine, sketches[others], np.full(len(others), size[i]), size[others])
+                    own = np.frombuffer(sets[i].as_py(), np.uint64)
+                    for j in others[likely >= percent / 100 - SLACK].tolist():
+                        if group[j] != group[i] and _similar(own, np.frombuffer(sets[j].as_py(), np.uint64), percent):
+                            found.append((int(node[i]), int(node[j])))
+                            group[group == group[j]] = group[i]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["src", "dst"])
+
+    return links
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough, as edges."""
 
     def with_both(table: DataFrame, to: DataFrame) -> DataFrame:
@@ -156,8 +172,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, li
             to = to.join(table.withColumnsRenamed(names), end)
         return to
 
-    if not likely:
-        pairs = with_both(nodes, pairs).mapInArrow(_plausible(percent / 100), "a long, b long")
+    pairs = with_both(nodes, pairs).mapInArrow(_plausible(percent / 100), "a long, b long")
     edges = with_both(sets, pairs).mapInArrow(_confirmed(percent), "a long, b long")
     return stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")), "near-links")
 
@@ -182,7 +197,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = stored(chosen.select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "near-nodes")
 
     keys = [F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(REGISTERS // ROWS)]
-    bands = nodes.select("node", F.explode(F.array(*keys)).alias("band"))
+    bands = nodes.select("node", F.posexplode(F.array(*keys)).alias("number", "band"))
     leaders = bands.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").select("band", "leader")
     shared = stored(bands.join(leaders, "band"), "near-bands")
     met = shared.select(F.col("node").alias("met")).distinct()
@@ -194,14 +209,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     grouped = stored(shared.join(groups, "node"), "near-grouped")
     main = F.min(F.when(F.col("node") == F.col("leader"), F.col("component")))
     mixed = grouped.groupBy("band").agg(main.alias("main"), F.count(F.lit(1)).alias("n"), F.max("component").alias("top"), F.min("component").alias("low"))
-    rows = grouped.join(mixed.filter("low < top"), "band").join(nodes, "node")
+    rows = grouped.join(mixed.filter("low < top"), "band").join(nodes, "node").join(sets, "node")
     blocks = F.ceil(F.col("n") / BLOCK)
     own, other = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    row = ("node", "component", "n_shingles", "sketch")
-    outside = rows.filter("component <> main").select("band", own.alias("i"), other.alias("j"), F.struct(F.lit(0).alias("side"), *row).alias("row"))
-    everyone = rows.select("band", other.alias("i"), own.alias("j"), F.struct(F.lit(1).alias("side"), *row).alias("row"))
-    across = outside.unionByName(everyone).groupBy("band", "i", "j").agg(F.collect_list("row").alias("rows"))
-    more = _links(across.select("rows").mapInArrow(_across(percent / 100), "a long, b long").distinct(), nodes, sets, percent, likely=True)
+    row = ("node", "component", "n_shingles", "sketch", "shingles")
+    outside = rows.filter("component <> main").select("band", "number", own.alias("i"), other.alias("j"), F.struct(F.lit(0).alias("side"), *row).alias("row"))
+    everyone = rows.select("band", "number", other.alias("i"), own.alias("j"), F.struct(F.lit(1).alias("side"), *row).alias("row"))
+    across = outside.unionByName(everyone).groupBy("band", "number", "i", "j").agg(F.collect_list("row").alias("rows"))
+    more = stored(across.select("number", "rows").mapInArrow(_across(percent), "src long, dst long"), "near-links")
     joined = more.join(groups.toDF("src", "from"), "src").join(groups.toDF("dst", "to"), "dst").select(F.col("from").alias("src"), F.col("to").alias("dst"))
     roots = components_with_min_member(groups.select(F.col("component").alias("node")).distinct(), joined)
     final = groups.join(roots.toDF("component", "root"), "component").select("node", "root")

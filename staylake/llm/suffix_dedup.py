@@ -69,7 +69,7 @@ def _asker(buckets: int):
     """Per batch and bucket the anchors, one document for each; those already seen in two documents are known."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b for b in batches if b.num_rows):
             raw, ends = texts_of(batch.column("text"))
             ids, digests = batch.column("doc_id").to_numpy(), batch.column("digest").to_numpy()
             each = [np.unique(_short(_runs(raw[a:b])[0], buckets)) for a, b in zip(ends[:-1], ends[1:])]
