@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,25 +131,35 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def _cutter(buckets: int):
-    """The contexts of the anchors that a document shares with others."""
+    """The contexts of the anchors that a document shares with others.
+
+    Of equal contexts in a batch only the one of the smallest id carries its
+    text; the others are known by anchor and hash.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, ends = texts_of(batch.column("text"))
-            rows: list[list] = [[], [], [], []]
-            for i, keys in enumerate(batch.column("keys").to_pylist()):
+            ids = batch.column("doc_id").to_numpy()
+            columns: list[list] = [[], [], [], [], [], []]
+            row, anchor, start, size, digest, context = columns
+            claimed: dict[tuple[int, int], int] = {}
+            keys = batch.column("keys").to_pylist()
+            for i in np.argsort(ids, kind="stable").tolist():
                 text = raw[ends[i] : ends[i + 1]]
                 anchors, first, last = _runs(text)
-                shared = np.flatnonzero(np.isin(_short(anchors, buckets), np.frombuffer(b"".join(keys), np.uint64)))
+                shared = np.flatnonzero(np.isin(_short(anchors, buckets), np.frombuffer(b"".join(keys[i]), np.uint64)))
                 data = text.tobytes()
-                rows[0] += [i] * len(shared)
-                rows[1] += anchors[shared].view(np.int64).tolist()
-                rows[2] += first[shared].tolist()
-                rows[3] += [data[a : b + LENGTH] for a, b in zip(first[shared].tolist(), last[shared].tolist())]
-            chosen = pa.array(rows[0], pa.int64())
+                for key, a, b in zip(anchors[shared].view(np.int64).tolist(), first[shared].tolist(), last[shared].tolist()):
+                    piece = data[a : b + LENGTH]
+                    code = xxhash.xxh64_intdigest(piece) - 2**63
+                    known = claimed.setdefault((key, code), i) != i
+                    for column, value in zip(columns, (i, key, a, len(piece), code, None if known else piece)):
+                        column.append(value)
+            chosen = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(chosen), batch.column("digest").take(chosen), pa.array(rows[1], pa.int64()), pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.binary())],
-                ["doc_id", "digest", "anchor", "start", "context"],
+                [batch.column("doc_id").take(chosen), batch.column("digest").take(chosen), *(pa.array(c, pa.int64()) for c in (anchor, digest, start)), pa.array(size, pa.int32()), pa.array(context, pa.binary())],
+                ["doc_id", "digest", "anchor", "hash", "start", "size", "context"],
             )
 
     return cut
@@ -229,7 +240,8 @@ def _shard(contexts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each context the strings that a document before its own has, as runs (from, to) packed in ``cuts``.
 
-    The rows come sorted by anchor. Shards end between two anchors; one that
+    The rows come sorted by anchor, hash and id, so the first of equal
+    contexts is the earliest. Shards end between two anchors; one that
     fills a shard alone goes on in further shards, which are then merged.
     """
 
@@ -261,7 +273,9 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
     size = 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "hash", "first_id", "context"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "hash", "doc_id", "context"))):
+            if held and row[:2] == held[-1][:2]:
+                continue
             if size >= SHARD and row[0] != held[-1][0]:
                 yield from solve(held)
                 held, size = [], 0
@@ -311,13 +325,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = asked.groupBy("bucket").applyInArrow(_answer, "doc_id long, digest long, keys binary")
     shared = stored(shared.groupBy("doc_id", "digest").agg(F.collect_list("keys").alias("keys")), "repeat-anchors")
 
-    schema = "doc_id long, digest long, anchor long, start long, context binary"
-    contexts = texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema)
-    contexts = stored(contexts.withColumn("hash", F.xxhash64("context")), "repeat-contexts")
-    distinct = contexts.groupBy("anchor", "hash").agg(F.min("doc_id").alias("first_id"), F.first("context").alias("context"))
-    owned = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_own, "anchor long, hash long, first_id long, cuts array<long>")
+    schema = "doc_id long, digest long, anchor long, hash long, start long, size int, context binary"
+    contexts = stored(texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema), "repeat-contexts")
+    claims = contexts.filter("context IS NOT NULL").select("anchor", "hash", "doc_id", "context")
+    claims = claims.repartition("anchor").sortWithinPartitions("anchor", "hash", "doc_id")
+    owned = claims.mapInArrow(_own, "anchor long, hash long, first_id long, cuts array<long>")
 
-    places = contexts.select("doc_id", "digest", "anchor", "hash", "start", F.length("context").alias("size")).join(owned, ["anchor", "hash"])
+    places = contexts.drop("context").join(owned, ["anchor", "hash"])
     inner = F.transform(F.sequence(F.lit(0), F.shiftright(F.size("cuts"), 1) - 1), lambda i: F.struct((F.col("start") + F.get("cuts", 2 * i)).alias("from"), (F.col("start") + F.get("cuts", 2 * i + 1)).alias("to")))
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
     cut = F.when(F.col("doc_id") > F.col("first_id"), whole).when(F.size("cuts") > 0, inner)
