@@ -17,6 +17,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NAN_PATTERN = r"^(?i)nan$"
 
 
+# Every kind of white space that scraped text is padded with.
+BLANKS = " \t\n\r\f\u000b\u00a0"
+
+
+def _trim(c: Column) -> Column:
+    return F.btrim(c, F.lit(BLANKS))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,18 +32,18 @@ def _col(c: str | Column) -> Column:
 def blank_as_null(c: str | Column) -> Column:
     """NULL for NULL, empty or white-space-only text; the text otherwise."""
     c = _col(c)
-    return F.when(F.trim(c) != "", c)
+    return F.when(_trim(c) != "", c)
 
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the trimmed text is a decimal number or NaN; NULL for blank."""
-    t = F.trim(blank_as_null(c))
+    t = _trim(blank_as_null(c))
     return t.rlike(DECIMAL_PATTERN) | t.rlike(NAN_PATTERN)
 
 
 def read_double(c: str | Column) -> Column:
     """Trimmed text as a double; NULL when blank or unreadable; NaN stays NaN."""
-    t = F.trim(blank_as_null(c))
+    t = _trim(blank_as_null(c))
     return F.when(is_decimal_text(t), t.try_cast("double"))
 
 
@@ -49,13 +57,13 @@ def read_long(c: str | Column) -> Column:
     Ids reach 18 digits, beyond the 53 bits a double holds exactly, so the
     text goes through a wide decimal and is truncated toward zero.
     """
-    t = F.trim(blank_as_null(c))
+    t = _trim(blank_as_null(c))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 def read_int_truncated(c: str | Column) -> Column:
     """Numeric text as a 32-bit integer, truncating toward zero (2.7 -> 2)."""
-    t = F.trim(blank_as_null(c))
+    t = _trim(blank_as_null(c))
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast("int"))
 
 
@@ -66,6 +74,6 @@ def strip_currency(c: str | Column) -> Column:
 
 def percent_fraction(c: str | Column) -> Column:
     """'97%' -> 0.97; 'N/A', blank, NULL or other text -> NULL."""
-    t = F.trim(blank_as_null(c))
+    t = _trim(blank_as_null(c))
     num = F.regexp_extract(t, r"^([0-9]+(\.[0-9]*)?)\s*%$", 1)
     return F.when(num != "", num.try_cast("double") / 100.0)

@@ -170,6 +170,7 @@ def add_labels(df: DataFrame, column: str = "property_type") -> DataFrame:
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
 NAN_RE = r"^(?i)nan$"
+BLANKS_SQL = r"' \t\n\r\u000c\u000b\u00a0'"
 
 
 def _q(name: str) -> str:
@@ -180,7 +181,7 @@ def trimmed_text_sql(raw: str) -> str:
     """Trimmed text a column is read from; NULL when blank (price loses $ and ,)."""
     c = _q(raw)
     src = f"translate({c}, '$,', '')" if raw == "price" else c
-    return f"CASE WHEN trim({c}) <> '' THEN trim({src}) END"
+    return f"CASE WHEN btrim({c}, {BLANKS_SQL}) <> '' THEN btrim({src}, {BLANKS_SQL}) END"
 
 
 def _value_sql(t: str, kind: str) -> str:
@@ -194,6 +195,11 @@ def _value_sql(t: str, kind: str) -> str:
     return f"CAST(CASE WHEN {num} THEN try_cast({t} AS DOUBLE) END AS FLOAT)"
 
 
+def _readable_sql(t: str, kind: str) -> str:
+    """Whether trimmed text gives a value of its type; NaN reads, as NULL in whole-number columns."""
+    return f"({t} RLIKE '{NAN_RE}' OR ({_value_sql(t, kind)}) IS NOT NULL)"
+
+
 def _label_sql(rules, default: str, column: str = "property_type") -> str:
     import re as _re
 
@@ -217,10 +223,10 @@ def flag_listing_rows(raw: DataFrame) -> DataFrame:
     listing_raw = {r for r, _, _ in LISTING_COLUMNS}
     rest = [c for c in raw.columns if c not in listing_raw]
     texts = [f"{trimmed_text_sql(r)} AS {_q('_t_' + r)}" for r, _, kind in LISTING_COLUMNS if kind != "string"]
-    strings = [f"CASE WHEN trim({_q(r)}) <> '' THEN {_q(r)} END AS {_q(out)}" for r, out, kind in LISTING_COLUMNS if kind == "string"]
+    strings = [f"CASE WHEN btrim({_q(r)}, {BLANKS_SQL}) <> '' THEN {_q(r)} END AS {_q(out)}" for r, out, kind in LISTING_COLUMNS if kind == "string"]
     stage1 = raw.selectExpr(*texts, *strings, *[_q(c) for c in rest])
     readable = " AND ".join(
-        f"(`_t_{r}` IS NULL OR `_t_{r}` RLIKE '{DECIMAL_RE}' OR `_t_{r}` RLIKE '{NAN_RE}')" for r in NUMERIC_COLUMNS
+        f"(`_t_{r}` IS NULL OR {_readable_sql(f'`_t_{r}`', kind)})" for r, _, kind in LISTING_COLUMNS if kind != "string"
     )
     present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR `neighbourhood_group_cleansed` IS NOT NULL))"
     values = [
@@ -256,7 +262,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """One row per (row, column) whose numeric text does not read as a number.
+    """One row per (row, column) whose numeric text is no number or does not fit its type.
 
     Only rows that pass the presence rule are considered, as those are the
     rows the strict cast would otherwise stop on. Written as SQL text over
@@ -267,11 +273,12 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     texts = [f"{trimmed_text_sql(c)} AS {_q('_t_' + c)}" for c in dict.fromkeys([*columns, "price", "latitude", "longitude"])]
     staged = raw.selectExpr(
         "id AS listing_id_text", "snapshot_file", *texts, *[f"{_q(c)} AS {_q('_v_' + c)}" for c in columns],
-        "CASE WHEN trim(neighbourhood_group_cleansed) <> '' THEN neighbourhood_group_cleansed END AS _group",
+        f"CASE WHEN btrim(neighbourhood_group_cleansed, {BLANKS_SQL}) <> '' THEN neighbourhood_group_cleansed END AS _group",
     )
     present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR _group IS NOT NULL))"
+    kinds = {r: kind for r, _, kind in LISTING_COLUMNS}
     checks = ", ".join(
-        f"CASE WHEN `_t_{c}` IS NOT NULL AND NOT (`_t_{c}` RLIKE '{DECIMAL_RE}' OR `_t_{c}` RLIKE '{NAN_RE}') "
+        f"CASE WHEN `_t_{c}` IS NOT NULL AND NOT {_readable_sql(f'`_t_{c}`', kinds[c])} "
         f"THEN named_struct('column_name', '{c}', 'value', `_v_{c}`) END"
         for c in columns
     )

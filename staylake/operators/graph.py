@@ -1,59 +1,52 @@
-"""Connected components with iterative label propagation on DataFrames.
-
-Every node starts with its own label (or a given one); each round the nodes
-whose label dropped last round offer it to their neighbours, a join of the
-edge list with that frontier followed by a ``min`` aggregation (partially
-aggregated, so a node with many edges costs one row per map task). Rounds
-stop when no label drops. Each round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage so a lost executor re-reads
-the last checkpoint instead of replaying every round.
+"""Connected components by alternating star contractions on DataFrames.
+
+Each round links the larger neighbours of every node to its smallest
+neighbour, then its smaller ones likewise. A chain halves from round to
+round, so the rounds grow with the logarithm of a component's diameter.
+Minima are aggregated before the shuffle, so a node with very many edges
+costs one row per task, and each round is checkpointed to the shared folder,
+which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
 
-
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for each node with an edge that is not the smallest of its component."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    high, low = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    links = edges.filter("src <> dst").select(high, low).distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        before = state
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        least = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("near")).select("node", F.least("node", "near").alias("least"))
+        large = links.join(least, F.col("low") == F.col("node")).select("high", F.col("least").alias("low"))
+        own = links.join(least, F.col("high") == F.col("node")).select("high", F.col("least").alias("low"))
+        large = large.unionByName(own).distinct()
+        smallest = large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+        small = large.join(smallest, F.col("high") == F.col("node")).filter("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = small.unionByName(smallest.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct().checkpoint()
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label of each node = smallest ``label`` reachable through ``edges``.
 
     ``nodes``: (node, label); ``edges``: (src, dst), read as undirected.
     Returns (node, label).
-
-    Semi-naive rounds: only nodes whose label dropped in the previous round
-    (the frontier) send their label along their edges, so after the first
-    rounds the edge list is joined with a small frontier rather than with
-    every label.
     """
-    spark: SparkSession = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", "label").checkpoint()
-    frontier = labels
-    for _ in range(max_rounds):
-        offers = both.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = offers.groupBy("node").agg(F.min("label").alias("label"))
-        improved = (
-            best.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") < F.col("_old"))
-            .select("node", "label")
-            .checkpoint()
-        )
-        if improved.isEmpty():
-            return labels
-        labels = (
-            labels.join(improved.withColumnRenamed("label", "_new"), "node", "left")
-            .select("node", F.coalesce("_new", "label").alias("label"))
-            .checkpoint()
-        )
-        frontier = improved
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    roots = star_roots(edges).withColumnRenamed("node", "_of")
+    rooted = nodes.join(roots, F.col("node") == F.col("_of"), "left").select("node", "label", F.coalesce("root", "node").alias("_root"))
+    least = rooted.groupBy("_root").agg(F.min("label").alias("_least"))
+    return rooted.join(least, "_root").select("node", F.col("_least").alias("label"))
 
 
 def components_with_min_member(nodes: DataFrame, edges: DataFrame) -> DataFrame:

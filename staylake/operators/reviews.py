@@ -10,7 +10,6 @@ partitions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import SCRAPE_DATES, file_date
 from staylake.functions.text import blank_as_null, read_long
-from staylake.operators.stats import global_top_k, null_safe_join
+from staylake.operators.stats import null_safe_join
 
 REVIEW_COLUMNS = ["listing_id", "date", "reviewer_id", "reviewer_name", "comments"]
 CANCELLATION_PREFIX = "The host canceled"
@@ -237,26 +236,13 @@ def approx_distinct_reviewers(reviews: DataFrame, lg_nominal_entries: int = 12)
     return agg.select("listing_id", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("reviewers"))
 
 
-def approx_top_reviewed_listings(reviews: DataFrame, k: int = 20, eps: float = 0.001, depth: int = 7, min_share: float = 0.01) -> DataFrame:
-    """Heaviest listings by review rows from a count-min sketch.
+def approx_top_reviewed_listings(reviews: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The k listings with the most review rows, from one frequent-items sketch.
 
-    The sketch is ``depth`` rows of ``ceil(e / eps)`` counters, filled by one
-    aggregation over hashed (row, bucket) cells, so its size is fixed by
-    eps and depth, not by the data. A listing's estimate is its smallest
-    counter: never below the true count and, with probability 1 - e^-depth,
-    at most eps of all rows above it. Candidates are the distinct listings
-    whose estimate reaches ``min_share`` of all rows; the top k are returned.
+    The sketch follows at most ``tracked`` listings, so its size is fixed.
+    An estimate is never below the true count and above it by less than
+    0.1% of all rows at the default size.
     """
-    width = int(math.ceil(math.e / eps))
-    keys = reviews.select("listing_id")
-    cells = keys.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"), "listing_id")
-    cells = cells.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.col("listing_id")), F.lit(width)))
-    sketch = cells.groupBy("_row", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    total = F.lit(keys.count())
-    cand = keys.distinct().select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"), "listing_id")
-    cand = cand.withColumn("_bucket", F.pmod(F.xxhash64(F.col("_row"), F.col("listing_id")), F.lit(width)))
-    # The sketch holds at most depth x width rows, a size fixed in advance.
-    est = cand.join(F.broadcast(sketch), ["_row", "_bucket"]).groupBy("listing_id").agg(F.min("_c").alias("estimated_rows"))
-    heavy = est.filter(F.col("estimated_rows") >= F.lit(min_share) * total)
-    top = global_top_k(heavy, [F.col("estimated_rows").desc(), F.col("listing_id").asc()], k)
-    return top.select("rank", "listing_id", F.col("estimated_rows").cast("bigint"))
+    top = reviews.filter("listing_id IS NOT NULL").agg(F.expr(f"approx_top_k(listing_id, {k}, {tracked})").alias("_top"))
+    items = top.select(F.posexplode("_top").alias("_at", "_item"))
+    return items.select((F.col("_at") + 1).alias("rank"), F.col("_item.item").alias("listing_id"), F.col("_item.count").alias("estimated_rows"))

@@ -152,3 +152,12 @@ def test_ingest_reports_funnel_and_file_stats(spark, sf001):
     assert row["raw_rows"] >= row["after_presence"] >= row["final_rows"] + row["quarantined"]
     assert row["files"] == 6 and row["rows_per_file"] == row["final_rows"] // 6
     assert len([f for f in spark.read.parquet(rep.clean_path).inputFiles() if f.endswith(".parquet")]) == 6
+
+
+def test_numbers_beyond_their_type_and_odd_blanks(spark):
+    df = frame(spark, {"id": "12345678901234567890"}, {"maximum_nights": "99999999999"}, {"price": "\t$50.00"}, {"price": "\n"}, {"beds": " "})
+    assert set(by_id(clean_listings(df))) == {3, 5}
+    found = sorted((r["column_name"], r["value"]) for r in quarantine_rows(df).collect())
+    assert found == [("id", "12345678901234567890"), ("maximum_nights", "99999999999")]
+    funnel = row_funnel(df).first()
+    assert (funnel["raw_rows"], funnel["after_presence"], funnel["quarantined"], funnel["final_rows"]) == (5, 4, 2, 2)

@@ -84,12 +84,9 @@ def test_top_reviewed_listings_bounds(spark, sf001):
     truth = {r["listing_id"]: r["count"] for r in reviews.groupBy("listing_id").count().collect()}
     got = approx_top_reviewed_listings(reviews).collect()
     est = {r["listing_id"]: r["estimated_rows"] for r in got}
-    heavy = {lid for lid, n in truth.items() if n >= 0.01 * total}
-    if len(heavy) <= 20:
-        assert heavy <= set(est)
-    else:
-        # More heavy listings than output rows: the output is 20 of them.
-        assert set(est) <= heavy and len(est) == 20
+    assert len(got) == min(20, len(truth))
+    twentieth = sorted(truth.values(), reverse=True)[:20][-1]
+    assert {lid for lid, n in truth.items() if n > twentieth + 0.001 * total} <= set(est)
     for lid, e in est.items():
         assert truth[lid] <= e <= truth[lid] + 0.001 * total
     assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
@@ -141,3 +138,13 @@ def test_superhost_model_beats_chance_on_held_out_hosts(spark):
     held = scored.filter(holdout("host_id")).select(F.col("label").cast("double").alias("label"), "probability")
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held)
     assert auc >= 0.6
+
+
+def test_long_chain_resolves(spark):
+    from staylake.operators.graph import components_with_min_member
+
+    order = [(i * 7919) % 1000 for i in range(1000)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.range(1001).withColumnRenamed("id", "node")
+    got = {r.node: r.component for r in components_with_min_member(nodes, edges).collect()}
+    assert got == dict.fromkeys(range(1000), 0) | {1000: 1000}
