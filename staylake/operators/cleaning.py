@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.taxonomy import accommodation_type, property_category, property_subtype
 from staylake.functions.text import blank_as_null, is_decimal_text, read_double, read_int_truncated, read_long, strip_currency
 
 # Raw column, output column, output type. Order is the output order of the
@@ -67,22 +66,6 @@ def select_columns(df: DataFrame, columns: Sequence[str] | None = None, keep: Se
     return df.select(*columns, *[k for k in keep if k in df.columns and k not in columns])
 
 
-def blanks_as_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Empty or white-space-only text becomes NULL in the given text columns."""
-    columns = [c for c in (columns or [raw for raw, _, _ in LISTING_COLUMNS]) if c in df.columns]
-    return df.withColumns({c: blank_as_null(c) for c in columns})
-
-
-def presence_condition(price: str = "price", lat: str = "latitude", lon: str = "longitude", group: str = "neighbourhood_group_cleansed") -> Column:
-    """A price, and either both coordinates or a district group (blank is NULL)."""
-    p, la, lo, g = (blank_as_null(c) for c in (price, lat, lon, group))
-    return p.isNotNull() & ((la.isNotNull() & lo.isNotNull()) | g.isNotNull())
-
-
-def require_price_and_location(df: DataFrame) -> DataFrame:
-    return df.filter(presence_condition())
-
-
 def numeric_text(raw: str) -> Column:
     """The text a numeric column is read from (price loses $ and commas)."""
     c = blank_as_null(raw)
@@ -143,31 +126,6 @@ def cast_columns(df: DataFrame, on_error: str = "null") -> DataFrame:
     return df.select(*exprs, *rest)
 
 
-def filter_min_price(df: DataFrame, above: float = MIN_PRICE) -> DataFrame:
-    """Keep prices strictly above the floor; NaN passes (it sorts above all)."""
-    return df.filter(F.col("price") > F.lit(above).cast("float"))
-
-
-def filter_bbox(df: DataFrame, lat: tuple[float, float] = LAT_RANGE, lon: tuple[float, float] = LON_RANGE) -> DataFrame:
-    """Keep rows inside the box, edges included; NULL coordinates drop."""
-    return df.filter(F.col("latitude").between(lat[0], lat[1]) & F.col("longitude").between(lon[0], lon[1]))
-
-
-def null_out_of_range(df: DataFrame, columns: Sequence[str] = SCORE_COLUMNS, lo: float = SCORE_RANGE[0], hi: float = SCORE_RANGE[1]) -> DataFrame:
-    """A score outside lo..hi (or NaN) becomes NULL; the row stays."""
-    return df.withColumns({c: F.when(F.col(c).between(F.lit(lo).cast("float"), F.lit(hi).cast("float")), F.col(c)) for c in columns})
-
-
-def add_labels(df: DataFrame, column: str = "property_type") -> DataFrame:
-    return df.withColumns(
-        {
-            "property_category": property_category(column),
-            "accommodation_type": accommodation_type(column),
-            "property_subtype": property_subtype(column),
-        }
-    )
-
-
 DECIMAL_RE = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
 NAN_RE = r"^(?i)nan$"
 BLANKS_SQL = r"' \t\n\r\u000c\u000b\u00a0'"
