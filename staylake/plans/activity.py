@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.operators import calendar as CAL
@@ -126,22 +126,27 @@ def listing_price_by_weather(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def review_demand_forecast(spark: SparkSession, table_dir: str, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of reviews per district group from a linear
-    trend fitted (regr_slope / regr_intercept) to the group's monthly counts."""
+    """The ``horizon`` months after the last one with reviews, per district group.
+
+    A linear trend is fitted to each group's monthly reviews from 2024-01 to
+    the last month of any group. Months without reviews count as 0: they add
+    nothing to the sums below but are among the ``n`` months.
+    """
     monthly = R.seasonal_demand_index(_reviews(spark, table_dir), _listings(spark, table_dir))
-    m = monthly.withColumn("_t", F.months_between(F.to_date(F.concat("month", F.lit("-01"))), F.lit("2024-01-01").cast("date")).cast("int"))
-    fit = m.groupBy(R.GROUP).agg(
-        F.regr_slope(F.col("reviews").cast("double"), F.col("_t").cast("double")).alias("_b"),
-        F.regr_intercept(F.col("reviews").cast("double"), F.col("_t").cast("double")).alias("_a"),
-        F.max("_t").alias("_last"),
-        F.avg("reviews").alias("_mean"),
+    t = F.months_between(F.to_date(F.concat("month", F.lit("-01"))), F.lit("2024-01-01").cast("date")).cast("int")
+    sums = monthly.withColumn("_t", t).groupBy(R.GROUP).agg(
+        F.sum("reviews").cast("double").alias("_y"), F.sum(F.col("reviews") * F.col("_t")).cast("double").alias("_ty"), F.max("_t").alias("_last")
     )
-    ahead = fit.select(R.GROUP, "_a", "_b", "_mean", F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("_t"))
-    trend = F.coalesce(F.col("_a") + F.col("_b") * F.col("_t"), F.col("_mean"))
+    # One row per district group, so a window over all of them is small.
+    n = (F.max("_last").over(Window.partitionBy()) + 1).cast("double")
+    months = sums.withColumn("_n", n).withColumn("_mid", (F.col("_n") - 1) / 2)
+    slope = F.when(F.col("_n") > 1, (F.col("_ty") - F.col("_mid") * F.col("_y")) * 12 / (F.col("_n") * (F.col("_n") * F.col("_n") - 1))).otherwise(0.0)
+    fit = months.withColumn("_slope", slope)
+    ahead = fit.select("*", F.explode(F.sequence(F.col("_n").cast("int"), F.col("_n").cast("int") + horizon - 1)).alias("_t"))
     return ahead.select(
         R.GROUP,
         F.date_format(F.add_months(F.lit("2024-01-01").cast("date"), F.col("_t")), "yyyy-MM").alias("month"),
-        F.greatest(F.lit(0.0), trend).alias("forecast_reviews"),
+        F.greatest(F.lit(0.0), F.col("_y") / F.col("_n") + F.col("_slope") * (F.col("_t") - F.col("_mid"))).alias("forecast_reviews"),
     )
 
 
@@ -348,9 +353,14 @@ REVIEW_DEMAND_FORECAST_SQL = (
     + """), t AS (
   SELECT neighbourhood_group_cleansed, reviews,
     CAST(date_diff('month', DATE '2024-01-01', CAST(month || '-01' AS DATE)) AS INTEGER) AS t FROM m
+), months AS (SELECT s AS t FROM range(0, (SELECT max(t) + 1 FROM t)) r(s)
+), filled AS (
+  SELECT g.neighbourhood_group_cleansed, months.t, coalesce(t.reviews, 0) AS reviews
+  FROM (SELECT DISTINCT neighbourhood_group_cleansed FROM t) g CROSS JOIN months
+  LEFT JOIN t ON t.t = months.t AND t.neighbourhood_group_cleansed IS NOT DISTINCT FROM g.neighbourhood_group_cleansed
 ), fit AS (
   SELECT neighbourhood_group_cleansed, regr_slope(reviews, t) AS b, regr_intercept(reviews, t) AS a, max(t) AS last, avg(reviews) AS mean
-  FROM t GROUP BY ALL
+  FROM filled GROUP BY ALL
 )
 SELECT neighbourhood_group_cleansed, strftime(DATE '2024-01-01' + to_months(CAST(s AS INTEGER)), '%Y-%m') AS month,
   greatest(0.0, coalesce(a + b * s, mean)) AS forecast_reviews
