@@ -32,13 +32,16 @@ LENGTH = 50
 GRAM = 24
 PART = 1 << 20
 SHARD = 1 << 21
-_C = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
+_C = mix(np.arange(1, GRAM // 8 + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _anchors(raw: np.ndarray) -> np.ndarray:
     """The anchor of the string that starts at each byte."""
     eight = np.ndarray(len(raw) - 7, "<u8", raw.tobytes(), strides=(1,))
-    grams = eight[:-16] * _C[0] + eight[8:-8] * _C[1] + eight[16:] * _C[2]
+    count = len(raw) - GRAM + 1
+    grams = eight[:count] * _C[0]
+    for i in range(1, len(_C)):
+        grams += eight[8 * i : 8 * i + count] * _C[i]
     grams ^= grams >> np.uint64(32)
     grams *= _C[1]
     grams ^= grams >> np.uint64(29)
@@ -130,37 +133,49 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(out_ids[first]), "digest": pa.array(out_digests[first]), "keys": packed})
 
 
+def _runs_of(cuts: list[tuple[int, int]]) -> list[int]:
+    """Ranges (from, to) as sorted separate runs, flat."""
+    runs: list[int] = []
+    for a, b in sorted(cuts):
+        if runs and a <= runs[-1]:
+            runs[-1] = max(b, runs[-1])
+        else:
+            runs += [a, b]
+    return runs
+
+
 def _cutter(buckets: int):
     """The contexts of the anchors that a document shares with others.
 
-    Of equal contexts in a batch only the one of the smallest id carries its
-    text; the others are known by anchor and hash.
+    Of equal contexts in a batch only the one of the smallest id travels on.
+    The other documents lose theirs whatever the rest of the corpus holds, so
+    for them one row a document lists the ranges to cut, without a context.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, ends = texts_of(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
-            columns: list[list] = [[], [], [], [], [], []]
-            row, anchor, start, size, digest, context = columns
+            ids, digests = batch.column("doc_id").to_numpy(), batch.column("digest").to_pylist()
+            rows: list[tuple] = []
             claimed: dict[tuple[int, int], int] = {}
             keys = batch.column("keys").to_pylist()
             for i in np.argsort(ids, kind="stable").tolist():
                 text = raw[ends[i] : ends[i + 1]]
                 anchors, first, last = _runs(text)
                 shared = np.flatnonzero(np.isin(_short(anchors, buckets), np.frombuffer(b"".join(keys[i]), np.uint64)))
-                data = text.tobytes()
+                data, own, whole = text.tobytes(), int(ids[i]), []
                 for key, a, b in zip(anchors[shared].view(np.int64).tolist(), first[shared].tolist(), last[shared].tolist()):
                     piece = data[a : b + LENGTH]
                     code = xxhash.xxh64_intdigest(piece) - 2**63
-                    known = claimed.setdefault((key, code), i) != i
-                    for column, value in zip(columns, (i, key, a, len(piece), code, None if known else piece)):
-                        column.append(value)
-            chosen = pa.array(row, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(chosen), batch.column("digest").take(chosen), *(pa.array(c, pa.int64()) for c in (anchor, digest, start)), pa.array(size, pa.int32()), pa.array(context, pa.binary())],
-                ["doc_id", "digest", "anchor", "hash", "start", "size", "context"],
-            )
+                    if claimed.setdefault((key, code), own) < own:
+                        whole.append((a, b + LENGTH))
+                    else:
+                        rows.append((own, digests[i], key, code, a, piece, None))
+                if whole:
+                    rows.append((own, digests[i], digests[i], 0, 0, None, _runs_of(whole)))
+            columns = list(zip(*rows)) if rows else [[]] * 7
+            types = (*[pa.int64()] * 5, pa.binary(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "digest", "anchor", "hash", "start", "context", "cuts"])
 
     return cut
 
@@ -237,52 +252,69 @@ def _shard(contexts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return data, starts, context, earliest_owners(data, starts, ids[context])
 
 
+def _solve(held: list[tuple]) -> Iterator[tuple[int, int, list[int]]]:
+    """(doc_id, digest, cuts) for different contexts, from rows (anchor, hash, doc_id, context, places).
+
+    Contexts that exceed one shard fill several, which are then merged.
+    """
+    parts, at = [], 0
+    while at < len(held):
+        end, size = at, 0
+        while end < len(held) and size < 2 * SHARD:
+            size += len(held[end][3])
+            end += 1
+        ids = np.array([r[2] for r in held[at:end]])
+        parts.append((held[at:end], ids, *_shard([r[3] for r in held[at:end]], ids)))
+        at = end
+    if len(parts) > 1:
+        strings = [np.ndarray(len(d) - LENGTH + 1, f"S{LENGTH}", d.tobytes(), strides=(1,))[s] for _, _, d, s, _, _ in parts]
+        owners = _merge_shards(list(zip(strings, [p[5] for p in parts])))
+    else:
+        owners = [p[5] for p in parts]
+    for (part, ids, _, _, context, _), owner in zip(parts, owners):
+        earlier = owner < ids[context]
+        offset = np.arange(len(context)) - np.searchsorted(context, context)
+        starts = np.flatnonzero(earlier & ~(np.concatenate([[False], earlier[:-1]]) & (offset > 0)))
+        stops = np.flatnonzero(earlier & ~(np.concatenate([earlier[1:], [False]]) & (np.concatenate([offset[1:], [0]]) > 0)))
+        for c, a, b in zip(context[starts].tolist(), offset[starts].tolist(), offset[stops].tolist()):
+            for digest, start in part[c][4]:
+                yield part[c][2], digest, [start + a, start + b + LENGTH]
+
+
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each context the strings that a document before its own has, as runs (from, to) packed in ``cuts``.
+    """The ranges (from, to) of each document that hold a string of an earlier one.
 
     The rows come sorted by anchor, hash and id, so the first of equal
-    contexts is the earliest. Shards end between two anchors; one that
-    fills a shard alone goes on in further shards, which are then merged.
+    contexts is the earliest: later documents lose theirs whole, and only the
+    first one is compared with the other contexts of its anchor. Shards end
+    between two anchors.
     """
 
-    def solve(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        parts, at = [], 0
-        while at < len(rows):
-            end, size = at, 0
-            while end < len(rows) and size < 2 * SHARD:
-                size += len(rows[end][3])
-                end += 1
-            ids = np.array([r[2] for r in rows[at:end]])
-            parts.append((rows[at:end], ids, *_shard([r[3] for r in rows[at:end]], ids)))
-            at = end
-        if len(parts) > 1:
-            strings = [np.ndarray(len(d) - LENGTH + 1, f"S{LENGTH}", d.tobytes(), strides=(1,))[s] for _, _, d, s, _, _ in parts]
-            owners = _merge_shards(list(zip(strings, [p[5] for p in parts])))
-        else:
-            owners = [p[5] for p in parts]
-        for (part, ids, _, _, context, _), owner in zip(parts, owners):
-            earlier = owner < ids[context]
-            offset = np.arange(len(context)) - np.searchsorted(context, context)
-            starts = np.flatnonzero(earlier & ~(np.concatenate([[False], earlier[:-1]]) & (offset > 0)))
-            stops = np.flatnonzero(earlier & ~(np.concatenate([earlier[1:], [False]]) & (np.concatenate([offset[1:], [0]]) > 0)))
-            cuts: list[list[int]] = [[] for _ in part]
-            for c, a, b in zip(context[starts].tolist(), offset[starts].tolist(), offset[stops].tolist()):
-                cuts[c] += [a, b + LENGTH]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in part], pa.int64()), pa.array([r[1] for r in part], pa.int64()), pa.array(ids, pa.int64()), pa.array(cuts, pa.list_(pa.int64()))], ["anchor", "hash", "first_id", "cuts"])
+    def packed(rows: list[tuple[int, int, list[int]]]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) if rows else [[]] * 3
+        types = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "digest", "cuts"])
 
     held: list[tuple] = []
     size = 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "hash", "doc_id", "context"))):
-            if held and row[:2] == held[-1][:2]:
-                continue
-            if size >= SHARD and row[0] != held[-1][0]:
-                yield from solve(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3])
-    if held:
-        yield from solve(held)
+        found = []
+        for own, digest, anchor, code, start, context, cuts in zip(*(c.to_pylist() for c in batch.columns)):
+            if context is None:
+                found.append((own, digest, cuts))
+            elif held and (anchor, code) == held[-1][:2]:
+                if own > held[-1][2]:
+                    found.append((own, digest, [start, start + len(context)]))
+                else:
+                    held[-1][4].append((digest, start))
+            else:
+                if size >= SHARD and anchor != held[-1][0]:
+                    found += _solve(held)
+                    held, size = [], 0
+                held.append((anchor, code, own, context, [(digest, start)]))
+                size += len(context)
+        yield packed(found)
+    yield packed(list(_solve(held)))
 
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,20 +322,13 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, ends = texts_of(batch.column("text"))
         removed, spans, kept = [], [], []
         for i, cuts in enumerate(batch.column("cuts").to_pylist()):
-            text, at, rest = raw[ends[i] : ends[i + 1]].tobytes(), 0, []
-            runs: list[list[int]] = []
-            for a, b in sorted((c["from"], c["to"]) for c in cuts or []):
-                if runs and a <= runs[-1][1]:
-                    runs[-1][1] = max(b, runs[-1][1])
-                else:
-                    runs.append([a, b])
-            for a, b in runs:
-                rest.append(text[at:a])
-                at = b
-            rest.append(text[at:])
-            removed.append(sum(b - a for a, b in runs))
-            spans.append(len(runs))
-            kept.append(b"".join(rest))
+            text = raw[ends[i] : ends[i + 1]].tobytes()
+            flat = [v for some in cuts or [] for v in some]
+            runs = _runs_of(list(zip(flat[::2], flat[1::2])))
+            borders = [0, *runs, len(text)]
+            kept.append(b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2])))
+            removed.append(len(text) - len(kept[-1]))
+            spans.append(len(runs) // 2)
         sizes = pa.array(np.diff(ends), pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -325,17 +350,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = asked.groupBy("bucket").applyInArrow(_answer, "doc_id long, digest long, keys binary")
     shared = stored(shared.groupBy("doc_id", "digest").agg(F.collect_list("keys").alias("keys")), "repeat-anchors")
 
-    schema = "doc_id long, digest long, anchor long, hash long, start long, size int, context binary"
-    contexts = stored(texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema), "repeat-contexts")
-    claims = contexts.filter("context IS NOT NULL").select("anchor", "hash", "doc_id", "context")
+    # Both joins read one shuffle of the texts.
+    schema = "doc_id long, digest long, anchor long, hash long, start long, context binary, cuts array<long>"
+    claims = texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema)
     claims = claims.repartition("anchor").sortWithinPartitions("anchor", "hash", "doc_id")
-    owned = claims.mapInArrow(_own, "anchor long, hash long, first_id long, cuts array<long>")
-
-    places = contexts.drop("context").join(owned, ["anchor", "hash"])
-    inner = F.transform(F.sequence(F.lit(0), F.shiftright(F.size("cuts"), 1) - 1), lambda i: F.struct((F.col("start") + F.get("cuts", 2 * i)).alias("from"), (F.col("start") + F.get("cuts", 2 * i + 1)).alias("to")))
-    whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
-    cut = F.when(F.col("doc_id") > F.col("first_id"), whole).when(F.size("cuts") > 0, inner)
-    cuts = places.select("doc_id", "digest", F.explode(cut).alias("cut")).groupBy("doc_id", "digest").agg(F.collect_set("cut").alias("cuts"))
+    owned = claims.mapInArrow(_own, "doc_id long, digest long, cuts array<long>")
+    cuts = owned.groupBy("doc_id", "digest").agg(F.collect_list("cuts").alias("cuts"))
     result = texts.join(cuts, ["doc_id", "digest"], "left").select("doc_id", "text", "cuts")
     result = result.mapInArrow(_drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return result.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
