@@ -44,11 +44,11 @@ def price_features(clean: DataFrame) -> DataFrame:
 
 
 def price_pipeline(seed: int = 7) -> Pipeline:
-    idx = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in PRICE_CATEGORICAL]
+    idx = StringIndexer(inputCols=[f"c_{c}" for c in PRICE_CATEGORICAL], outputCols=[f"i_{c}" for c in PRICE_CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"i_{c}" for c in PRICE_CATEGORICAL], outputCols=[f"o_{c}" for c in PRICE_CATEGORICAL], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"f_{c}" for c in PRICE_NUMERIC] + [f"o_{c}" for c in PRICE_CATEGORICAL], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="residual", maxIter=20, maxDepth=2, stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*idx, enc, asm, gbt])
+    return Pipeline(stages=[idx, enc, asm, gbt])
 
 
 def price_prediction(clean_all: DataFrame, clean_latest: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,26 +24,29 @@ CANCELLATION_PREFIX = "The host canceled"
 GROUP = "neighbourhood_group_cleansed"
 
 
-def first_copy_order() -> Column:
+def first_copy_order(columns: Sequence[str] = REVIEW_COLUMNS) -> Column:
     """Order of a review's copies: earliest file first, then the copy with
     the fewest NULL fields, so the kept copy does not depend on row order."""
-    nulls = sum((F.col(c).isNull().cast("int") for c in REVIEW_COLUMNS), F.lit(0))
+    nulls = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
     return F.struct(F.col("snapshot_file"), nulls.alias("_nulls"))
 
 
-def dedupe_reviews(reviews: DataFrame) -> DataFrame:
+def dedupe_reviews(reviews: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """One row per review id with its first delivery file and delivery count.
 
+    Only ``columns`` are read and shuffled: name just the needed ones where
+    the long comments are not among them.
+
     The set of delivering files per id is bounded by the number of scrapes,
     so it is collected per id instead of a distinct count, which would make
     Spark expand (copy) every review row before the shuffle.
     """
     agg = reviews.groupBy("id").agg(
-        F.min_by(F.struct(*REVIEW_COLUMNS), first_copy_order()).alias("r"),
+        F.min_by(F.struct(*columns), first_copy_order(columns)).alias("r"),
         F.min("snapshot_file").alias("first_file"),
         F.size(F.collect_set("snapshot_file")).cast("int").alias("deliveries"),
     )
-    return agg.select("id", *[F.col(f"r.{c}").alias(c) for c in REVIEW_COLUMNS], "first_file", "deliveries")
+    return agg.select("id", *[F.col(f"r.{c}").alias(c) for c in columns], "first_file", "deliveries")
 
 
 def merge_review_delivery(table: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -168,9 +171,10 @@ def seasonal_demand_index(reviews: DataFrame, raw_listings: DataFrame, start: st
     """Monthly distinct reviews per district group relative to the group's
     mean month over the span (months without reviews count as zero)."""
     months = F.date_format("date", "yyyy-MM")
+    first, last = F.lit(f"{start}-01").cast("date"), F.last_day(F.lit(f"{end}-01").cast("date"))
     per_listing = (
         genuine_reviews(reviews)
-        .filter((months >= start) & (months <= end))
+        .filter(F.col("date").between(first, last))
         .groupBy("listing_id", months.alias("month"))
         .agg(F.count_distinct("id").alias("_n"))
     )
@@ -210,20 +214,26 @@ def weather_demand_correlation(days: DataFrame, reviews: DataFrame, span: tuple[
 
 def reviews_join_listings(deduped: DataFrame, clean: DataFrame) -> DataFrame:
     """Each review with the listing as scraped nearest after it (else the
-    latest scrape before it); reviews of unknown listings keep NULLs."""
-    scr = clean.select(
-        "listing_id", "snapshot_file", F.struct("snapshot_file", "price", "property_category", GROUP).alias("_v"),
-        file_date().alias("_sd"),
-    ).dropDuplicates(["listing_id", "snapshot_file"])
-    r = deduped.select("id", "listing_id", "date")
-    j = r.join(scr, "listing_id", "left")
-    after = F.col("_sd") >= F.col("date")
-    # Earliest scrape on/after the review first; otherwise the latest before.
-    rank = F.when(F.col("_sd").isNull(), None).otherwise(
-        F.struct(F.when(after, 0).otherwise(1).alias("side"), F.when(after, F.datediff("_sd", "date")).otherwise(F.datediff("date", "_sd")).alias("gap"))
+    latest scrape before it); reviews of unknown listings keep NULLs.
+
+    The scrapes of a listing travel as one array (a few entries), so a review
+    meets one row and nothing is grouped after the join: adaptive execution
+    is then free to split the partition of a listing with very many reviews.
+    """
+    values = ["snapshot_file", "price", "property_category", GROUP]
+    scrape = F.struct(file_date().alias("day"), *values)
+    scrapes = clean.dropDuplicates(["listing_id", "snapshot_file"]).groupBy("listing_id").agg(F.collect_list(scrape).alias("_scrapes"))
+    joined = deduped.select("id", "listing_id", "date").join(scrapes, "listing_id", "left")
+    # Scrapes on or after the review come first, then the smaller distance.
+    ranked = F.transform(
+        F.filter("_scrapes", lambda s: s["day"].isNotNull()),
+        lambda s: F.struct(
+            (F.coalesce(s["day"] < F.col("date"), F.lit(True))).alias("before"),
+            F.abs(F.datediff(s["day"], F.col("date"))).alias("gap"),
+            *[s[c].alias(c) for c in values],
+        ),
     )
-    best = j.groupBy("id", "listing_id", "date").agg(F.min_by("_v", rank).alias("v"))
-    return best.select("id", "listing_id", "date", F.col("v.snapshot_file").alias("snapshot_file"), "v.price", "v.property_category", F.col(f"v.{GROUP}").alias(GROUP))
+    return joined.withColumn("_best", F.array_min(ranked)).select("id", "listing_id", "date", *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
 def approx_distinct_reviewers(reviews: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:

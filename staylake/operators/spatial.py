@@ -149,14 +149,27 @@ def traveller_persona(listings: DataFrame, catalog: DataFrame, radius_m: float =
 
 
 def duplicate_candidate_edges(listings: DataFrame, radius_m: float = 30.0) -> DataFrame:
-    """Edges between distinct listings of the same host, property type
-    (trimmed, lower case) and capacity within radius_m of each other."""
-    base = listings.select(
-        "listing_id", "host_id", "accommodates", F.lower(F.trim("property_type")).alias("_ptype"), "latitude", "longitude"
-    ).filter(F.col("host_id").isNotNull() & F.col("_ptype").isNotNull() & F.col("accommodates").isNotNull())
-    right = base.select(
-        F.col("listing_id").alias("_other"), "host_id", "accommodates", "_ptype",
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-    )
-    pairs = pairs_within(base, right, radius_m, block=("host_id", "accommodates", "_ptype"))
-    return pairs.filter(F.col("listing_id") < F.col("_other")).select(F.col("listing_id").alias("src"), F.col("_other").alias("dst")).distinct()
+    """Edges that connect listings of the same host, property type (trimmed,
+    lower case) and capacity within radius_m of each other.
+
+    The edges give the same connected groups as all such pairs would, but
+    many units in one building do not make a pair each: the listings of a
+    grid cell whose diagonal is at most radius_m are linked to its smallest
+    id, and only distinct points of different cells are compared.
+    """
+    size = math.degrees(radius_m / math.sqrt(2) / (EARTH_RADIUS_KM * 1000.0)) * 0.999
+    block = ["host_id", "accommodates", "_ptype"]
+    cell = F.struct(_cell(F.col("latitude"), size).alias("cell_lat"), _cell(F.col("longitude"), size).alias("cell_lon"))
+    base = listings.select("listing_id", "host_id", "accommodates", F.lower(F.trim("property_type")).alias("_ptype"), "latitude", "longitude")
+    base = base.dropna().withColumn("_cell", cell)
+
+    roots = base.groupBy(*block, "_cell").agg(F.min("listing_id").alias("dst"))
+    inside = base.join(roots, [*block, "_cell"]).filter("listing_id <> dst").select(F.col("listing_id").alias("src"), "dst")
+
+    points = base.groupBy(*block, "_cell", "latitude", "longitude").agg(F.min("listing_id").alias("src"))
+    near = cover_cells(F.col("latitude"), F.col("longitude"), radius_m, size)
+    further = points.withColumn("_near", F.explode(F.filter(near, lambda c: c > F.col("_cell")))).drop("_cell").withColumnRenamed("_near", "_cell")
+    others = points.select(*block, "_cell", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("src").alias("dst"))
+    across = further.join(others, [*block, "_cell"])
+    across = across.filter(haversine_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius_m)
+    return inside.unionByName(across.select("src", "dst")).distinct()

@@ -34,7 +34,7 @@ def dedupe_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def late_review_arrivals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reviews first delivered in a later file than their date implies, with days late."""
-    return R.late_review_arrivals(dedupe_reviews(spark, table_dir))
+    return R.late_review_arrivals(R.dedupe_reviews(_reviews(spark, table_dir), ["listing_id", "date"]))
 
 
 def review_counts_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def hot_listing_review_profile(spark: SparkSession, table_dir: str) -> DataFrame
 
 def review_count_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reported review count per listing scrape against reviews delivered by then."""
-    return R.review_count_reconciliation(_listings(spark, table_dir), dedupe_reviews(spark, table_dir))
+    return R.review_count_reconciliation(_listings(spark, table_dir), R.dedupe_reviews(_reviews(spark, table_dir), ["listing_id"]))
 
 
 def inactive_listings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def seasonal_demand_index(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def reviews_join_listings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each review with the listing as scraped nearest after it (else before)."""
-    return R.reviews_join_listings(dedupe_reviews(spark, table_dir), clean_distinct_listings(_listings(spark, table_dir)))
+    reviews = R.dedupe_reviews(_reviews(spark, table_dir), ["listing_id", "date"])
+    return R.reviews_join_listings(reviews, clean_distinct_listings(_listings(spark, table_dir)))
 
 
 def approx_distinct_reviewers(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -40,3 +40,11 @@ def test_python_only_in_the_landed_file_step(spark, sf001):
 def test_top_k_limits_rows_before_the_exchange(spark, sf001):
     for job in (listings.listing_value_score, places.nearest_pois_per_listing):
         assert "WindowGroupLimit" in plan_of(job(spark, sf001))
+
+
+def test_review_joins_leave_the_comments_unread(spark, sf001):
+    from staylake.plans import activity
+
+    for job in (activity.reviews_join_listings, activity.late_review_arrivals, activity.review_count_reconciliation):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "comments" not in plan

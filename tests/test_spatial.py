@@ -28,3 +28,34 @@ def test_pairs_within_matches_brute_force(spark):
             rdf = spark.createDataFrame(right, "xid string, lat double, lon double")
             got = {(r["listing_id"], r["xid"]) for r in pairs_within(ldf, rdf, radius).collect()}
             assert got == want
+
+
+def test_duplicate_groups_match_all_pairs_with_few_edges(spark):
+    from staylake.operators.graph import duplicate_groups
+    from staylake.operators.spatial import duplicate_candidate_edges
+
+    # Made-up units: a building with 1,000 of one host, and others strewn around it.
+    rng = random.Random(5)
+    rows = [(i, 1, 2, "Entire unit", 52.5 + rng.uniform(0, 1.5e-4), 13.4 + rng.uniform(0, 2e-4)) for i in range(1000)]
+    rows += [(i, i % 2, 2, " entire unit", 52.5 + rng.uniform(-2e-3, 2e-3), 13.4 + rng.uniform(-3e-3, 3e-3)) for i in range(1000, 1400)]
+    rows += [(2000, None, 2, "Entire unit", 52.5, 13.4), (2001, 1, 2, "Entire unit", None, 13.4)]
+    listings = spark.createDataFrame(rows, "listing_id long, host_id long, accommodates int, property_type string, latitude double, longitude double")
+    root = {r[0]: r[0] for r in rows}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    usable = [r for r in rows if None not in r]
+    for n, a in enumerate(usable):
+        for b in usable[n + 1 :]:
+            if a[1] == b[1] and abs(a[4] - b[4]) < 3e-4 and find(a[0]) != find(b[0]) and _hav(a[4:], b[4:]) <= 30.0:
+                low, high = sorted((find(a[0]), find(b[0])))
+                root[high] = low
+    want = {i: find(i) for i in root}
+    sizes = {g: list(want.values()).count(g) for g in set(want.values())}
+    edges = duplicate_candidate_edges(listings)
+    got = {r.listing_id: r.group_id for r in duplicate_groups(listings, edges).collect()}
+    assert got == {i: g for i, g in want.items() if sizes[g] > 1}
+    assert edges.filter("src < 1000 AND dst < 1000").count() < 1000 * 999 / 4
