@@ -128,3 +128,21 @@ def calendar_price_seasonality(view: DataFrame, groups: DataFrame) -> DataFrame:
         F.avg("price").alias("mean_price"),
         F.avg(F.col("available").cast("double")).alias("open_share"),
     )
+
+
+def bookable_stays(view: DataFrame, nights: int = 3) -> DataFrame:
+    """Every stay of ``nights`` nights that the current calendar still offers, with its total price.
+
+    All nights must be available, the limits of the check-in date must allow
+    the length (NULL allows any), and the check-in is not before the newest
+    scrape. The total is NULL if a night has no price.
+    """
+    newest = view.agg(F.max("snapshot_file").alias("file")).select(file_date("file")).first()[0]
+    days = view.filter(F.col("date") >= F.lit(newest).cast("date")).withColumn("_day", F.unix_date("date"))
+    stay = Window.partitionBy("listing_id").orderBy("_day").rangeBetween(0, nights - 1)
+    counted = days.select(
+        "listing_id", F.col("date").alias("check_in"), "minimum_nights", "maximum_nights",
+        F.count_if("available").over(stay).alias("_open"), F.count("price").over(stay).alias("_priced"), F.sum("price").over(stay).alias("_sum"),
+    )
+    allowed = (F.coalesce("minimum_nights", F.lit(nights)) <= nights) & (F.coalesce("maximum_nights", F.lit(nights)) >= nights)
+    return counted.filter((F.col("_open") == nights) & allowed).select("listing_id", "check_in", F.when(F.col("_priced") == nights, F.col("_sum")).alias("total_price"))

@@ -236,6 +236,27 @@ def reviews_join_listings(deduped: DataFrame, clean: DataFrame) -> DataFrame:
     return joined.withColumn("_best", F.array_min(ranked)).select("id", "listing_id", "date", *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
+def host_cancellations(reviews: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """How often each host cancelled on guests, by the automated notices among its reviews.
+
+    Each review id counts once, for the host of its listing's latest scrape;
+    reviews of listings never scraped go to host NULL. Reviews are counted
+    per listing before they meet the hosts.
+    """
+    notice = F.regexp_extract("comments", r"([0-9]+) days? before arrival", 1).try_cast("int")
+    cancelled = F.coalesce(F.col("comments").startswith(CANCELLATION_PREFIX), F.lit(False))
+    marked = reviews.select("id", "listing_id", "snapshot_file", cancelled.alias("cancelled"), F.when(cancelled, notice).alias("notice"))
+    per_listing = dedupe_reviews(marked, ["listing_id", "cancelled", "notice"]).groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("cancelled").alias("_cancelled"), F.sum("notice").alias("_days"), F.count("notice").alias("_stated")
+    )
+    host = read_long("host_id")
+    hosts = raw_listings.groupBy(read_long("id").alias("listing_id")).agg(F.max_by(host, F.struct(F.col("snapshot_file"), host)).alias("host_id"))
+    per_host = per_listing.join(hosts, "listing_id", "left").groupBy("host_id").agg(
+        F.sum("_n").alias("reviews"), F.sum("_cancelled").alias("cancellations"), (F.sum("_days") / F.nullif(F.sum("_stated"), F.lit(0))).alias("mean_notice_days")
+    )
+    return per_host.select("host_id", "reviews", "cancellations", (F.col("cancellations") / F.col("reviews")).alias("cancellation_rate"), "mean_notice_days")
+
+
 def approx_distinct_reviewers(reviews: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:
     """Distinct reviewers per listing from a theta sketch: exact while a
     listing has fewer than 2^lg distinct reviewers, about 1/sqrt(2^lg)

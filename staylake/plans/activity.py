@@ -121,6 +121,16 @@ def calendar_price_seasonality(spark: SparkSession, table_dir: str) -> DataFrame
     return CAL.calendar_price_seasonality(calendar_latest_view(spark, table_dir), groups)
 
 
+def bookable_short_stays(spark: SparkSession, table_dir: str, nights: int = 3) -> DataFrame:
+    """Short stays that guests can still book, with their total price."""
+    return CAL.bookable_stays(calendar_latest_view(spark, table_dir), nights)
+
+
+def host_cancellation_record(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often each host cancels on guests."""
+    return R.host_cancellations(_reviews(spark, table_dir), _listings(spark, table_dir))
+
+
 def listing_price_by_weather(spark: SparkSession, table_dir: str) -> DataFrame:
     """Asking price and open share of calendar days by the day's main weather."""
     return CAL.price_by_weather(calendar_latest_view(spark, table_dir), city_centre_daily(spark, table_dir))
@@ -307,6 +317,34 @@ QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY CASE WHEN s.sd >= r.date T
 """
 )
 
+BOOKABLE_SHORT_STAYS_SQL = (
+    "WITH v AS ("
+    + CALENDAR_LATEST_VIEW_SQL
+    + """)
+SELECT a.listing_id, a.date AS check_in, CASE WHEN count(n.price) = 3 THEN sum(n.price) END AS total_price
+FROM v a JOIN v n ON n.listing_id = a.listing_id AND n.date BETWEEN a.date AND a.date + 2 AND n.available
+WHERE coalesce(a.minimum_nights, 3) <= 3 AND coalesce(a.maximum_nights, 3) >= 3
+  AND a.date >= (SELECT CAST(left(max(snapshot_file), 10) AS DATE) FROM listing_calendar)
+GROUP BY 1, 2 HAVING count(*) = 3
+"""
+)
+
+HOST_CANCELLATION_RECORD_SQL = """
+WITH r AS (SELECT id, any_value(listing_id) AS listing_id, any_value(comments) AS comments FROM guest_reviews GROUP BY id),
+h AS (
+  SELECT TRY_CAST(trim(id) AS BIGINT) AS listing_id, TRY_CAST(trim(host_id) AS BIGINT) AS host_id FROM snapshot_listings
+  WHERE TRY_CAST(trim(id) AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY TRY_CAST(trim(id) AS BIGINT) ORDER BY snapshot_file DESC, TRY_CAST(trim(host_id) AS BIGINT) DESC NULLS LAST) = 1
+), c AS (
+  SELECT host_id, coalesce(starts_with(comments, 'The host canceled'), false) AS cancelled,
+    TRY_CAST(regexp_extract(comments, '([0-9]+) days? before arrival', 1) AS INTEGER) AS days
+  FROM r LEFT JOIN h USING (listing_id)
+)
+SELECT host_id, count(*) AS reviews, count_if(cancelled)::BIGINT AS cancellations, count_if(cancelled) / count(*) AS cancellation_rate,
+  avg(days) FILTER (WHERE cancelled) AS mean_notice_days
+FROM c GROUP BY 1
+"""
+
 CALENDAR_PRICE_SEASONALITY_SQL = (
     "WITH v AS ("
     + CALENDAR_LATEST_VIEW_SQL

@@ -47,6 +47,8 @@ CASES = [
     (payloads.parse_weather_records, payloads.PARSE_WEATHER_RECORDS_SQL),
     (activity.listing_price_by_weather, activity.LISTING_PRICE_BY_WEATHER_SQL),
     (activity.calendar_price_seasonality, activity.CALENDAR_PRICE_SEASONALITY_SQL),
+    (activity.bookable_short_stays, activity.BOOKABLE_SHORT_STAYS_SQL),
+    (activity.host_cancellation_record, activity.HOST_CANCELLATION_RECORD_SQL),
     (payloads.weather_daily_summary, payloads.WEATHER_DAILY_SUMMARY_SQL),
     (payloads.poi_catalog, payloads.POI_CATALOG_SQL),
     (payloads.pois_in_box_by_kind, payloads.POIS_IN_BOX_BY_KIND_SQL),
