@@ -257,6 +257,30 @@ def host_cancellations(reviews: DataFrame, raw_listings: DataFrame) -> DataFrame
     return per_host.select("host_id", "reviews", "cancellations", (F.col("cancellations") / F.col("reviews")).alias("cancellation_rate"), "mean_notice_days")
 
 
+def orphan_listings(tables: dict[str, DataFrame], raw_listings: DataFrame) -> DataFrame:
+    """Per table and delivered file: rows and listings that no scrape knows, and
+    known listings that the listings file of the same date lacks.
+
+    Rows are counted per file and listing before the join. A NULL listing_id
+    is a row of the file, but no listing.
+    """
+    counts = None
+    for name, table in tables.items():
+        part = table.groupBy(F.lit(name).alias("table_name"), "snapshot_file", "listing_id").agg(F.count(F.lit(1)).alias("_n"))
+        counts = part if counts is None else counts.unionByName(part)
+    known = raw_listings.groupBy(read_long("id").alias("listing_id")).agg(F.collect_set(F.substring("snapshot_file", 1, 10)).alias("_dates"))
+    joined = counts.join(known.filter("listing_id IS NOT NULL"), "listing_id", "left")
+    unknown = F.col("listing_id").isNotNull() & F.col("_dates").isNull()
+    absent = ~F.array_contains("_dates", F.substring("snapshot_file", 1, 10))
+    return joined.groupBy("table_name", "snapshot_file").agg(
+        F.sum("_n").alias("rows"),
+        F.count("listing_id").alias("listings"),
+        F.count_if(unknown).alias("unknown_listings"),
+        F.sum(F.when(unknown, F.col("_n")).otherwise(0)).alias("unknown_rows"),
+        F.count_if(absent).alias("absent_listings"),
+    )
+
+
 def approx_distinct_reviewers(reviews: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:
     """Distinct reviewers per listing from a theta sketch: exact while a
     listing has fewer than 2^lg distinct reviewers, about 1/sqrt(2^lg)

@@ -131,6 +131,12 @@ def host_cancellation_record(spark: SparkSession, table_dir: str) -> DataFrame:
     return R.host_cancellations(_reviews(spark, table_dir), _listings(spark, table_dir))
 
 
+def orphan_listing_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Calendar days and reviews of listings that the scrapes do not know, per delivered file."""
+    tables = {name: read_table(spark, table_dir, name) for name in ("listing_calendar", "guest_reviews")}
+    return R.orphan_listings(tables, _listings(spark, table_dir))
+
+
 def listing_price_by_weather(spark: SparkSession, table_dir: str) -> DataFrame:
     """Asking price and open share of calendar days by the day's main weather."""
     return CAL.price_by_weather(calendar_latest_view(spark, table_dir), city_centre_daily(spark, table_dir))
@@ -329,6 +335,21 @@ GROUP BY 1, 2 HAVING count(*) = 3
 """
 )
 
+ORPHAN_LISTING_CHECK_SQL = """
+WITH f AS (
+  SELECT 'listing_calendar' AS table_name, snapshot_file, listing_id FROM listing_calendar
+  UNION ALL SELECT 'guest_reviews', snapshot_file, listing_id FROM guest_reviews
+), k AS (SELECT DISTINCT TRY_CAST(trim(id) AS BIGINT) AS listing_id, left(snapshot_file, 10) AS day FROM snapshot_listings)
+SELECT table_name, snapshot_file, count(*) AS rows, count(DISTINCT listing_id) AS listings,
+  count(DISTINCT listing_id) FILTER (WHERE NOT known) AS unknown_listings, count(listing_id) FILTER (WHERE NOT known) AS unknown_rows,
+  count(DISTINCT listing_id) FILTER (WHERE known AND NOT present) AS absent_listings
+FROM (
+  SELECT f.*, EXISTS (SELECT 1 FROM k WHERE k.listing_id = f.listing_id) AS known,
+    EXISTS (SELECT 1 FROM k WHERE k.listing_id = f.listing_id AND k.day = left(f.snapshot_file, 10)) AS present
+  FROM f
+) GROUP BY 1, 2
+"""
+
 HOST_CANCELLATION_RECORD_SQL = """
 WITH r AS (SELECT id, any_value(listing_id) AS listing_id, any_value(comments) AS comments FROM guest_reviews GROUP BY id),
 h AS (

@@ -49,6 +49,7 @@ CASES = [
     (activity.calendar_price_seasonality, activity.CALENDAR_PRICE_SEASONALITY_SQL),
     (activity.bookable_short_stays, activity.BOOKABLE_SHORT_STAYS_SQL),
     (activity.host_cancellation_record, activity.HOST_CANCELLATION_RECORD_SQL),
+    (activity.orphan_listing_check, activity.ORPHAN_LISTING_CHECK_SQL),
     (payloads.weather_daily_summary, payloads.WEATHER_DAILY_SUMMARY_SQL),
     (payloads.poi_catalog, payloads.POI_CATALOG_SQL),
     (payloads.pois_in_box_by_kind, payloads.POIS_IN_BOX_BY_KIND_SQL),
