@@ -1,11 +1,11 @@
-"""Removal of multi-line chunks that other documents already have.
-
-Lines are grouped into chunks whose borders depend on the content only: a
-chunk starts where a rolling hash over the hashes of a line and the one
-before it falls into one of ``spacing`` classes. A passage inserted further
-down in another document therefore falls into the same chunks again. Chunks
-of two lines or more that occur again, byte for byte, are removed from all
-places but the first one by document id and position.
+"""Removal of passages of two lines or more that occur before.
+
+The smallest passage is a pair of neighbouring lines. Each line of a pair
+that an earlier document has, or the same one further up, is removed, so
+repeated pairs that touch or overlap go as one run, whatever surrounds them.
+The first place of a pair is the one with the lowest document id and
+position. A line only goes if an equal one comes earlier, so the first of
+all equal lines always stays. Blank lines count like others.
 """
 
 from __future__ import annotations
@@ -15,71 +15,63 @@ from pyspark.sql import functions as F
 
 from staylake.llm.tables import stored
 
-SPACING = 2
 
+def _pairs(text: Column) -> Column:
+    """The SHA-256 digest of each line with the next one, in order."""
 
-def _chunks(text: Column, spacing: int) -> Column:
-    """The chunks of a text, each led by its number, as an array of strings.
+    def digests(lines: Column) -> Column:
+        heads = F.slice(lines, F.lit(1), F.size(lines) - 1)
+        return F.transform(heads, lambda line, i: F.unhex(F.sha2(F.concat(line, F.lit("\n"), F.get(lines, i + 1)), 256)))
 
-    Every line gets a letter, ``b`` where it begins a chunk and ``a`` where
-    not, so that a newline with ``b`` is a border whatever the text holds.
-    """
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
-
-    def lettered(all_lines: Column) -> Column:
-        def letter(x: Column, i: Column) -> Column:
-            rolling = F.shiftleft(F.get(all_lines, i - 1)["hash"], 1).bitwiseXOR(x["hash"])
-            starts = (i == 0) | (F.pmod(F.xxhash64(rolling), F.lit(spacing)) == 0)
-            return F.concat(F.when(starts, "b").otherwise("a"), x["line"])
+    # The one-element outer array binds the split lines once for all lambdas inside.
+    return F.element_at(F.transform(F.array(F.split(text, "\n")), digests), 1)
 
-        return F.array_join(F.transform(all_lines, letter), "\n")
 
-    # The one-element outer array binds the hashed lines once for all lambdas inside.
-    joined = F.element_at(F.transform(F.array(hashes), lettered), 1)
-    return F.transform(F.split(joined, "\nb"), lambda chunk, i: F.concat(i.cast("string"), F.lit(":"), chunk))
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the lines at the positions ``gone``."""
 
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-def _restored(chunks: Column) -> Column:
-    """The text of numbered chunks."""
-    bodies = F.transform(chunks, lambda c: F.concat(F.lit("\nb"), F.regexp_replace(c, r"^[0-9]+:b?", "")))
-    return F.substring(F.regexp_replace(F.array_join(bodies, ""), "\n[ab]", "\n"), 2, 2**31 - 1)
+    return F.element_at(F.transform(F.array(F.split(text, "\n")), rest), 1)
 
 
-def repeated_chunks(docs: DataFrame, spacing: int = SPACING) -> DataFrame:
-    """(doc_id, chunk) for each chunk of (doc_id, text) to remove.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, at) for each pair of lines of (doc_id, version, text) that occurs before.
 
-    A first pass counts chunk hashes; only chunks whose hash occurs again are
-    compared as text, by grouping on the bytes themselves. Counts and firsts
-    are aggregated before each shuffle, and the joins hold nothing together
-    per key, so Spark can split a chunk that a third of all documents share.
+    ``at`` is the position of its first line. Only digests and places are
+    shuffled, and firsts are aggregated before that. The join holds nothing
+    together per key, so Spark can split a pair that a third of all documents
+    share.
     """
-    numbered = docs.select("doc_id", F.explode(_chunks(F.col("text"), spacing)).alias("chunk"))
-    body = F.regexp_replace("chunk", r"^[0-9]+:b?", "")
-    pieces = numbered.filter(F.col("chunk").contains("\na")).select("doc_id", "chunk", body.alias("body"))
-    pieces = pieces.withColumn("hash", F.xxhash64("body"))
-    again = pieces.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    shared = stored(pieces.join(stored(again, "line-hashes"), "hash"), "line-chunks")
-    place = F.struct("doc_id", F.substring_index("chunk", ":", 1).cast("int").alias("number"))
-    first = shared.groupBy("body").agg(F.min(place).alias("first"))
-    return shared.join(first, "body").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "chunk")
-
-
-def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", spacing: int = SPACING) -> DataFrame:
-    """The documents with repeated chunks cut out of ``text``; all columns stay.
-
-    Adds ``removed_chunks``, how many were cut (an input column of that name
-    is replaced). A text cut whole becomes empty, not null; a null text stays
-    null. Rows with one id count as one document: exact repeats of a row keep
-    the same chunks. A null id orders before all others.
+    pairs = docs.select("doc_id", "version", F.posexplode(_pairs(F.col("text"))).alias("at", "pair"))
+    place = F.struct("doc_id", "version", "at")
+    firsts = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return pairs.join(stored(firsts, "line-pairs"), "pair").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "version", "at")
+
+
+def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with repeated passages cut out of ``text``; all columns stay.
+
+    Adds ``removed_chunks``, how many runs of lines were cut (an input column
+    of that name is replaced). A text cut whole becomes empty, not null; a
+    null text stays null. Exact repeats of a row count as one document and
+    keep the same lines; different texts with one id are compared like those
+    of different documents. A null id orders before all others.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("text IS NOT NULL")
-    cuts = repeated_chunks(texts, spacing).groupBy("doc_id").agg(F.collect_set("chunk").alias("cut"))
-    cuts = cuts.withColumnRenamed("doc_id", "cut_id")
+    version = F.xxhash64(F.col(text))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    cuts = repeated_pairs(texts).groupBy("doc_id", "version").agg(F.collect_set("at").alias("at"))
+    gone = F.array_union("at", F.transform("at", lambda i: i + 1))
+    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), gone.alias("gone"))
     columns = [c for c in docs.columns if c != "removed_chunks"]
-    rows = docs.select(F.struct(*columns).alias("row"))
-    joined = rows.join(cuts, F.col(f"row.{doc_id}").eqNullSafe(F.col("cut_id")), "left")
-    kept = F.array_except(_chunks(F.col(f"row.{text}"), spacing), F.col("cut"))
-    new_text = F.when(F.col("cut").isNull(), F.col(f"row.{text}")).when(F.size(kept) == 0, "").otherwise(_restored(kept))
+    rows = docs.select(F.struct(*columns).alias("row"), version.alias("version"))
+    same = F.col(f"row.{doc_id}").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version"))
+    joined = rows.join(cuts, same, "left")
+    old_text = F.col(f"row.{text}")
+    new_text = F.when(F.col("gone").isNull(), old_text).otherwise(_without(old_text, F.col("gone")))
+    # A run starts at each removed line that does not follow another.
+    runs = F.size(F.array_except("gone", F.transform("gone", lambda i: i + 1)))
     out = [new_text.alias(text) if c == text else F.col(f"row.{c}") for c in columns]
-    return joined.select(*out, F.coalesce(F.size("cut"), F.lit(0)).alias("removed_chunks"))
+    return joined.select(*out, F.when(F.col("gone").isNull(), 0).otherwise(runs).alias("removed_chunks"))

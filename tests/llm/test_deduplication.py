@@ -110,6 +110,26 @@ def test_repeated_chunks_go_and_the_rest_stays(spark):
     for i in (1, 4, 90, 91, 92, 93, 94, 95, 96):
         assert (got[i].text, got[i].removed_chunks) == (texts[i], 0)
     assert got[2].text.startswith(prose(72, 60)[:300]) and got[2].text.endswith("end")
+    assert (got[2].text, got[3].text) == (prose(72, 60) + "\nend", "")
+    assert (got[5].text, got[5].removed_chunks) == ("a\n\nb\nbb", 1)
     for i in (2, 3):
         assert len(got[i].text) < len(texts[i]) - len(passage) / 2 and got[i].removed_chunks > 0
     assert line_dedup.dedupe_lines(documents(spark, {})).count() == 0
+
+
+def test_short_repeated_passages_go_whatever_surrounds_them(spark):
+    texts, rest = {}, {}
+    for lines in (2, 3, 4, 5):
+        for i in range(8):
+            key = 10 * lines + i
+            passage, before, after = (prose(1000 * n + 10 * lines + i, 12 * size) for n, size in ((1, lines), (2, 1 + i % 3), (3, 2)))
+            texts[key] = f"{prose(4000 + key, 24)}\n{passage}"
+            texts[100 + key], rest[100 + key] = f"{before}\n{passage}\n{after}", f"{before}\n{after}"
+    got = {r.doc_id: (r.text, r.removed_chunks) for r in line_dedup.dedupe_lines(documents(spark, texts)).collect()}
+    assert got == {i: (rest.get(i, text), int(i in rest)) for i, text in texts.items()}
+
+
+def test_texts_with_one_id_are_cut_apart(spark):
+    one, two = documents(spark, {1: "a b\nc d\ne f"}), documents(spark, {1: "new\na b\nc d"})
+    got = sorted(r.text for r in line_dedup.dedupe_lines(one.unionAll(two).unionAll(one)).collect())
+    assert got in (["a b\nc d\ne f", "a b\nc d\ne f", "new"], ["e f", "e f", "new\na b\nc d"])
