@@ -117,6 +117,19 @@ def test_repeated_chunks_go_and_the_rest_stays(spark):
     assert line_dedup.dedupe_lines(documents(spark, {})).count() == 0
 
 
+def _plain_lines(texts):
+    seen, result = set(), {}
+    for i in sorted(texts):
+        lines = (texts[i] or "").split("\n")
+        gone = set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {at, at + 1} if pair in seen else set()
+            seen.add(pair)
+        runs = sum(at - 1 not in gone for at in gone)
+        result[i] = ("\n".join(line for at, line in enumerate(lines) if at not in gone) if gone else texts[i], runs)
+    return result
+
+
 def test_short_repeated_passages_go_whatever_surrounds_them(spark):
     texts, rest = {}, {}
     for lines in (2, 3, 4, 5):
@@ -129,6 +142,15 @@ def test_short_repeated_passages_go_whatever_surrounds_them(spark):
     assert got == {i: (rest.get(i, text), int(i in rest)) for i, text in texts.items()}
 
 
+def test_remaining_lines_keep_all_their_letters(spark):
+    lines = ["banana", "b", "bb", "apple", "", "ab", "1:b", "bar", "ar"]
+    texts = {i: "\n".join(lines[(i * k + k * k) % len(lines)] for k in range(3 + i % 9)) for i in range(60)}
+    texts |= {100: "bar one\nbar two", 101: "ar one\nbar two", 102: "x\nx\nx\nx", 103: "a\n\nb\nbb\na\n\nb\nbb\nbanana"} | odd_texts()
+    got = {r.doc_id: (r.text, r.removed_chunks) for r in line_dedup.dedupe_lines(documents(spark, texts)).collect()}
+    assert got == _plain_lines(texts)
+    assert got[101] == (texts[101], 0)
+
+
 def test_texts_with_one_id_are_cut_apart(spark):
     one, two = documents(spark, {1: "a b\nc d\ne f"}), documents(spark, {1: "new\na b\nc d"})
     got = sorted(r.text for r in line_dedup.dedupe_lines(one.unionAll(two).unionAll(one)).collect())
