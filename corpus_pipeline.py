@@ -15,16 +15,12 @@ from staylake.llm import decontamination, language_id, line_dedup, mixing, near_
 from staylake.llm.tables import stored
 from staylake.sources.tables import read_table
 
-# Below this score no learnt language comes near the text.
-LEAST_SCORE = 0.25
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop texts without letters and texts that are in none of the labelled languages."""
     row = F.struct("*").alias("document")
     judged = language_id.identify(docs, language_id.fit(docs), [row])
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
-    return judged.filter(known).select("document.*")
+    return judged.filter("familiar").select("document.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

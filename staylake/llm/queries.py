@@ -62,7 +62,7 @@ def predict_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.fit(docs.filter(~held_out))
-    return language_id.identify(docs, model, [F.col("doc_id"), held_out.alias("held_out")])
+    return language_id.identify(docs, model, [F.col("doc_id"), held_out.alias("held_out")]).drop("familiar")
 
 
 def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from samples import documents, odd_texts, prose
 from staylake.llm import decontamination, language_id, pii, secrets, token_counts
 from staylake.llm.kernels import texts_of
@@ -128,6 +129,21 @@ def test_languages_of_held_out_texts(spark):
     got = {r.doc_id: r for r in language_id.identify(docs, model, [docs.doc_id]).collect()}
     assert all(got[i].lang_pred == langs[i] for i in range(40, 60))
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (90, 91, 92))
+    assert all(got[i].familiar == (i < 90) for i in got if i not in (93, 94, 95))
     nothing = language_id.fit(docs.filter("doc_id > 1000"))
     assert {r.lang_pred for r in language_id.identify(docs, nothing, [docs.doc_id]).collect()} == {"und"}
     assert np.isfinite(model.weights).all()
+
+
+def test_texts_in_unlearnt_languages_are_dropped(spark):
+    words = {
+        "en": "the and thing with house water under every morning people",
+        "de": "über und schön ein haus wasser unter jeden morgen leute",
+        "fi": "talo vesi joka aamu ihmiset kaunis metsä järvi yhdessä kanssa",
+        "el": "το σπίτι και νερό κάθε πρωί άνθρωποι όμορφο δάσος λίμνη",
+    }
+    speakers = [("en", "de", "fi", "el")[i % 4] for i in range(160)]
+    texts = {i: " ".join(random.Random(i).choices(words[lang].split(), k=30)) for i, lang in enumerate(speakers)}
+    docs = documents(spark, texts, {i: lang for i, lang in enumerate(speakers) if lang in ("en", "de")})
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, lang in enumerate(speakers) if lang in ("en", "de")}
