@@ -4,8 +4,9 @@ An item may appear with up to ``length // ERROR_EVERY`` characters changed,
 added or lost. Cut into one piece more than that, at least one piece must
 appear unchanged. One automaton finds all pieces of all items in a single
 pass over a text, and only the places around a hit are measured, with Myers'
-bit-parallel edit distance. Items are taken in blocks of bounded size, so
-the benchmark may be of any size too.
+bit-parallel edit distance. Items of fewer than MIN_CHARS characters must
+appear unchanged and as whole words. Items are taken in blocks of bounded
+size, so the benchmark may be of any size too.
 """
 
 from __future__ import annotations
@@ -27,9 +28,13 @@ def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def edit_budget(item: str) -> int:
+    return len(item) // ERROR_EVERY if len(item) >= MIN_CHARS else 0
+
+
 def pieces(item: str) -> Iterator[tuple[int, str]]:
     """(offset, piece) of the error budget plus one pieces of an item, of nearly equal length."""
-    n = len(item) // ERROR_EVERY + 1
+    n = edit_budget(item) + 1
     for i in range(n):
         start, end = len(item) * i // n, len(item) * (i + 1) // n
         yield start, item[start:end]
@@ -69,6 +74,13 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _at_word_borders(text: str, start: int, end: int) -> bool:
+    def inside_word(at: int) -> bool:
+        return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+    return not inside_word(start) and not inside_word(end)
+
+
 def leaks_in(text: str, items: tuple[str, ...], automaton: ahocorasick.Automaton) -> list[tuple[int, int, int, int]]:
     """(item number, distance, start, end) for each item within its budget, its nearest place in ``text``.
 
@@ -83,11 +95,15 @@ def leaks_in(text: str, items: tuple[str, ...], automaton: ahocorasick.Automaton
     found = []
     for number, starts in hits.items():
         item = items[number]
-        budget = len(item) // ERROR_EVERY
+        budget = edit_budget(item)
+        if len(item) < MIN_CHARS:
+            starts = {s for s in starts if _at_word_borders(text, s, s + len(item))}
         exact = next((s for s in sorted(starts) if s >= 0 and text.startswith(item, s)), None)
         if exact is not None:
             found.append((number, 0, exact, exact + len(item)))
             continue
+        if not budget:
+            continue
         best, low, high = (budget + 1, 0), None, 0
         for start in [*sorted(starts), None]:
             if low is not None and (start is None or start - budget > high):
@@ -102,12 +118,12 @@ def leaks_in(text: str, items: tuple[str, ...], automaton: ahocorasick.Automaton
     return found
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], tuple[str, ...]]]:
+def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[tuple[list[int], tuple[str, ...]]]:
     """The items in blocks of at most BLOCK_CHARS characters, or one longer item."""
     ids, items, size = [], [], 0
     for row in benchmark.toLocalIterator():
         item = normalise(row.text)
-        if len(item) < MIN_CHARS:
+        if len(item) < min_chars:
             continue
         if items and size + len(item) > BLOCK_CHARS:
             yield ids, tuple(items)
@@ -131,19 +147,19 @@ def _finder(shared):
     return find
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text", min_chars: int = 1) -> DataFrame:
     """(doc_id, item_id, distance, start, end) for each document and item in it.
 
     ``start`` and ``end`` count characters of the normalised text. Null texts
-    hold nothing. Items that are null or have fewer than MIN_CHARS characters
-    prove nothing and are never reported. Repeated rows of either table give
+    hold nothing. Items that are null, blank or have fewer than ``min_chars``
+    characters are not reported. Repeated rows of either table give
     repeated results; other columns are ignored. No leak gives no row.
     """
     schema = "doc_id long, item_id long, distance long, start long, end long"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text IS NOT NULL")
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item).alias("text")).filter("text IS NOT NULL")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(items):
+    for block in _blocks(items, max(min_chars, 1)):
         found = found.unionByName(rows.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(block)), schema))
     return found
 
@@ -151,8 +167,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, all columns kept.
 
-    Rows that share an id go together.
+    Rows that share an id go together. Items of fewer than MIN_CHARS
+    characters also occur by chance, so they remove nothing.
     """
-    leaked = find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("leaked_id")).distinct()
+    leaked = find_leaks(docs, benchmark, doc_id, text, min_chars=MIN_CHARS).select(F.col("doc_id").alias("leaked_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(leaked, F.col(f"row.{doc_id}").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")

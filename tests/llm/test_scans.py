@@ -99,12 +99,20 @@ def test_leaks_within_the_budget_are_found(spark):
     far = items[2].replace("a", "oo")
     texts = {1: f"{prose(5, 20)} {items[1].upper()} {prose(6, 20)}", 2: f"x {near} y", 3: far, 4: prose(7, 200), 5: "short"} | odd_texts()
     found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (5, 3)}
     assert {r.doc_id: r.distance for r in found}[1] == 0
     kept = decontamination.remove_leaks(documents(spark, texts), benchmark)
     assert {r.doc_id for r in kept.collect()} == set(texts) - {1, 2}
 
 
+def test_short_items_are_found_as_whole_words_only(spark):
+    benchmark = spark.createDataFrame([(1, "Seven  times six"), (2, "42"), (3, "two and twenty small birds"), (4, " ")], "item_id long, text string")
+    texts = {1: "What is seven\ntimes SIX?", 2: "seven times sixty", 3: "142 or 421, not (42)", 4: "1423", 5: "two and twenty small birds", 6: "two and twenty small bards"}
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.start, r.end) for r in found) == [(1, 1, 0, 8, 23), (3, 2, 0, 17, 19), (5, 3, 0, 0, 26)]
+    assert decontamination.remove_leaks(documents(spark, texts), benchmark).count() == len(texts)
+
+
 def test_token_counts_equal_the_library_and_use_the_cache(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
