@@ -4,8 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. They
 miss what is run together, cut or mistyped. A conditional random field over
 the tokens that hold a digit or an ``@`` adds those: each token has features
 of its shape, neighbouring tokens influence each other, and so do distant
-tokens with the same or similar content, so that a number is judged alike
-wherever a document repeats it. Its weights are learnt from the patterns'
+tokens with the same or similar content. Each repeat is also linked to a
+pattern's find of it, so that a number is judged alike wherever a document
+repeats it. Its weights are learnt from the patterns'
 own finds: counts over all documents, reduced to one row for each feature
 set, are all that the driver sees. Loopy message passing then labels the
 tokens of many documents at once.
@@ -93,8 +94,12 @@ def nodes_of(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     ``label`` is 1 + the kind of a pattern's match over the token, else 0.
     ``previous`` tells whether the token before it is a node too; ``twin`` is
     the last node with the same digits, or the same last six, or -1.
+    ``found`` is the first such node anywhere in the text that a pattern
+    matched, if this one has no match and no other link to it, or -1.
     """
     nodes: list[dict] = []
+    contents: list[list[str]] = []
+    matched: dict[str, int] = {}
     last_seen: dict[str, int] = {}
     covered = sorted((a, b, k) for k, a, b in spans)
     at, before = 0, -1
@@ -116,14 +121,20 @@ def nodes_of(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
         })
         before = number
         last_seen.update(dict.fromkeys(keys, len(nodes) - 1))
+        contents.append(keys)
+        for key in keys if label else ():
+            matched.setdefault(key, len(nodes) - 1)
+    for i, (node, keys) in enumerate(zip(nodes, contents)):
+        found = -1 if node["label"] else next((matched[k] for k in keys if k in matched), -1)
+        node["found"] = -1 if found == node["twin"] or nodes[found]["twin"] == i else found
     return nodes
 
 
 _SPAN = "array<struct<kind: int, start: long, end: long>>"
-_NODE = "struct<start: long, end: long, shape: int, label: int, previous: boolean, twin: int, previous_label: int, twin_label: int>"
+_NODE = "struct<start: long, end: long, shape: int, label: int, previous: boolean, twin: int, previous_label: int, twin_label: int, found: int>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
 _NODE_TYPE = pa.list_(pa.struct([
-    ("start", pa.int64()), ("end", pa.int64()), ("shape", pa.int32()), ("label", pa.int32()), ("previous", pa.bool_()), ("twin", pa.int32()), ("previous_label", pa.int32()), ("twin_label", pa.int32()),
+    ("start", pa.int64()), ("end", pa.int64()), ("shape", pa.int32()), ("label", pa.int32()), ("previous", pa.bool_()), ("twin", pa.int32()), ("previous_label", pa.int32()), ("twin_label", pa.int32()), ("found", pa.int32()),
 ]))
 
 
@@ -189,7 +200,8 @@ def fit_field(prepared: DataFrame) -> Field:
 def marginals(field: Field, shapes: np.ndarray, labels: np.ndarray, edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
     """Label chances of nodes after ROUNDS of messages along ``edges``: (from, to, potential) each.
 
-    Nodes that a pattern has found keep that label and pass it on.
+    Nodes that a pattern has found keep that label and pass it on, whatever
+    their neighbours say.
     """
     local = _features(shapes) @ field.shape
     local -= np.logaddexp.reduce(local, axis=1, keepdims=True)
@@ -204,6 +216,7 @@ def marginals(field: Field, shapes: np.ndarray, labels: np.ndarray, edges: list[
     for _ in range(ROUNDS if len(a) else 0):
         fresh = np.logaddexp.reduce((belief[a] - messages[back])[:, :, None] + potential, axis=1)
         messages = (messages + fresh - np.logaddexp.reduce(fresh, axis=1, keepdims=True)) / 2
+        messages[sure[b]] = 0
         belief = local.copy()
         np.add.at(belief, b, messages)
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
@@ -214,10 +227,10 @@ def _labeller(field: Field):
         for batch in batches:
             lists = batch.column("nodes")
             flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
-            start, end, shape, known, previous, twin = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("start", "end", "shape", "label", "previous", "twin"))
+            start, end, shape, known, previous, twin, found = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("start", "end", "shape", "label", "previous", "twin", "found"))
             first = np.repeat(np.cumsum(sizes) - sizes, sizes)
-            follows, repeats = np.flatnonzero(previous), np.flatnonzero(twin >= 0)
-            edges = [(follows - 1, follows, field.chain), (first[repeats] + twin[repeats], repeats, field.skip)]
+            follows, repeats, distant = np.flatnonzero(previous), np.flatnonzero(twin >= 0), np.flatnonzero(found >= 0)
+            edges = [(follows - 1, follows, field.chain), (first[repeats] + twin[repeats], repeats, field.skip), (first[distant] + found[distant], distant, field.skip)]
             chances = marginals(field, shape, known, edges)
             best = chances.argmax(axis=1)
             best[known > 0] = 0

@@ -75,6 +75,16 @@ def test_a_number_run_together_with_another_is_found_by_its_twin(spark):
     assert pii.find_personal_data(documents(spark, {})).count() == 0
 
 
+def test_a_find_reaches_all_repeats_however_far_away():
+    shape = np.zeros((pii.N_FEATURES + 1, 5))
+    shape[0, 0] = 0.5
+    field = pii.Field(shape, np.zeros((5, 5)), 3 * np.eye(5))
+    for text in ("4111111111111111" + " x 99111111" * 60, "99111111 x " * 60 + "4111111111111111"):
+        rows = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["doc_id", "text"])
+        (labelled,) = pii._labeller(field)(pii._prepare(iter([rows])))
+        assert [(s["kind"], s["start"]) for s in labelled.column("added")[0].as_py()] == [(2, m.start()) for m in re.finditer("99111111", text)]
+
+
 def _plain_closest(item: str, text: str) -> tuple[int, int]:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
