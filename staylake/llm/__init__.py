@@ -13,4 +13,7 @@ documents; ``queries.py`` holds the thin jobs taking ``(spark, table_dir)``.
     near_dedup       near-duplicate groups from SetSketch registers
     line_dedup       repeated multi-line chunks
     secrets          secret scan with one combined automaton
+    phrases          collocations by set-oriented mining
+    spelling         spelling variants from asymmetric q-chunks
+    simhash          near-duplicate groups from SimHash fingerprints
 """

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import decontamination, language_id, line_dedup, mixing, near_dedup, pii, quality_rules, secrets, suffix_dedup, token_counts
+from staylake.llm import (
+    decontamination, language_id, line_dedup, mixing, near_dedup, phrases, pii, quality_rules, secrets, simhash, suffix_dedup, token_counts,
+)
 from staylake.sources.tables import read_table
 
 
@@ -82,3 +84,13 @@ def cut_repeated_strings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bytes of each document that repeat an earlier one, and a digest of the rest."""
     cut = suffix_dedup.remove_repeats(read_table(spark, table_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, table_dir, "documents"))
+
+
+def group_similar_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and its group of close ones."""
+    return simhash.similar_fingerprints(read_table(spark, table_dir, "documents"))
