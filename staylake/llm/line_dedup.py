@@ -1,11 +1,13 @@
 """Removal of passages of two lines or more that occur before.
 
-The smallest passage is a pair of neighbouring lines. Each line of a pair
-that an earlier document has, or the same one further up, is removed, so
-repeated pairs that touch or overlap go as one run, whatever surrounds them.
-The first place of a pair is the one with the lowest document id and
-position. A line only goes if an equal one comes earlier, so the first of
-all equal lines always stays. Blank lines count like others.
+The smallest passage is a pair of neighbouring lines with words; blank lines
+between them belong to it, so a heading that many documents share stays where
+different text follows. Each line of a pair that an earlier document has, or
+the same one further up, is removed, so repeated pairs that touch or overlap
+go as one run, whatever surrounds them. The first place of a pair is the one
+with the lowest document id and position. A line only goes if an equal one
+comes earlier, so the first of all equal lines always stays. Blank lines next
+to a passage stay and keep paragraphs apart.
 """
 
 from __future__ import annotations
@@ -17,14 +19,19 @@ from staylake.llm.tables import stored
 
 
 def _pairs(text: Column) -> Column:
-    """The SHA-256 digest of each line with the next one, in order."""
+    """(at, to, pair) for each two neighbouring lines that are not blank: their positions and SHA-256 digest."""
 
     def digests(lines: Column) -> Column:
-        heads = F.slice(lines, F.lit(1), F.size(lines) - 1)
-        return F.transform(heads, lambda line, i: F.unhex(F.sha2(F.concat(line, F.lit("\n"), F.get(lines, i + 1)), 256)))
+        heads = F.slice(lines, F.lit(1), F.greatest(F.size(lines) - 1, F.lit(0)))
+        return F.transform(heads, lambda line, i: pair(line, F.get(lines, i + 1)))
 
+    def pair(line: Column, after: Column) -> Column:
+        both = F.concat(line["line"], F.lit("\n"), after["line"])
+        return F.struct(line["at"].alias("at"), after["at"].alias("to"), F.unhex(F.sha2(both, 256)).alias("pair"))
+
+    placed = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
     # The one-element outer array binds the split lines once for all lambdas inside.
-    return F.element_at(F.transform(F.array(F.split(text, "\n")), digests), 1)
+    return F.element_at(F.transform(F.array(F.filter(placed, lambda p: p["line"].rlike(r"\S"))), digests), 1)
 
 
 def _without(text: Column, gone: Column) -> Column:
@@ -38,17 +45,17 @@ def _without(text: Column, gone: Column) -> Column:
 
 
 def repeated_pairs(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, at) for each pair of lines of (doc_id, version, text) that occurs before.
+    """(doc_id, version, at, to) for each pair of lines of (doc_id, version, text) that occurs before.
 
-    ``at`` is the position of its first line. Only digests and places are
+    ``at`` and ``to`` are the positions of its lines. Only digests and places are
     shuffled, and firsts are aggregated before that. The join holds nothing
     together per key, so Spark can split a pair that a third of all documents
     share.
     """
-    pairs = docs.select("doc_id", "version", F.posexplode(_pairs(F.col("text"))).alias("at", "pair"))
+    pairs = docs.select("doc_id", "version", F.inline(_pairs(F.col("text"))))
     place = F.struct("doc_id", "version", "at")
     firsts = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    return pairs.join(stored(firsts, "line-pairs"), "pair").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "version", "at")
+    return pairs.join(stored(firsts, "line-pairs"), "pair").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "version", "at", "to")
 
 
 def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -62,8 +69,8 @@ def dedupe_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
     version = F.xxhash64(F.col(text))
     texts = docs.select(F.col(doc_id).alias("doc_id"), version.alias("version"), F.col(text).alias("text")).filter("text IS NOT NULL")
-    cuts = repeated_pairs(texts).groupBy("doc_id", "version").agg(F.collect_set("at").alias("at"))
-    gone = F.array_union("at", F.transform("at", lambda i: i + 1))
+    cuts = repeated_pairs(texts).groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "to")).alias("found"))
+    gone = F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p["at"], p["to"]))))
     cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), gone.alias("gone"))
     columns = [c for c in docs.columns if c != "removed_chunks"]
     rows = docs.select(F.struct(*columns).alias("row"), version.alias("version"))

@@ -121,9 +121,10 @@ def _plain_lines(texts):
     seen, result = set(), {}
     for i in sorted(texts):
         lines = (texts[i] or "").split("\n")
-        gone = set()
-        for at, pair in enumerate(zip(lines, lines[1:])):
-            gone |= {at, at + 1} if pair in seen else set()
+        filled, gone = [at for at, line in enumerate(lines) if line.strip()], set()
+        for at, to in zip(filled, filled[1:]):
+            pair = (lines[at], lines[to])
+            gone |= set(range(at, to + 1)) if pair in seen else set()
             seen.add(pair)
         runs = sum(at - 1 not in gone for at in gone)
         result[i] = ("\n".join(line for at, line in enumerate(lines) if at not in gone) if gone else texts[i], runs)
@@ -142,6 +143,16 @@ def test_short_repeated_passages_go_whatever_surrounds_them(spark):
     assert got == {i: (rest.get(i, text), int(i in rest)) for i, text in texts.items()}
 
 
+def test_shared_headings_and_paragraph_breaks_stay(spark):
+    texts = {
+        1: "Alpha tool\n\n## Usage\n\nrun alpha first\n\n\nsee the manual\nfor more",
+        2: "Beta tool\n\n## Usage\n\nrun beta later\n\n\nthe end",
+        3: "Delta\n\n\nintro of delta\n\nsee the manual\n \nfor more\n\nbye",
+    }
+    got = {r.doc_id: r.text for r in line_dedup.dedupe_lines(documents(spark, texts)).collect()}
+    assert got == texts | {3: "Delta\n\n\nintro of delta\n\n\nbye"}
+
+
 def test_remaining_lines_keep_all_their_letters(spark):
     lines = ["banana", "b", "bb", "apple", "", "ab", "1:b", "bar", "ar"]
     texts = {i: "\n".join(lines[(i * k + k * k) % len(lines)] for k in range(3 + i % 9)) for i in range(60)}
