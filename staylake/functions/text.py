@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # A plain decimal number after trimming: optional sign, digits with an
 # optional fraction, or a bare fraction. "NaN" (any case) also reads, as NaN.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 NAN_PATTERN = r"^(?i)nan$"
 
 
@@ -55,10 +56,10 @@ def read_long(c: str | Column) -> Column:
     """Whole-number text as a 64-bit integer without passing through double.
 
     Ids reach 18 digits, beyond the 53 bits a double holds exactly, so the
-    text goes through a wide decimal and is truncated toward zero.
+    text goes through a wide decimal. Text with a fraction gives NULL.
     """
     t = _trim(blank_as_null(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 def read_int_truncated(c: str | Column) -> Column:

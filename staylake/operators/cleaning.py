@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.text import blank_as_null, is_decimal_text, read_double, read_int_truncated, read_long, strip_currency
+from staylake.functions.text import blank_as_null, read_double, read_int_truncated, read_long, strip_currency
 
 # Raw column, output column, output type. Order is the output order of the
 # clean listings table (before the three labels and the lineage column).
@@ -72,10 +72,13 @@ def numeric_text(raw: str) -> Column:
     return strip_currency(c) if raw == "price" else c
 
 
+_READERS = {"bigint": read_long, "int": read_int_truncated, "double": read_double, "float": read_double}
+
+
 def unreadable_condition(raw: str) -> Column:
-    """True when the column holds text that does not read as a number."""
-    t = numeric_text(raw)
-    return t.isNotNull() & ~F.coalesce(is_decimal_text(t), F.lit(False))
+    """True when the column holds text that does not fit its type."""
+    t, kind = numeric_text(raw), next(kind for name, _, kind in LISTING_COLUMNS if name == raw)
+    return t.isNotNull() & _READERS[kind](t).isNull()
 
 
 def readable_row_condition(columns: Sequence[str] = NUMERIC_COLUMNS) -> Column:
@@ -111,22 +114,14 @@ def cast_columns(df: DataFrame, on_error: str = "null") -> DataFrame:
     exprs = []
     for raw, out, kind in LISTING_COLUMNS:
         t = numeric_text(raw)
-        if kind == "bigint":
-            e = read_long(t)
-        elif kind == "int":
-            e = read_int_truncated(t)
-        elif kind == "double":
-            e = read_double(t)
-        elif kind == "float":
-            e = read_double(t).cast("float")
-        else:
-            e = blank_as_null(raw)
+        e = _READERS[kind](t).cast(kind) if kind in _READERS else blank_as_null(raw)
         exprs.append(e.alias(out))
     rest = [c for c in df.columns if c not in {raw for raw, _, _ in LISTING_COLUMNS}]
     return df.select(*exprs, *rest)
 
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+WHOLE_RE = r"^[+-]?[0-9]+(\\.0*)?$"
 NAN_RE = r"^(?i)nan$"
 BLANKS_SQL = r"' \t\n\r\u000c\u000b\u00a0'"
 
@@ -143,19 +138,17 @@ def trimmed_text_sql(raw: str) -> str:
 
 
 def _value_sql(t: str, kind: str) -> str:
-    num = f"({t} RLIKE '{DECIMAL_RE}' OR {t} RLIKE '{NAN_RE}')"
+    """The value of trimmed text in a column's type; NULL where it does not fit.
+
+    Ids must be whole, the int columns drop a fraction, and only the float
+    and double columns know NaN.
+    """
     if kind == "bigint":
-        return f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS BIGINT) END"
+        return f"CASE WHEN {t} RLIKE '{WHOLE_RE}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS BIGINT) END"
     if kind == "int":
         return f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS INT) END"
-    if kind == "double":
-        return f"CASE WHEN {num} THEN try_cast({t} AS DOUBLE) END"
-    return f"CAST(CASE WHEN {num} THEN try_cast({t} AS DOUBLE) END AS FLOAT)"
-
-
-def _readable_sql(t: str, kind: str) -> str:
-    """Whether trimmed text gives a value of its type; NaN reads, as NULL in whole-number columns."""
-    return f"({t} RLIKE '{NAN_RE}' OR ({_value_sql(t, kind)}) IS NOT NULL)"
+    number = f"CASE WHEN {t} RLIKE '{DECIMAL_RE}' OR {t} RLIKE '{NAN_RE}' THEN try_cast({t} AS DOUBLE) END"
+    return number if kind == "double" else f"CAST({number} AS FLOAT)"
 
 
 def _label_sql(rules, default: str, column: str = "property_type") -> str:
@@ -171,9 +164,9 @@ def _label_sql(rules, default: str, column: str = "property_type") -> str:
 def flag_listing_rows(raw: DataFrame) -> DataFrame:
     """Raw rows typed, with the funnel flags ``_present``, ``_readable``, ``_clean``.
 
-    Three projections written as SQL text: (1) trimmed, blank-as-NULL text
-    per column, (2) readability and typed values, (3) score ranges and the
-    final keep flag. Each value is computed once per row, and the plan stays
+    Projections written as SQL text: (1) trimmed, blank-as-NULL text per
+    column, (2) typed values, (3) whether every text gave a value, (4) score
+    ranges and the final keep flag. Each value is computed once per row, and the plan stays
     small, so it analyses and compiles quickly.
     """
     from staylake.functions import taxonomy as T
@@ -183,14 +176,14 @@ def flag_listing_rows(raw: DataFrame) -> DataFrame:
     texts = [f"{trimmed_text_sql(r)} AS {_q('_t_' + r)}" for r, _, kind in LISTING_COLUMNS if kind != "string"]
     strings = [f"CASE WHEN btrim({_q(r)}, {BLANKS_SQL}) <> '' THEN {_q(r)} END AS {_q(out)}" for r, out, kind in LISTING_COLUMNS if kind == "string"]
     stage1 = raw.selectExpr(*texts, *strings, *[_q(c) for c in rest])
-    readable = " AND ".join(
-        f"(`_t_{r}` IS NULL OR {_readable_sql(f'`_t_{r}`', kind)})" for r, _, kind in LISTING_COLUMNS if kind != "string"
-    )
+    numeric = [(f"`_t_{r}`", _q(out)) for r, out, kind in LISTING_COLUMNS if kind != "string"]
+    readable = " AND ".join(f"({text} IS NULL OR {value} IS NOT NULL)" for text, value in numeric)
     present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR `neighbourhood_group_cleansed` IS NOT NULL))"
     values = [
         (_value_sql(f"`_t_{r}`", kind) if kind != "string" else _q(out)) + f" AS {_q(out)}" for r, out, kind in LISTING_COLUMNS
     ]
-    stage2 = stage1.selectExpr(*values, f"{present} AS _present", f"{readable} AS _readable", *[_q(c) for c in rest])
+    typed = stage1.selectExpr(*values, f"{present} AS _present", *[text for text, _ in numeric], *[_q(c) for c in rest])
+    stage2 = typed.withColumn("_readable", F.expr(readable))
     lo, hi = SCORE_RANGE
     scores = {out: f"CASE WHEN {_q(out)} BETWEEN CAST({lo} AS FLOAT) AND CAST({hi} AS FLOAT) THEN {_q(out)} END" for out in SCORE_COLUMNS}
     keep = (
@@ -236,7 +229,7 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     present = "(`_t_price` IS NOT NULL AND ((`_t_latitude` IS NOT NULL AND `_t_longitude` IS NOT NULL) OR _group IS NOT NULL))"
     kinds = {r: kind for r, _, kind in LISTING_COLUMNS}
     checks = ", ".join(
-        f"CASE WHEN `_t_{c}` IS NOT NULL AND NOT {_readable_sql(f'`_t_{c}`', kinds[c])} "
+        f"CASE WHEN `_t_{c}` IS NOT NULL AND ({_value_sql(f'`_t_{c}`', kinds[c])}) IS NULL "
         f"THEN named_struct('column_name', '{c}', 'value', `_v_{c}`) END"
         for c in columns
     )

@@ -83,8 +83,7 @@ def validate_listings(raw: DataFrame) -> DataFrame:
     texts = ["price", "latitude", "longitude", "minimum_nights", "maximum_nights", *RAW_SCORE_COLUMNS]
     staged = raw.selectExpr(
         "snapshot_file", "id", *[f"{trimmed_text_sql(c)} AS `_t_{c}`" for c in texts],
-        f"CASE WHEN trim({GROUP}) <> '' THEN {GROUP} END AS _group",
-        "CASE WHEN trim(property_type) <> '' THEN property_type END AS _ptype",
+        f"{trimmed_text_sql(GROUP)} AS _group", f"{trimmed_text_sql('property_type')} AS _ptype",
     )
     lo, hi = SCORE_RANGE
     scores_bad = " OR ".join(
@@ -120,8 +119,7 @@ def district_reference_check(raw: DataFrame, districts: DataFrame) -> DataFrame:
     """Listing (neighbourhood, group) combinations that disagree with the list."""
     combos = raw.groupBy("snapshot_file", "neighbourhood_cleansed", GROUP).agg(F.count(F.lit(1)).alias("rows"))
     ref = districts.select(F.col("neighbourhood").alias("_nb"), F.col("neighbourhood_group").alias("_ref_group"))
-    # The district list is a fixed reference table (one row per district).
-    joined = combos.join(F.broadcast(ref), combos["neighbourhood_cleansed"] == ref["_nb"], "left")
+    joined = combos.join(ref, combos["neighbourhood_cleansed"] == ref["_nb"], "left")
     problem = (
         F.when(F.col("_nb").isNull(), F.lit("unknown_neighbourhood"))
         .when(F.col(GROUP).isNull() & F.col("_ref_group").isNotNull(), F.lit("group_missing"))

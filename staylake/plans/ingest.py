@@ -78,16 +78,21 @@ def run_listing_ingest(raw: DataFrame, output_root: str, files: int | None = OUT
     )
 
 
-def ingest_clean_listings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Run the ingest over the stored listing rows; return the written table."""
+def ingest_clean_listings(spark: SparkSession, table_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run the ingest over the stored listing rows; return the written table.
+
+    The result replaces the one of the last run under ``output_root``;
+    without one, it goes to a new folder.
+    """
     raw = read_table(spark, table_dir, "snapshot_listings")
-    report = run_listing_ingest(raw, fresh_output_dir(spark, "ingest_clean_listings"))
+    report = run_listing_ingest(raw, output_root or fresh_output_dir(spark, "ingest_clean_listings"))
     return spark.read.parquet(report.clean_path)
 
 
 # Reference SQL (DuckDB) for the clean listings table, over a source relation
 # of raw text rows; used by the tests to check the Spark job row for row.
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+WHOLE_RE = r"^[+-]?[0-9]+(\.0*)?$"
 _NUM = "(regexp_matches(trim({t}), '" + DECIMAL_RE + "') OR lower(trim({t})) = 'nan')"
 _TXT = "CASE WHEN trim({c}) <> '' THEN {c} END"
 _PRICE_TXT = "CASE WHEN trim(price) <> '' THEN replace(replace(price, '$', ''), ',', '') END"
@@ -99,12 +104,25 @@ _NUMERIC = [
 ]
 
 
+_INTS = ["number_of_reviews", "minimum_nights", "maximum_nights", "accommodates", "beds"]
+
+
 def _t(c: str) -> str:
     return "t_" + c
 
 
+def _fits(c: str) -> str:
+    """Whether a column's trimmed text gives a value of the column's type."""
+    text = f"trim({_t(c)})"
+    if c in ("id", "host_id"):
+        return f"(regexp_matches({text}, '{WHOLE_RE}') AND TRY_CAST(TRY_CAST({text} AS DECIMAL(38,10)) AS BIGINT) IS NOT NULL)"
+    if c in _INTS:
+        return f"(regexp_matches({text}, '{DECIMAL_RE}') AND TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38,10))) AS INTEGER) IS NOT NULL)"
+    return _NUM.format(t=_t(c))
+
+
 _TEXTS = ",\n    ".join((_PRICE_TXT if c == "price" else _TXT.format(c=c)) + f" AS {_t(c)}" for c in _NUMERIC)
-_READABLE = " AND ".join(f"({_t(c)} IS NULL OR {_NUM.format(t=_t(c))})" for c in _NUMERIC)
+_READABLE = " AND ".join(f"({_t(c)} IS NULL OR {_fits(c)})" for c in _NUMERIC)
 _SCORE = "CASE WHEN CAST(CAST(trim({t}) AS DOUBLE) AS FLOAT) BETWEEN 0 AND 5 THEN CAST(CAST(trim({t}) AS DOUBLE) AS FLOAT) END"
 _LONG = "CAST(trunc(CAST(trim({t}) AS DECIMAL(38,10))) AS BIGINT)"
 _INT = "CAST(trunc(CAST(trim({t}) AS DECIMAL(38,10))) AS INTEGER)"
@@ -192,7 +210,7 @@ WITH raw AS (
 )
 
 # (column, trimmed-text column, "reads as a number" test) for each numeric column.
-NUMERIC_TEXT_CHECKS = [(c, _t(c), _NUM.format(t=_t(c))) for c in _NUMERIC]
+NUMERIC_TEXT_CHECKS = [(c, _t(c), _fits(c)) for c in _NUMERIC]
 
 # The clean listings (repeats once) carrying the raw availability_365 text.
 CLEAN_DISTINCT_WITH_AVAILABILITY_SQL = CLEAN_DISTINCT_LISTINGS_SQL.replace(

@@ -16,8 +16,7 @@ from staylake.operators import calendar as CAL
 from staylake.operators import listings as LS
 from staylake.operators import reviews as R
 from staylake.operators.cleaning import clean_distinct_listings, clean_listings
-from staylake.sources.landed import inspect_landed_files
-from staylake.sources.landed import read_landed_listing_files as landed_listing_rows
+from staylake.sources.landed import LISTINGS_HEADER, inflate_landed, inspect_landed_files
 from staylake.sources.sinks import write_parquet
 from staylake.sources.tables import fresh_output_dir, read_table
 
@@ -36,9 +35,10 @@ def refresh_layers(spark: SparkSession, table_dir: str, root: str) -> DataFrame:
         written.append((layer, name, path))
         return path
 
-    rows, _skipped = landed_listing_rows(landed)
-    put("bronze", "landed_listing_rows", rows)
-    put("bronze", "landed_file_integrity", inspect_landed_files(landed))
+    inflated = inflate_landed(landed)
+    listing_files = landed.filter(F.col("landed_name").contains("listings")).select("file_id")
+    put("bronze", "landed_listing_rows", inflated.records(LISTINGS_HEADER).join(listing_files, "file_id", "left_semi"))
+    put("bronze", "landed_file_integrity", inspect_landed_files(landed, inflated))
 
     silver_listings = spark.read.parquet(put("silver", "clean_listings", clean_listings(listings)))
     silver_reviews = spark.read.parquet(put("silver", "reviews", R.dedupe_reviews(reviews)))
@@ -56,8 +56,8 @@ def refresh_layers(spark: SparkSession, table_dir: str, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "layer string, table_name string, rows bigint, path string")
 
 
-def medallion_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One refresh of all layers into a fresh folder under the shared folder."""
-    return refresh_layers(spark, table_dir, fresh_output_dir(spark, "medallion_refresh")).orderBy(
+def medallion_refresh(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    """One refresh of all layers: new versions of the tables under ``root``, or a new folder."""
+    return refresh_layers(spark, table_dir, root or fresh_output_dir(spark, "medallion_refresh")).orderBy(
         F.when(F.col("layer") == "bronze", 0).when(F.col("layer") == "silver", 1).otherwise(2), "table_name"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators import links as L
 from staylake.operators.profiling import profile_types
-from staylake.sources.landed import inspect_landed_files
+from staylake.sources.landed import inspect_landed_files, profile_landed_csv
 from staylake.sources.landed import read_landed_listing_files as _read_listing_files
 from staylake.sources.tables import read_table
 
@@ -55,6 +55,11 @@ def skipped_landed_listing_files(spark: SparkSession, table_dir: str) -> DataFra
     return skipped
 
 
+def profile_landed_csv_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows, columns and column types of each intact landed file in the default CSV reading."""
+    return profile_landed_csv(read_table(spark, table_dir, "landed_files"))
+
+
 def landed_file_integrity(spark: SparkSession, table_dir: str) -> DataFrame:
     """State, record count and header check of every landed file."""
     return inspect_landed_files(read_table(spark, table_dir, "landed_files"))

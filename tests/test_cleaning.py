@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from staylake.functions.taxonomy import accommodation_type, property_category, property_subtype
+from staylake.operators.listings import validate_listings
 from staylake.operators.cleaning import LISTING_COLUMNS, clean_listings, quarantine_rows, row_funnel
 
 RAW = [raw for raw, _, _ in LISTING_COLUMNS] + ["snapshot_file"]
@@ -161,3 +162,17 @@ def test_numbers_beyond_their_type_and_odd_blanks(spark):
     assert found == [("id", "12345678901234567890"), ("maximum_nights", "99999999999")]
     funnel = row_funnel(df).first()
     assert (funnel["raw_rows"], funnel["after_presence"], funnel["quarantined"], funnel["final_rows"]) == (5, 4, 2, 2)
+
+
+def test_whole_number_columns_take_no_nan_and_ids_no_fraction(spark):
+    df = frame(spark, {"beds": "NaN"}, {"minimum_nights": "nan"}, {"host_id": "NaN"}, {"id": "12.7"}, {"beds": "2.7", "latitude": "52.50"}, {"reviews_per_month": "NaN"})
+    clean = by_id(clean_listings(df))
+    assert set(clean) == {5, 6} and clean[5]["beds"] == 2
+    found = {(r["column_name"], r["value"]) for r in quarantine_rows(df).collect()}
+    assert found == {("beds", "NaN"), ("minimum_nights", "nan"), ("host_id", "NaN"), ("id", "12.7")}
+
+
+def test_any_white_space_counts_as_missing(spark):
+    df = frame(spark, {"neighbourhood_group_cleansed": "\t", "property_type": "  "}, {})
+    found = {r["rule"]: r["violations"] for r in validate_listings(df).collect()}
+    assert found["district_group_missing"] == found["property_type_missing"] == 1

@@ -32,9 +32,9 @@ def test_no_all_pairs_join_and_no_python(spark, sf001, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_python_only_in_the_landed_file_step(spark, sf001):
+def test_landed_records_are_parsed_by_the_csv_source(spark, sf001):
     plan = plan_of(portal.read_landed_listing_files(spark, sf001))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    assert "FileScan csv" in plan and "Python" not in plan and "MapIn" not in plan
 
 
 def test_top_k_limits_rows_before_the_exchange(spark, sf001):
