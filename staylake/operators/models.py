@@ -7,11 +7,13 @@ trees, logistic regression, k-means); nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.text import percent_fraction, read_double, read_long
 
+LOG = logging.getLogger(__name__)
 GROUP = "neighbourhood_group_cleansed"
 PRICE_NUMERIC = [
     "latitude", "longitude", "accommodates", "beds", "minimum_nights", "maximum_nights", "number_of_reviews",
@@ -78,7 +81,7 @@ def price_prediction(clean_all: DataFrame, clean_latest: DataFrame) -> tuple[Dat
 
 
 def superhost_features(raw_latest: DataFrame) -> DataFrame:
-    """One row per host with a consistent t/f superhost flag on every row."""
+    """One row per host whose superhost flag is t or f on every row; the label is 1 if any is t."""
     one = raw_latest.dropDuplicates(["id"])
     scores = [
         "review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness", "review_scores_checkin",
@@ -96,39 +99,55 @@ def superhost_features(raw_latest: DataFrame) -> DataFrame:
         F.avg(read_double("host_listings_count")).alias("f_host_listings"),
         *[F.avg(F.when(read_double(c).between(0, 5), read_double(c))).alias(f"f_{c}") for c in scores],
     )
-    labelled = per.filter((F.col("_t") == F.col("_rows")) | (F.col("_f") == F.col("_rows")))
+    labelled = per.filter(F.col("_t") + F.col("_f") == F.col("_rows"))
     feats = [c for c in labelled.columns if c.startswith("f_")]
-    labelled = labelled.withColumn("label", (F.col("_t") == F.col("_rows")).cast("int"))
+    labelled = labelled.withColumn("label", (F.col("_t") > 0).cast("int"))
     labelled = labelled.withColumns({f"m_{c}": F.col(c).isNull().cast("double") for c in feats})
     return labelled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in feats})
 
 
-# Per-host inputs of the superhost model: response and acceptance rates and
-# whether each is missing. Scores, review counts and listing counts showed no
-# held-out signal and only added variance.
-SUPERHOST_INPUTS = ["f_response", "f_acceptance", "m_f_response", "m_f_acceptance"]
+PENALTIES = (0.01, 0.1, 1.0)
 
 
-def superhost_prediction(raw_latest: DataFrame, inputs: list[str] | None = None, reg: float = 0.1) -> DataFrame:
-    """Logistic regression on standardised per-host features.
-
-    Training is Spark ML; scoring uses the fitted weights as one built-in
-    expression (standardise, dot product, logistic), so every host is scored
-    in generated code without carrying the fitted model object into tasks.
-    """
-    data = superhost_features(raw_latest)
-    inputs = list(inputs or SUPERHOST_INPUTS)
+def _superhost_odds(data: DataFrame, penalty: float) -> F.Column:
+    """Probability by a logistic regression fitted on ``data``, as one built-in expression."""
+    inputs = [c for c in data.columns if c.startswith(("f_", "m_f_"))]
     asm = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
-    fitted = Pipeline(stages=[asm, scaler, lr]).fit(data.filter(~holdout("host_id")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty, maxIter=100)
+    fitted = Pipeline(stages=[asm, scaler, lr]).fit(data)
     mean, std = fitted.stages[1].mean.toArray(), fitted.stages[1].std.toArray()
-    weights, intercept = fitted.stages[2].coefficients.toArray(), float(fitted.stages[2].intercept)
-    margin = F.lit(intercept)
+    weights, margin = fitted.stages[2].coefficients.toArray(), F.lit(float(fitted.stages[2].intercept))
     for c, mu, sd, w in zip(inputs, mean, std, weights):
         if sd > 0 and w != 0:
             margin = margin + F.lit(float(w)) * (F.col(c) - F.lit(float(mu))) / F.lit(float(sd))
-    return data.select("host_id", "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def area_under_curve(scored: DataFrame) -> float:
+    """Area under the ROC curve of ``probability`` for ``label``."""
+    rows = scored.select(F.col("label").cast("double").alias("label"), "probability")
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(rows)
+
+
+def superhost_prediction(raw_latest: DataFrame) -> DataFrame:
+    """Superhost odds of each host by logistic regression on all per-host features.
+
+    Held-out hosts take no part in fitting or tuning: the penalty is the one
+    of ``PENALTIES`` that does best on a quarter of the training hosts after
+    fitting on the others. The log reports the area under the curve on the
+    held-out hosts, with their number.
+    """
+    data = superhost_features(raw_latest)
+    train = data.filter(~holdout("host_id")).cache()
+    tuning = F.pmod(F.xxhash64("host_id"), F.lit(4)) == 0
+    fitting, trial = train.filter(~tuning), train.filter(tuning)
+    best = max(PENALTIES, key=lambda penalty: area_under_curve(trial.withColumn("probability", _superhost_odds(fitting, penalty))))
+    scored = data.select("host_id", "label", _superhost_odds(train, best).alias("probability"))
+    held = scored.filter(holdout("host_id"))
+    LOG.info("superhost model: area under the curve %.3f on %d held-out hosts", area_under_curve(held), held.count())
+    train.unpersist()
+    return scored
 
 
 def location_clusters(points: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import SCRAPE_DATES, file_date
-from staylake.functions.text import blank_as_null, read_long
+from staylake.functions.text import BLANKS, blank_as_null, read_long
+from staylake.sources.tables import ensure_checkpoint_dir
 from staylake.operators.stats import null_safe_join
 
 REVIEW_COLUMNS = ["listing_id", "date", "reviewer_id", "reviewer_name", "comments"]
@@ -301,3 +302,31 @@ def approx_top_reviewed_listings(reviews: DataFrame, k: int = 20, tracked: int =
     top = reviews.filter("listing_id IS NOT NULL").agg(F.expr(f"approx_top_k(listing_id, {k}, {tracked})").alias("_top"))
     items = top.select(F.posexplode("_top").alias("_at", "_item"))
     return items.select((F.col("_at") + 1).alias("rank"), F.col("_item.item").alias("listing_id"), F.col("_item.count").alias("estimated_rows"))
+
+
+MARKUP = r"<[\p{L}/][^>]*>"
+
+
+def words_of_top_rated(reviews: DataFrame, listings: DataFrame, least_rating: float = 4.9) -> DataFrame:
+    """How much more often each word is in reviews of top-rated ``listings`` than in those of all.
+
+    ``listings`` has (listing_id, rating_score), each listing once. Reviews
+    count once per id, without blank comments and cancellation notices. A
+    word is a run of letters, lower-cased with its accents, and counts once
+    per review. Returns (word, reviews_with, top_with, support_all,
+    support_top, lift); without reviews of top-rated listings the last two
+    are null. The totals come with the words, as the count of an empty word
+    that every review holds.
+    """
+    rated = listings.select("listing_id", F.coalesce(F.col("rating_score") >= F.lit(least_rating).cast("float"), F.lit(False)).alias("top"))
+    once = dedupe_reviews(reviews.join(rated.select("listing_id"), "listing_id", "left_semi"), ["listing_id", "comments"])
+    written = once.filter((F.btrim("comments", F.lit(BLANKS)) != "") & ~F.col("comments").startswith(CANCELLATION_PREFIX))
+    letters = F.regexp_extract_all(F.regexp_replace("comments", MARKUP, " "), F.lit(r"\p{L}+"), 0)
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.transform(letters, F.lower)))
+    ensure_checkpoint_dir(reviews.sparkSession)
+    held = written.join(rated, "listing_id").select("top", F.explode(words).alias("word"))
+    counts = held.groupBy("word").agg(F.count(F.lit(1)).alias("reviews_with"), F.count_if("top").alias("top_with")).checkpoint()
+    total = counts.filter("word = ''").first()
+    every, top = (total["reviews_with"], total["top_with"]) if total else (0, 0)
+    shares = {"support_all": F.col("reviews_with") / F.lit(every), "support_top": F.col("top_with") / F.lit(top) if top else F.lit(None).cast("double")}
+    return counts.filter("word <> ''").withColumns(shares).withColumn("lift", F.col("support_top") / F.col("support_all"))

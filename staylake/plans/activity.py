@@ -9,6 +9,7 @@ from staylake.operators import calendar as CAL
 from staylake.operators import reviews as R
 from staylake.operators import weather as W
 from staylake.operators.cleaning import clean_distinct_listings
+from staylake.operators.listings import latest_file
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
 from staylake.plans.payloads import WEATHER_DAILY_SUMMARY_SQL
 from staylake.sources.tables import read_table
@@ -62,6 +63,12 @@ def seasonal_demand_index(spark: SparkSession, table_dir: str) -> DataFrame:
     return R.seasonal_demand_index(_reviews(spark, table_dir), _listings(spark, table_dir))
 
 
+def review_words_of_top_rated(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Words that reviews of top-rated current listings use more than those of all."""
+    current = clean_distinct_listings(latest_file(read_table(spark, table_dir, "snapshot_listings")))
+    return R.words_of_top_rated(read_table(spark, table_dir, "guest_reviews"), current.select("listing_id", "rating_score").dropDuplicates(["listing_id"]))
+
+
 def reviews_join_listings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each review with the listing as scraped nearest after it (else before)."""
     reviews = R.dedupe_reviews(_reviews(spark, table_dir), ["listing_id", "date"])

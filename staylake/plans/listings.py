@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import file_date
 from staylake.operators import cleaning as C
 from staylake.operators import listings as LS
+from staylake.operators.drift import column_drift
 from staylake.operators.stats import exact_fraction_sample
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
 from staylake.plans.ingest import CLEAN_DISTINCT_WITH_AVAILABILITY_SQL as _CLEAN_AVAIL
@@ -45,6 +46,11 @@ def listing_row_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.row_funnel(_raw(spark, table_dir))
 
 
+def listing_column_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Filling and new values of every listing column, scrape by scrape."""
+    return column_drift(_raw(spark, table_dir))
+
+
 def validate_listings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rule violations per scrape file."""
     return LS.validate_listings(_raw(spark, table_dir))
@@ -526,3 +532,24 @@ SELECT snapshot_file, g AS neighbourhood_group_cleansed, CAST(max(tot) AS BIGINT
 FROM c GROUP BY snapshot_file, g
 """
 )
+
+
+LISTING_COLUMN_DRIFT_SQL = r"""
+WITH listed AS (SELECT * FROM snapshot_listings QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1),
+cells AS (
+  SELECT snapshot_file, column_name, CASE WHEN trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) <> '' THEN value END AS value
+  FROM listed UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE snapshot_file)))
+), files AS (
+  SELECT snapshot_file, lag(snapshot_file) OVER (ORDER BY snapshot_file) AS previous FROM (SELECT DISTINCT snapshot_file FROM cells)
+), known AS (SELECT DISTINCT snapshot_file AS previous, column_name, value, true AS seen FROM cells WHERE value IS NOT NULL),
+shares AS (
+  SELECT snapshot_file, column_name, previous, count(value) / count(*) AS filled_share, count(DISTINCT value) AS distinct_values,
+    count(value) AS filled, count(value) FILTER (WHERE seen IS NULL) AS unseen
+  FROM cells JOIN files USING (snapshot_file) LEFT JOIN known USING (previous, column_name, value)
+  GROUP BY ALL
+)
+SELECT snapshot_file, column_name, filled_share, distinct_values,
+  filled_share - lag(filled_share) OVER (PARTITION BY column_name ORDER BY snapshot_file) AS filled_change,
+  CASE WHEN previous IS NOT NULL AND filled > 0 THEN unseen / filled END AS unseen_share
+FROM shares
+"""

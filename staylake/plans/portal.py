@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.operators import links as L
 from staylake.operators.profiling import profile_types
+from staylake.sources.csv import gzip_states
 from staylake.sources.landed import inspect_landed_files, profile_landed_csv
 from staylake.sources.landed import read_landed_listing_files as _read_listing_files
 from staylake.sources.tables import read_table
@@ -60,6 +61,14 @@ def profile_landed_csv_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return profile_landed_csv(read_table(spark, table_dir, "landed_files"))
 
 
+def files_to_fetch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each published snapshot file of the city, and whether an attempt to fetch it landed intact."""
+    landed = read_table(spark, table_dir, "landed_files")
+    intact = gzip_states(landed.filter("status = 200 AND content IS NOT NULL"), "file_id")
+    attempts = landed.select("file_id", "landed_name", "fetched_at").join(intact, "file_id", "left")
+    return L.reconcile_attempts(discover_snapshot_links(spark, table_dir), attempts)
+
+
 def landed_file_integrity(spark: SparkSession, table_dir: str) -> DataFrame:
     """State, record count and header check of every landed file."""
     return inspect_landed_files(read_table(spark, table_dir, "landed_files"))
