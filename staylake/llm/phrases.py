@@ -4,10 +4,11 @@ The occurrence relation of length k says at which positions of a piece of
 text a frequent phrase of k words begins. It is stored sorted by piece and
 position, in blocks: a block is one language's part of a batch of documents.
 Occurrences of length k that begin at neighbouring positions are merge-joined
-into occurrences of length k + 1 and counted, and a semi-join with the groups
-that are frequent over all blocks leaves those to extend next. Only counts by
-block and phrase are shuffled, never single occurrences, and no list of
-phrases has to fit in one place.
+into occurrences of length k + 1 and counted, and only those of groups that
+are frequent over all blocks stay to be extended next. What is shuffled are
+counts by block and phrase, never single occurrences, and one shuffle both
+sums them and tells each block which of its groups are frequent. No list of
+phrases has to fit in one place, and a phrase has at most one row per block.
 
 A phrase is known by the pair of its first and its last k - 1 words, whose
 numbers the step before has given, so no two phrases can be mixed up.
@@ -20,18 +21,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.tables import stored
 
 LONGEST = 4
-BLOCK_BYTES = 1 << 24  # text held by one block, except where one text is longer
+BLOCK_BYTES = 1 << 22  # text held by one block, except where one text is longer
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 BREAK = "\n"
 NONE = -1
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Group numbers, compressed byte by byte place, as most are small."""
+    return zstandard.compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """The distinct words of some texts, and the number of the word at each position; a negative one between pieces."""
     plain = [t.encode().lower().translate(BREAKS).replace(b"\n", b" \n ").decode() for t in texts]
@@ -64,7 +76,7 @@ def _block(lang: str, texts: list[str]) -> pa.RecordBatch:
     counts = np.bincount(codes[codes >= 0], minlength=len(names)).astype(np.int64)
     groups = pa.StructArray.from_arrays([names.cast(pa.string()), pa.array(counts)], ["word", "n"])
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([codes.tobytes()]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["lang", "places", "groups"]
+        [pa.array([lang]), pa.array([_packed(codes)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["lang", "places", "groups"]
     )
 
 
@@ -76,7 +88,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for i in range(batch.num_rows):
-            places = np.frombuffer(batch.column("places")[i].as_py(), np.int32)
+            places = _unpacked(batch.column("places")[i].as_py())
             kept = batch.column("kept")[i].values
             local, number = (kept.field(c).to_numpy(zero_copy_only=False) for c in ("local", "id"))
             rank = np.full(max(int(places.max(initial=NONE)), int(local.max(initial=NONE))) + 2, NONE, np.int64)
@@ -90,12 +102,27 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = [number[pairs // max(len(local), 1)], number[pairs % max(len(local), 1)]]
             groups = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (*ends, counts)], ["first", "last", "n"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block").slice(i, 1), pa.array([longer.tobytes()]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
+                [batch.column("block").slice(i, 1), pa.array([_packed(longer)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
             )
 
 
-def _numbered(df: DataFrame, job: str) -> DataFrame:
-    return stored(df.withColumn("id", F.monotonically_increasing_id()), job)
+def _place() -> Column:
+    """The block and local number of a group as one number, which names the group where it comes first."""
+    part, row = F.shiftright("block", 33), F.col("block").bitwiseAND(F.lit(2**33 - 1))
+    fits = (part < 2**21) & (row < 2**16) & (F.col("local") < 2**26)
+    packed = F.shiftleft(part, 42) + F.shiftleft(row, 26) + F.col("local")
+    return F.when(fits, packed).otherwise(F.raise_error(F.lit("too many blocks in a partition, or groups in a text")).cast("long"))
+
+
+def _frequent(groups: DataFrame, keys: list[str], least: int, job: str) -> DataFrame:
+    """The groups of each block that are frequent over all blocks: (block, local, id, a, first_place, keys).
+
+    The keys are only kept at a group's first place.
+    """
+    same = Window.partitionBy(*keys)
+    summed = groups.withColumn("place", _place()).withColumns({"a": F.sum("n").over(same), "id": F.min("place").over(same)}).filter(F.col("a") >= least)
+    here = F.col("place") == F.col("id")
+    return stored(summed.select("block", "local", "id", here.alias("first_place"), *[F.when(here, F.col(c)).alias(c) for c in ("a", *keys)]), job)
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -107,25 +134,23 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     first = texts.mapInArrow(_blocks, "lang string, places binary, groups array<struct<word:string,n:long>>")
-    blocks = _numbered(first, "phrases-1").withColumnRenamed("id", "block")
+    blocks = stored(first.withColumn("block", F.monotonically_increasing_id()), "phrases-1")
     groups = blocks.select("block", "lang", F.posexplode("groups").alias("local", "group")).select("block", "lang", "local", "group.*")
     totals = stored(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrases-totals")
-    summed = groups.groupBy("lang", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    frequent = _numbered(summed.withColumnRenamed("word", "phrase"), "phrases-frequent")
-    found = [frequent.select("lang", "phrase", F.lit(1).alias("words"), "a")]
-    numbers = groups.join(frequent.select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
+    numbers = _frequent(groups, ["lang", "word"], least, "phrases-frequent-1")
+    named = numbers.filter("first_place").select("id", "lang", F.col("word").alias("phrase"), "a")
+    found = [named.select("lang", "phrase", F.lit(1).alias("words"), "a")]
     for length in range(2, longest + 1):
         kept = numbers.groupBy("block").agg(F.collect_list(F.struct("local", "id")).alias("kept"))
         longer = blocks.select("block", "places").join(kept, "block").mapInArrow(_extend, "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
         blocks = stored(longer, f"phrases-{length}")
         groups = blocks.select("block", F.posexplode("groups").alias("local", "group")).select("block", "local", "group.*")
-        summed = groups.groupBy("first", "last").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-        start = frequent.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
-        end = frequent.select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
-        named = summed.join(start, "first").join(end, "last").select("lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a", "first", "last")
-        frequent = _numbered(named, "phrases-frequent")
-        found.append(frequent.select("lang", "phrase", F.lit(length).alias("words"), "a"))
-        numbers = groups.join(frequent.select("first", "last", "id"), ["first", "last"])
+        numbers = _frequent(groups, ["first", "last"], least, f"phrases-frequent-{length}")
+        start = named.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
+        end = named.select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
+        joined = numbers.filter("first_place").select("id", "first", "last", "a").join(start, "first").join(end, "last")
+        named = stored(joined.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a"), f"phrases-named-{length}")
+        found.append(named.select("lang", "phrase", F.lit(length).alias("words"), "a"))
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
