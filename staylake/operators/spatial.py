@@ -71,14 +71,70 @@ def places_with_point(catalog: DataFrame) -> DataFrame:
     return catalog.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
+LEVELS = 7  # search circles, each half as wide as the one before
+
+
+def _level_cells(lat: Column, lon: Column, radius_m: float) -> Column:
+    """The cell that holds a point on each level; no cell is wider than the level's radius corner to corner."""
+    def cell(level: int) -> Column:
+        size = cell_size_deg(radius_m / 2**level / math.sqrt(2)) * 0.999
+        return F.struct(F.lit(level).alias("level"), _cell(lat, size).alias("cell_lat"), _cell(lon, size).alias("cell_lon"))
+
+    return F.array(*map(cell, range(LEVELS)))
+
+
+def nearest_candidates(listings: DataFrame, places: DataFrame, radius_m: float, k: int) -> DataFrame:
+    """Pairs of a listing and a place, among them the k nearest places within radius_m.
+
+    Each listing searches the smallest circle that is sure to hold k places:
+    its own grid cell on that level has as many. In dense areas circles are
+    small, so the pairs grow with the listings and hardly with the density;
+    a listing just outside a dense area still sees part of it.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    placed = places.select("xid", "lat", "lon", F.inline(_level_cells(F.col("lat"), F.col("lon"), radius_m)))
+    keys = ["level", "cell_lat", "cell_lon"]
+    full = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).drop("n")
+    own = listings.select("listing_id", F.inline(_level_cells(lat, lon, radius_m))).join(full, keys)
+    level = own.groupBy("listing_id").agg(F.max("level").alias("level"))
+    searched = listings.join(level, "listing_id", "left").withColumn("level", F.coalesce("level", F.lit(0)))
+    cells, reach = F.lit(None), F.lit(radius_m)
+    for i in range(LEVELS):
+        size = cell_size_deg(radius_m / 2**i / math.sqrt(2)) * 0.999
+        cells = F.when(F.col("level") == i, cover_cells(lat, lon, radius_m / 2**i, size)).otherwise(cells)
+        reach = F.when(F.col("level") == i, F.lit(radius_m / 2**i)).otherwise(reach)
+    covered = searched.select("listing_id", "latitude", "longitude", "level", reach.alias("reach"), F.inline(cells))
+    pairs = covered.join(placed, keys).withColumn("distance_m", haversine_m("latitude", "longitude", "lat", "lon"))
+    return pairs.filter("distance_m <= reach").select("listing_id", "xid", "distance_m")
+
+
 def nearest_places(listings: DataFrame, catalog: DataFrame, radius_m: float = 2000.0, k: int = 5) -> DataFrame:
     """The k nearest places (ties by xid) within radius_m of each listing."""
-    p = places_with_point(catalog).select("xid", "lat", "lon")
-    pairs = pairs_within(listings.select("listing_id", "latitude", "longitude"), p, radius_m)
+    points = listings.select("listing_id", "latitude", "longitude").dropna()
+    pairs = nearest_candidates(points, places_with_point(catalog).select("xid", "lat", "lon"), radius_m, k)
     ranked = top_k(pairs, ["listing_id"], [F.col("distance_m").asc(), F.col("xid").asc()], k)
     return ranked.select("listing_id", "rank", "xid", "distance_m")
 
 
+def count_within(listings: DataFrame, catalog: DataFrame, radius_m: float, parts: int = 4) -> DataFrame:
+    """(listing_id, places): how many places lie within radius_m of each listing that has any.
+
+    Places are counted per grid cell first. A cell whose corners all lie in
+    the circle gives its count; only places of cells on the edge are measured.
+    """
+    size = cell_size_deg(radius_m) / parts
+    places = places_with_point(catalog).select(_cell(F.col("lat"), size).alias("cell_lat"), _cell(F.col("lon"), size).alias("cell_lon"), "lat", "lon")
+    counts = places.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n"))
+    points = listings.select("listing_id", "latitude", "longitude").dropna()
+    near = points.select("*", F.inline(cover_cells(F.col("latitude"), F.col("longitude"), radius_m, size))).join(counts, ["cell_lat", "cell_lon"])
+    corners = [haversine_m("latitude", "longitude", (F.col("cell_lat") + i) * size, (F.col("cell_lon") + j) * size) for i in (0, 1) for j in (0, 1)]
+    known = near.withColumn("inside", F.greatest(*corners) < radius_m * 0.9999)
+    whole = known.filter("inside").select("listing_id", "n")
+    edge = known.filter("NOT inside").drop("n").join(places, ["cell_lat", "cell_lon"])
+    edge = edge.filter(haversine_m("latitude", "longitude", "lat", "lon") <= radius_m).select("listing_id", F.lit(1).cast("long").alias("n"))
+    return whole.unionByName(edge).groupBy("listing_id").agg(F.sum("n").alias("places"))
+
+
 DIVERSITY_BANDS = [(0, 0, "0"), (1, 2, "1-2"), (3, 5, "3-5"), (6, None, "6+")]
 
 

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from staylake.operators import graph as G
 from staylake.operators import models as M
 from staylake.operators import spatial as S
-from staylake.operators.listings import latest_file
+from staylake.operators.calendar import calendar_latest_view
+from staylake.operators.listings import latest_file, one_value
 from staylake.operators.pois import parse_pois, poi_catalog
+from staylake.operators.reviews import genuine_reviews
+from staylake.plans.activity import CALENDAR_LATEST_VIEW_SQL
 from staylake.plans.ingest import CLEAN_DISTINCT_LISTINGS_SQL as _CLEAN_DISTINCT
 from staylake.plans.listings import UPSERT_CURRENT_LISTINGS_SQL, clean_distinct, clean_latest, current_listing_points
 from staylake.plans.payloads import POI_CATALOG_SQL
-from staylake.sources.tables import read_table
+from staylake.sources.sinks import write_parquet
+from staylake.sources.tables import fresh_output_dir, read_table
 
 
 def _catalog(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -29,6 +33,31 @@ def nearest_pois_per_listing(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.nearest_places(current_listing_points(spark, table_dir), _catalog(spark, table_dir))
 
 
+def listing_dashboard_table(spark: SparkSession, table_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write and return the dashboard table: one row per current listing with price, rating, demand, open nights and attractions.
+
+    Demand is the number of reviews in the year up to the scrape date; nights
+    are those of the current calendar's first 30 days from that date. The
+    table replaces the one of the last run under ``output_root``; without
+    one, it goes to a new folder.
+    """
+    listings = _latest_one_per_listing(spark, table_dir)
+    day = one_value(read_table(spark, table_dir, "snapshot_listings"), F.max("snapshot_file")).split("_")[0]
+    date = F.to_date(F.lit(day))
+    dated = read_table(spark, table_dir, "guest_reviews").filter((F.col("date") > F.date_sub(date, 365)) & (F.col("date") <= date))
+    recent = genuine_reviews(dated).select("listing_id", "id").distinct().groupBy("listing_id").agg(F.count(F.lit(1)).alias("reviews_last_year"))
+    days = read_table(spark, table_dir, "listing_calendar").filter(F.col("date").between(date, F.date_add(date, 29)))
+    nights = calendar_latest_view(days).groupBy("listing_id").agg(
+        F.count(F.lit(1)).cast("int").alias("listed_nights"), F.count_if("available").cast("int").alias("open_nights"), F.avg("price").alias("mean_asking_price")
+    )
+    near = S.count_within(listings, _catalog(spark, table_dir), 500.0).withColumnRenamed("places", "attractions")
+    table = listings.select("listing_id", "neighbourhood_group_cleansed", "property_category", "price", "rating_score")
+    for facts in (recent, nights, near):
+        table = table.join(facts, "listing_id", "left")
+    table = table.fillna(0, ["reviews_last_year", "listed_nights", "open_nights", "attractions"])
+    return spark.read.parquet(write_parquet(table, output_root or fresh_output_dir(spark, "listing_dashboard_table"), files=None))
+
+
 def price_vs_attraction_diversity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Prices by number of distinct attraction kinds within 500 m."""
     listings = clean_latest(spark, table_dir).filter(F.col("price").isNotNull() & ~F.isnan("price"))
@@ -156,3 +185,23 @@ SELECT listing_id,
 FROM c
 """
 )
+
+LISTING_DASHBOARD_TABLE_SQL = (
+    _LATEST
+    + """, d AS (SELECT CAST(left(max(snapshot_file), 10) AS DATE) AS d FROM snapshot_listings),
+r AS (
+  SELECT listing_id, count(DISTINCT id) AS reviews_last_year FROM guest_reviews, d
+  WHERE date > d - 365 AND date <= d AND coalesce(comments, '') NOT LIKE 'The host canceled%' GROUP BY listing_id
+), c AS (
+  SELECT listing_id, CAST(count(*) AS INTEGER) AS listed_nights, CAST(count(*) FILTER (WHERE available) AS INTEGER) AS open_nights, avg(price) AS mean_asking_price
+  FROM ("""
+    + CALENDAR_LATEST_VIEW_SQL
+    + """), d WHERE date BETWEEN d AND d + 29 GROUP BY listing_id
+), a AS (SELECT l.listing_id, count(*) AS attractions FROM latest l, places p WHERE """
+    + _HAV
+    + """ <= 500 GROUP BY l.listing_id)
+SELECT l.listing_id, neighbourhood_group_cleansed, property_category, price, rating_score, coalesce(reviews_last_year, 0) AS reviews_last_year,
+  coalesce(listed_nights, 0) AS listed_nights, coalesce(open_nights, 0) AS open_nights, mean_asking_price, coalesce(attractions, 0) AS attractions
+FROM latest l LEFT JOIN r USING (listing_id) LEFT JOIN c USING (listing_id) LEFT JOIN a USING (listing_id)
+"""
+)

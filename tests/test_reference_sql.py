@@ -75,6 +75,7 @@ CASES = [
     (portal.discover_snapshot_links, portal.DISCOVER_SNAPSHOT_LINKS_SQL),
     (portal.link_inventory_by_city, portal.LINK_INVENTORY_BY_CITY_SQL),
     (listings.listing_column_drift, listings.LISTING_COLUMN_DRIFT_SQL),
+    (places.listing_dashboard_table, places.LISTING_DASHBOARD_TABLE_SQL),
     (portal.latest_complete_snapshot, portal.LATEST_COMPLETE_SNAPSHOT_SQL),
 ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from staylake.operators.spatial import pairs_within
+from staylake.operators.spatial import count_within, nearest_candidates, nearest_places, pairs_within
 
 R_M = 6371008.8
 
@@ -59,3 +59,31 @@ def test_duplicate_groups_match_all_pairs_with_few_edges(spark):
     got = {r.listing_id: r.group_id for r in duplicate_groups(listings, edges).collect()}
     assert got == {i: g for i, g in want.items() if sizes[g] > 1}
     assert edges.filter("src < 1000 AND dst < 1000").count() < 1000 * 999 / 4
+
+
+def _strewn(spark, listings, places, seed=2):
+    rng = random.Random(seed)
+    left = [(i, 52.5 + rng.gauss(0, 0.01), 13.4 + rng.gauss(0, 0.02)) for i in range(listings)]
+    right = [(f"p{j}", 52.5 + rng.gauss(0, 0.004), 13.4 + rng.gauss(0, 0.006)) for j in range(places)] + [("far", 52.53, 13.47)]
+    return left, right, spark.createDataFrame(left, "listing_id long, latitude double, longitude double"), spark.createDataFrame(right, "xid string, lat double, lon double")
+
+
+def test_nearest_places_and_counts_match_brute_force(spark):
+    left, right, listings, places = _strewn(spark, 150, 400)
+    near = {i: sorted((_hav((la, lo), (pa, po)), x) for x, pa, po in right) for i, la, lo in left}
+    got: dict[int, list] = {}
+    for r in nearest_places(listings, places).orderBy("listing_id", "rank").collect():
+        got.setdefault(r["listing_id"], []).append(r["xid"])
+    assert got == {i: [x for d, x in found[:5] if d <= 2000] for i, found in near.items() if found[0][0] <= 2000}
+    counts = {r["listing_id"]: r["places"] for r in count_within(listings, places, 500.0).collect()}
+    assert counts == {i: n for i, found in near.items() if (n := sum(d <= 500 for d, _ in found))}
+
+
+def test_compared_pairs_do_not_grow_with_density(spark):
+    rng = random.Random(6)
+    points = [(i, 52.5 + rng.uniform(-0.01, 0.01), 13.4 + rng.uniform(-0.02, 0.02)) for i in range(20_000)]
+    listings = spark.createDataFrame(points[:200], "listing_id long, latitude double, longitude double")
+    places = spark.createDataFrame(points, "xid long, lat double, lon double").selectExpr("string(xid) AS xid", "lat", "lon")
+    few, many = (nearest_candidates(listings, places.filter(f"xid < {n}"), 2000.0, 5).count() for n in (1000, 20_000))
+    assert many < 2 * few
+    assert pairs_within(listings, places, 2000.0).count() > 50 * many
