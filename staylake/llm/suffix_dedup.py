@@ -104,7 +104,7 @@ def _asker(buckets: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """The anchors of one bucket that two documents have, for each document that asked."""
+    """The anchors of one bucket that two documents have, in one row for each bucket of documents that asked."""
     known = table.column("known").to_numpy()
 
     def joined(name: str, kind: type, which: bool) -> np.ndarray:
@@ -125,12 +125,40 @@ def _answer(table: pa.Table) -> pa.Table:
     out_keys = np.concatenate([keys[picked].astype(np.uint64) << np.uint64(32) | bucket, joined("keys", np.uint64, True)])
     out_ids = np.concatenate([ids[picked], joined("ids", np.int64, True)])
     out_digests = np.concatenate([joined("digests", np.int64, False)[picked], joined("digests", np.int64, True)])
-    order = np.lexsort((out_digests, out_ids))
-    out_keys, out_ids, out_digests = out_keys[order], out_ids[order], out_digests[order]
-    first = np.flatnonzero(np.concatenate([[True], (out_ids[1:] != out_ids[:-1]) | (out_digests[1:] != out_digests[:-1])])[: len(order)])
-    offsets = np.concatenate([first, [len(order)]]).astype(np.int32) * 8
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(out_keys.tobytes())])
-    return pa.table({"doc_id": pa.array(out_ids[first]), "digest": pa.array(out_digests[first]), "keys": packed})
+    # Documents have as many buckets as anchors.
+    buckets = np.uint64(table.column("buckets")[0].as_py())
+    home = (mix(out_ids.view(np.uint64)) % buckets).astype(np.int32)
+    order = np.lexsort((out_digests, out_ids, home))
+    rows = [(int(home[part[0]]), *_by_document(out_ids[part], out_digests[part], out_keys[part])) for part in _parts(order, home[order])]
+    columns = list(zip(*rows)) if rows else [[]] * 5
+    types = (pa.int32(), *[pa.binary()] * 4)
+    return pa.table([pa.array([v if t == pa.int32() else v.tobytes() for v in c], t) for c, t in zip(columns, types)], ["home", "ids", "digests", "sizes", "keys"])
+
+
+def _parts(order: np.ndarray, *sorted_by: np.ndarray) -> list[np.ndarray]:
+    """``order`` cut where one of the columns it sorts changes."""
+    if not len(order):
+        return []
+    return np.split(order, np.flatnonzero(np.any([c[1:] != c[:-1] for c in sorted_by], axis=0)) + 1)
+
+
+def _by_document(ids: np.ndarray, digests: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ids, digests and numbers of keys of the documents, and all keys, from columns sorted by id and digest."""
+    first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])]))
+    return ids[first], digests[first], np.diff(np.concatenate([first, [len(ids)]])).astype(np.int32), keys
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """All answered anchors of each document of one bucket."""
+    ids, digests, sizes, keys = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("ids", np.int64), ("digests", np.int64), ("sizes", np.int32), ("keys", np.uint64))
+    )
+    ids, digests = np.repeat(ids, sizes), np.repeat(digests, sizes)
+    order = np.lexsort((digests, ids))
+    ids, digests, sizes, keys = _by_document(ids[order], digests[order], keys[order])
+    ends = np.cumsum(sizes)
+    packed = [keys[end - size : end].tobytes() for end, size in zip(ends.tolist(), sizes.tolist())]
+    return pa.table({"doc_id": pa.array(ids), "digest": pa.array(digests), "keys": pa.array(packed, pa.binary())})
 
 
 def _runs_of(cuts: list[tuple[int, int]]) -> list[int]:
@@ -162,9 +190,9 @@ def _cutter(buckets: int):
             for i in np.argsort(ids, kind="stable").tolist():
                 text = raw[ends[i] : ends[i + 1]]
                 anchors, first, last = _runs(text)
-                shared = np.flatnonzero(np.isin(_short(anchors, buckets), np.frombuffer(b"".join(keys[i]), np.uint64)))
+                shared = np.flatnonzero(np.isin(_short(anchors, buckets), np.frombuffer(keys[i], np.uint64)))
                 data, own, whole = text.tobytes(), int(ids[i]), []
-                for key, a, b in zip(anchors[shared].view(np.int64).tolist(), first[shared].tolist(), last[shared].tolist()):
+                for key, a, b in zip((anchors[shared] >> np.uint64(32)).astype(np.uint32).view(np.int32).tolist(), first[shared].tolist(), last[shared].tolist()):
                     piece = data[a : b + LENGTH]
                     code = xxhash.xxh64_intdigest(piece) - 2**63
                     if claimed.setdefault((key, code), own) < own:
@@ -172,9 +200,9 @@ def _cutter(buckets: int):
                     else:
                         rows.append((own, digests[i], key, code, a, piece, None))
                 if whole:
-                    rows.append((own, digests[i], digests[i], 0, 0, None, _runs_of(whole)))
+                    rows.append((own, digests[i], digests[i] >> 32, 0, 0, None, _runs_of(whole)))
             columns = list(zip(*rows)) if rows else [[]] * 7
-            types = (*[pa.int64()] * 5, pa.binary(), pa.list_(pa.int64()))
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "digest", "anchor", "hash", "start", "context", "cuts"])
 
     return cut
@@ -347,11 +375,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
     texts = docs.select(order.alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     asked = texts.mapInArrow(_asker(buckets), "bucket int, known boolean, keys binary, common binary, ids binary, digests binary")
-    shared = asked.groupBy("bucket").applyInArrow(_answer, "doc_id long, digest long, keys binary")
-    shared = stored(shared.groupBy("doc_id", "digest").agg(F.collect_list("keys").alias("keys")), "repeat-anchors")
+    answers = asked.withColumn("buckets", F.lit(buckets)).groupBy("bucket").applyInArrow(_answer, "home int, ids binary, digests binary, sizes binary, keys binary")
+    shared = stored(answers.groupBy("home").applyInArrow(_gather, "doc_id long, digest long, keys binary"), "repeat-anchors")
 
     # Both joins read one shuffle of the texts.
-    schema = "doc_id long, digest long, anchor long, hash long, start long, context binary, cuts array<long>"
+    schema = "doc_id long, digest long, anchor int, hash long, start long, context binary, cuts array<long>"
     claims = texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema)
     claims = claims.repartition("anchor").sortWithinPartitions("anchor", "hash", "doc_id")
     owned = claims.mapInArrow(_own, "doc_id long, digest long, cuts array<long>")
