@@ -29,7 +29,7 @@ from staylake.llm.kernels import mix, texts_of
 from staylake.llm.tables import stored
 
 LENGTH = 50
-GRAM = 24
+GRAM = 16
 PART = 1 << 20
 SHARD = 1 << 21
 _C = mix(np.arange(1, GRAM // 8 + 1, dtype=np.uint64)) | np.uint64(1)
