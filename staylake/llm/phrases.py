@@ -5,10 +5,14 @@ text a frequent phrase of k words begins. It is stored sorted by piece and
 position, in blocks: a block is one language's part of a batch of documents.
 Occurrences of length k that begin at neighbouring positions are merge-joined
 into occurrences of length k + 1 and counted, and only those of groups that
-are frequent over all blocks stay to be extended next. What is shuffled are
-counts by block and phrase, never single occurrences, and one shuffle both
-sums them and tells each block which of its groups are frequent. No list of
-phrases has to fit in one place, and a phrase has at most one row per block.
+are frequent over all blocks stay to be extended next.
+
+Most pairs of words are rare, so they are first counted by a hash alone, which
+travels in two or three bytes. Only phrases whose hash is frequent are stored
+and counted by their words, so a shared hash never changes a result. What is
+shuffled are counts by block, never single occurrences, and the shuffle that
+sums them also tells each block which of its groups are frequent. No list of
+phrases has to fit in one place.
 
 A phrase is known by the pair of its first and its last k - 1 words, whose
 numbers the step before has given, so no two phrases can be mixed up.
@@ -25,10 +29,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.llm.kernels import mix
 from staylake.llm.tables import stored
 
 LONGEST = 4
 BLOCK_BYTES = 1 << 22  # text held by one block, except where one text is longer
+BUCKET_WORDS = 1 << 23  # occurrences whose hashes one task counts
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 BREAK = "\n"
 NONE = -1
@@ -80,30 +86,89 @@ def _block(lang: str, texts: list[str]) -> pa.RecordBatch:
     )
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences one word longer, from neighbouring occurrences of frequent groups.
+def _neighbours(batch: pa.RecordBatch, i: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """(size, number, at, first, last, key): where frequent groups of a block begin at neighbouring positions.
 
     ``places`` holds the group at each position, by its place in the block's
-    own list; ``kept`` gives the number of each group that is frequent.
+    own list; ``kept`` gives the number of each group that is frequent. The
+    key of a pair is its bucket and a hash of 32 bits.
     """
-    for batch in batches:
-        for i in range(batch.num_rows):
-            places = _unpacked(batch.column("places")[i].as_py())
-            kept = batch.column("kept")[i].values
-            local, number = (kept.field(c).to_numpy(zero_copy_only=False) for c in ("local", "id"))
-            rank = np.full(max(int(places.max(initial=NONE)), int(local.max(initial=NONE))) + 2, NONE, np.int64)
-            rank[local] = np.arange(len(local))
-            ranked = rank[places]
-            first, last = ranked[:-1], ranked[1:]
-            at = np.flatnonzero((first >= 0) & (last >= 0))
-            pairs, inverse, counts = np.unique(first[at] * len(local) + last[at], return_inverse=True, return_counts=True)
-            longer = np.full(len(places), NONE, np.int32)
-            longer[at] = inverse
-            ends = [number[pairs // max(len(local), 1)], number[pairs % max(len(local), 1)]]
-            groups = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (*ends, counts)], ["first", "last", "n"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block").slice(i, 1), pa.array([_packed(longer)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
-            )
+    places = _unpacked(batch.column("places")[i].as_py())
+    kept = batch.column("kept")[i].values
+    local, number = (kept.field(c).to_numpy(zero_copy_only=False) for c in ("local", "id"))
+    rank = np.full(max(int(places.max(initial=NONE)), int(local.max(initial=NONE))) + 2, NONE, np.int32)
+    rank[local] = np.arange(len(local))
+    ranked = rank[places]
+    at = np.flatnonzero((ranked[:-1] >= 0) & (ranked[1:] >= 0))
+    first, last = ranked[at], ranked[at + 1]
+    names = number.astype(np.uint64)
+    hashes = mix(mix(names)[first] + names[last])
+    key = (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(2**32 - 1)
+    return len(places), number, at, first, last, key
+
+
+def _sorted_hashes(packed: bytes) -> np.ndarray:
+    """Ascending hashes from their packed differences."""
+    return np.cumsum(_unpacked(packed).view("<u4"), dtype=np.uint32)
+
+
+def _hash_counts(buckets: int):
+    """How often each hash of a longer phrase occurs in a block, packed by bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys, counts = np.unique(_neighbours(batch, i, buckets)[-1], return_counts=True)
+                bucket, hashes = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
+                cuts = np.flatnonzero(np.diff(bucket)) + 1
+                parts = [p for p in np.split(np.arange(len(keys)), cuts) if len(p)]
+                columns = [
+                    pa.array([bucket[p[0]] for p in parts], pa.int64()),
+                    pa.array([batch.column("block")[i].as_py()] * len(parts), pa.int64()),
+                    pa.array([_packed(np.diff(hashes[p], prepend=np.uint32(0))) for p in parts], pa.binary()),
+                    pa.array([_packed(counts[p]) for p in parts], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "hashes", "counts"])
+
+    return count
+
+
+def _frequent_hashes(least: int):
+    """Of each block's hashes in one bucket, those that are frequent over all blocks."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        each = [_sorted_hashes(h) for h in table.column("hashes").to_pylist()]
+        hashes, counts = np.concatenate(each), np.concatenate([_unpacked(c) for c in table.column("counts").to_pylist()])
+        order = np.argsort(hashes, kind="stable")
+        hashes, counts = hashes[order], counts[order]
+        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        frequent = hashes[first][np.add.reduceat(counts, first, dtype=np.int64) >= least]
+        held = [np.diff(h[np.isin(h, frequent, assume_unique=True)], prepend=np.uint32(0)) for h in each]
+        replies = table.select(["block", "bucket"]).append_column("hashes", pa.array([_packed(h) for h in held], pa.binary()))
+        return replies.filter(pa.array([len(h) > 0 for h in held]))
+
+    return keep
+
+
+def _extend(buckets: int):
+    """Occurrences one word longer, from neighbouring occurrences of frequent groups, where the hash is frequent."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                size, number, at, first, last, key = _neighbours(batch, i, buckets)
+                frequent = [np.uint64(r["bucket"] << 32) | _sorted_hashes(r["hashes"]) for r in batch.column("frequent")[i].as_py()]
+                here = np.isin(key, np.concatenate(frequent))
+                pairs, inverse, counts = np.unique(first[here].astype(np.int64) * len(number) + last[here], return_inverse=True, return_counts=True)
+                longer = np.full(size, NONE, np.int32)
+                longer[at[here]] = inverse
+                ends = [number[pairs // len(number)], number[pairs % len(number)]]
+                groups = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (*ends, counts)], ["first", "last", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(i, 1), pa.array([_packed(longer)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
+                )
+
+    return extend
 
 
 def _place() -> Column:
@@ -120,7 +185,10 @@ def _frequent(groups: DataFrame, keys: list[str], least: int, job: str) -> DataF
     The keys are only kept at a group's first place.
     """
     same = Window.partitionBy(*keys)
-    summed = groups.withColumn("place", _place()).withColumns({"a": F.sum("n").over(same), "id": F.min("place").over(same)}).filter(F.col("a") >= least)
+    placed = groups.select(_place().alias("place"), "n", *keys)
+    summed = placed.withColumns({"a": F.sum("n").over(same), "id": F.min("place").over(same)}).filter(F.col("a") >= least)
+    part, row = F.shiftright("place", 42), F.shiftright("place", 26).bitwiseAND(F.lit(2**16 - 1))
+    summed = summed.withColumns({"block": F.shiftleft(part, 33) + row, "local": F.col("place").bitwiseAND(F.lit(2**26 - 1)).cast("int")})
     here = F.col("place") == F.col("id")
     return stored(summed.select("block", "local", "id", here.alias("first_place"), *[F.when(here, F.col(c)).alias(c) for c in ("a", *keys)]), job)
 
@@ -140,9 +208,14 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     numbers = _frequent(groups, ["lang", "word"], least, "phrases-frequent-1")
     named = numbers.filter("first_place").select("id", "lang", F.col("word").alias("phrase"), "a")
     found = [named.select("lang", "phrase", F.lit(1).alias("words"), "a")]
+    buckets = (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
     for length in range(2, longest + 1):
         kept = numbers.groupBy("block").agg(F.collect_list(F.struct("local", "id")).alias("kept"))
-        longer = blocks.select("block", "places").join(kept, "block").mapInArrow(_extend, "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
+        places = blocks.select("block", "places")
+        counted = places.join(kept, "block").mapInArrow(_hash_counts(buckets), "bucket long, block long, hashes binary, counts binary")
+        replies = counted.groupBy("bucket").applyInArrow(_frequent_hashes(least), "block long, bucket long, hashes binary")
+        frequent = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("frequent"))
+        longer = places.join(kept.join(frequent, "block"), "block").mapInArrow(_extend(buckets), "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
         blocks = stored(longer, f"phrases-{length}")
         groups = blocks.select("block", F.posexplode("groups").alias("local", "group")).select("block", "local", "group.*")
         numbers = _frequent(groups, ["first", "last"], least, f"phrases-frequent-{length}")
