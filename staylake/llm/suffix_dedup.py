@@ -194,16 +194,16 @@ def _cutter(buckets: int):
                 data, own, whole = text.tobytes(), int(ids[i]), []
                 for key, a, b in zip((anchors[shared] >> np.uint64(32)).astype(np.uint32).view(np.int32).tolist(), first[shared].tolist(), last[shared].tolist()):
                     piece = data[a : b + LENGTH]
-                    code = xxhash.xxh64_intdigest(piece) - 2**63
+                    code = xxhash.xxh64_intdigest(piece)
                     if claimed.setdefault((key, code), own) < own:
                         whole.append((a, b + LENGTH))
                     else:
-                        rows.append((own, digests[i], key, code, a, piece, None))
+                        rows.append((own, digests[i], key, a, piece, None))
                 if whole:
-                    rows.append((own, digests[i], digests[i] >> 32, 0, 0, None, _runs_of(whole)))
-            columns = list(zip(*rows)) if rows else [[]] * 7
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "digest", "anchor", "hash", "start", "context", "cuts"])
+                    rows.append((own, digests[i], digests[i] >> 32, 0, None, _runs_of(whole)))
+            columns = list(zip(*rows)) if rows else [[]] * 6
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "digest", "anchor", "start", "context", "cuts"])
 
     return cut
 
@@ -327,7 +327,7 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
     for batch in batches:
         found = []
-        for own, digest, anchor, code, start, context, cuts in zip(*(c.to_pylist() for c in batch.columns)):
+        for own, digest, anchor, start, context, cuts, code in zip(*(c.to_pylist() for c in batch.columns)):
             if context is None:
                 found.append((own, digest, cuts))
             elif held and (anchor, code) == held[-1][:2]:
@@ -379,9 +379,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     shared = stored(answers.groupBy("home").applyInArrow(_gather, "doc_id long, digest long, keys binary"), "repeat-anchors")
 
     # Both joins read one shuffle of the texts.
-    schema = "doc_id long, digest long, anchor int, hash long, start long, context binary, cuts array<long>"
+    schema = "doc_id long, digest long, anchor int, start long, context binary, cuts array<long>"
     claims = texts.join(shared, ["doc_id", "digest"]).mapInArrow(_cutter(buckets), schema)
-    claims = claims.repartition("anchor").sortWithinPartitions("anchor", "hash", "doc_id")
+    # The hash is taken after the shuffle, which then carries eight bytes less a context.
+    claims = claims.repartition("anchor").withColumn("hash", F.xxhash64("context")).sortWithinPartitions("anchor", "hash", "doc_id")
     owned = claims.mapInArrow(_own, "doc_id long, digest long, cuts array<long>")
     cuts = owned.groupBy("doc_id", "digest").agg(F.collect_list("cuts").alias("cuts"))
     result = texts.join(cuts, ["doc_id", "digest"], "left").select("doc_id", "text", "cuts")
