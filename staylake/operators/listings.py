@@ -261,6 +261,33 @@ def reliable_hosts(raw_latest: DataFrame, k: int = 100) -> DataFrame:
     return top.select("rank", "host_id", "listings", "superhost", "response_rate", "acceptance_rate", "reliability")
 
 
+def host_behaviour_changes(raw: DataFrame) -> DataFrame:
+    """Superhost status and answering rates of each host in each scrape, beside those of its previous one.
+
+    The previous scrape is the latest earlier one that holds the host. Copies
+    of a listing row count once, and rates that are not a percentage are left
+    out of the means. Rows whose host id is no whole number are left out.
+    """
+    columns = ("id", "snapshot_file", "host_is_superhost", "host_response_rate", "host_acceptance_rate")
+    rows = raw.select(read_long("host_id").alias("host_id"), *columns).filter("host_id IS NOT NULL").dropDuplicates(["id", "snapshot_file"])
+    hosts = rows.groupBy("host_id", "snapshot_file").agg(
+        F.coalesce(F.max(F.col("host_is_superhost") == "t"), F.lit(False)).alias("superhost"),
+        F.avg(percent_fraction("host_response_rate")).alias("response_rate"),
+        F.avg(percent_fraction("host_acceptance_rate")).alias("acceptance_rate"),
+    )
+    figures = ("superhost", "response_rate", "acceptance_rate")
+    scrapes = Window.partitionBy("host_id").orderBy("snapshot_file")
+    before = hosts.withColumn("before", F.lag(F.struct("snapshot_file", *figures)).over(scrapes))
+    was = F.col("before.superhost")
+    change = F.when(F.col("superhost") & ~was, "gained").when(~F.col("superhost") & was, "lost").when(was.isNotNull(), "none")
+    return before.select(
+        "snapshot_file", "host_id", *figures,
+        F.col("before.snapshot_file").alias("previous_file"),
+        *[F.col(f"before.{c}").alias(f"previous_{c}") for c in figures],
+        change.alias("superhost_change"),
+    )
+
+
 def amenities_of_top_rated(clean_latest: DataFrame, top_rating: float = 4.9) -> DataFrame:
     """Support of each amenity among all and top-rated listings, and its lift."""
     listings = clean_latest.withColumn("_top", F.coalesce(F.col("rating_score") >= F.lit(top_rating).cast("float"), F.lit(False)))

@@ -16,6 +16,7 @@ MAP_ARRAY = "array<map<string,string>>"
 POINT_SCHEMA = "lon double, lat double"
 MUSEUM_BOX = (13.35, 52.48, 13.45, 52.54)  # lon_min, lat_min, lon_max, lat_max
 UNNAMED = "Unnamed"
+SEARCH = ["lon_min", "lat_min", "lon_max", "lat_max", "kinds"]
 
 
 def name_with_default(m: Column) -> Column:
@@ -27,6 +28,25 @@ def ok_array_body(status: str = "status", body: str = "body") -> Column:
     return (F.col(status) == 200) & F.json_array_length(F.col(body)).isNotNull()
 
 
+def search_gaps(responses: DataFrame) -> DataFrame:
+    """One row per search (box and kind), saying whether any answer to it was complete.
+
+    An answer with fewer places than its limit holds all there are. One that
+    reaches the limit may hide further places (``cut_off``), and a search
+    without any answer is ``failed``. Both kinds have to be asked again.
+    """
+    found = F.when(ok_array_body(), F.json_array_length("body"))
+    searches = responses.select(*SEARCH, "requested_at", "max_results", found.alias("found"))
+    complete = F.max(F.col("found") < F.col("max_results"))
+    state = F.when(complete, "complete").when(F.count("found") > 0, "cut_off").otherwise("failed")
+    return searches.groupBy(*SEARCH).agg(
+        state.alias("state"),
+        F.count(F.lit(1)).alias("requests"),
+        F.max("found").cast("long").alias("most_found"),
+        F.max("requested_at").alias("last_request"),
+    )
+
+
 def parse_pois(responses: DataFrame) -> DataFrame:
     """One row per element of each successful response, pos from 0."""
     ok = responses.filter(ok_array_body())

@@ -106,6 +106,11 @@ def reliable_hosts(spark: SparkSession, table_dir: str) -> DataFrame:
     return LS.reliable_hosts(LS.latest_file(_raw(spark, table_dir)))
 
 
+def host_behaviour_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How superhost status, responsiveness and acceptance of each host change between scrapes."""
+    return LS.host_behaviour_changes(_raw(spark, table_dir))
+
+
 def amenities_of_top_rated(spark: SparkSession, table_dir: str) -> DataFrame:
     """Support and lift of each amenity among top-rated listings."""
     return LS.amenities_of_top_rated(clean_latest(spark, table_dir))
@@ -366,6 +371,25 @@ SELECT room_type, property_category, count(*) AS listings, sum(r) AS reviews, su
 FROM one GROUP BY ROLLUP (room_type, property_category)
 """
 
+HOST_BEHAVIOUR_CHANGES_SQL = """
+WITH one AS (
+  SELECT * FROM snapshot_listings WHERE regexp_matches(trim(host_id), '^[+-]?[0-9]+(\\.0*)?$')
+  QUALIFY row_number() OVER (PARTITION BY id, snapshot_file) = 1
+), h AS (
+  SELECT snapshot_file, CAST(CAST(trim(host_id) AS DECIMAL(38,10)) AS BIGINT) AS host_id,
+    coalesce(bool_or(host_is_superhost = 't'), false) AS superhost,
+    avg(TRY_CAST(regexp_extract(trim(host_response_rate), '^([0-9]+(\\.[0-9]*)?)\\s*%$', 1) AS DOUBLE) / 100) AS response_rate,
+    avg(TRY_CAST(regexp_extract(trim(host_acceptance_rate), '^([0-9]+(\\.[0-9]*)?)\\s*%$', 1) AS DOUBLE) / 100) AS acceptance_rate
+  FROM one GROUP BY ALL
+), p AS (
+  SELECT *, lag(snapshot_file) OVER w AS previous_file, lag(superhost) OVER w AS previous_superhost,
+    lag(response_rate) OVER w AS previous_response_rate, lag(acceptance_rate) OVER w AS previous_acceptance_rate
+  FROM h WINDOW w AS (PARTITION BY host_id ORDER BY snapshot_file)
+)
+SELECT *, CASE WHEN previous_file IS NULL THEN NULL WHEN superhost = previous_superhost THEN 'none' WHEN superhost THEN 'gained' ELSE 'lost' END AS superhost_change
+FROM p
+"""
+
 RELIABLE_HOSTS_SQL = """
 WITH one AS (
   SELECT * FROM snapshot_listings WHERE snapshot_file = (SELECT max(snapshot_file) FROM snapshot_listings)

@@ -32,6 +32,11 @@ def pois_in_box_by_kind(spark: SparkSession, table_dir: str, box=P.MUSEUM_BOX, k
     return P.search_pois(poi_catalog(spark, table_dir), box, kind, limit)
 
 
+def place_search_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which place searches were never answered in full, so that places may be missing there."""
+    return P.search_gaps(read_table(spark, table_dir, "poi_responses"))
+
+
 def museum_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answers of the stored museum box searches: count and first five names."""
     return P.museum_lookup(read_table(spark, table_dir, "poi_responses"))
@@ -91,6 +96,18 @@ FROM days d LEFT JOIN per ON d.lat = per.lat AND d.lon = per.lon AND d.missing_d
 WHERE coalesce(per.ok_n, 0) = 0
 """
 
+PLACE_SEARCH_GAPS_SQL = """
+WITH answers AS (
+  SELECT *, CASE WHEN status = 200 THEN CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY'
+    THEN CAST(json_array_length(body) AS BIGINT) END END END AS found
+  FROM poi_responses
+)
+SELECT lon_min, lat_min, lon_max, lat_max, kinds,
+  CASE WHEN bool_or(found < max_results) THEN 'complete' WHEN count(found) > 0 THEN 'cut_off' ELSE 'failed' END AS state,
+  count(*) AS requests, max(found) AS most_found, max(requested_at) AS last_request
+FROM answers GROUP BY lon_min, lat_min, lon_max, lat_max, kinds
+"""
+
 PARSE_POI_RESPONSES_SQL = """
 WITH ok AS (
   SELECT response_id, body FROM poi_responses

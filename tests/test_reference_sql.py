@@ -76,6 +76,8 @@ CASES = [
     (portal.link_inventory_by_city, portal.LINK_INVENTORY_BY_CITY_SQL),
     (listings.listing_column_drift, listings.LISTING_COLUMN_DRIFT_SQL),
     (places.listing_dashboard_table, places.LISTING_DASHBOARD_TABLE_SQL),
+    (payloads.place_search_gaps, payloads.PLACE_SEARCH_GAPS_SQL),
+    (listings.host_behaviour_changes, listings.HOST_BEHAVIOUR_CHANGES_SQL),
     (portal.latest_complete_snapshot, portal.LATEST_COMPLETE_SNAPSHOT_SQL),
 ]
 
