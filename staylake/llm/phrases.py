@@ -202,7 +202,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     first = texts.mapInArrow(_blocks, "lang string, places binary, groups array<struct<word:string,n:long>>")
-    blocks = stored(first.withColumn("block", F.monotonically_increasing_id()), "phrases-1")
+    blocks = stored(first.withColumn("block", F.monotonically_increasing_id()), "phrases-1", "zstd")
     groups = blocks.select("block", "lang", F.posexplode("groups").alias("local", "group")).select("block", "lang", "local", "group.*")
     totals = stored(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrases-totals")
     numbers = _frequent(groups, ["lang", "word"], least, "phrases-frequent-1")
@@ -216,7 +216,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
         replies = counted.groupBy("bucket").applyInArrow(_frequent_hashes(least), "block long, bucket long, hashes binary")
         frequent = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("frequent"))
         longer = places.join(kept.join(frequent, "block"), "block").mapInArrow(_extend(buckets), "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
-        blocks = stored(longer, f"phrases-{length}")
+        blocks = stored(longer, f"phrases-{length}", "zstd")
         groups = blocks.select("block", F.posexplode("groups").alias("local", "group")).select("block", "local", "group.*")
         numbers = _frequent(groups, ["first", "last"], least, f"phrases-frequent-{length}")
         start = named.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))

@@ -10,7 +10,7 @@ from staylake.sources.tables import fresh_output_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared folder and read it back.
 
     This cuts the lineage: an executor lost later costs a read of these
@@ -18,5 +18,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     it can plan a broadcast where the table is small and a shuffle where not.
     """
     path = fresh_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

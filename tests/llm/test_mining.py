@@ -40,6 +40,7 @@ def _collocations(rows, least, top):
 @pytest.mark.parametrize("block_bytes", [phrases.BLOCK_BYTES, 300])
 def test_collocations_match_plain_counts(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", block_bytes)
     rng = random.Random(4)
     texts = {i: " ".join(rng.choice(["New", "york", "city", "hall", "the", "red,", "é", "tea\t", "cup.", "a;b"]) for _ in range(80)) for i in range(40)}
     texts |= odd_texts() | {97: "one\x00two one\x00two", 98: ".,;:!?\r\n"}
