@@ -40,9 +40,9 @@ BREAK = "\n"
 NONE = -1
 
 
-def _packed(places: np.ndarray) -> bytes:
-    """Group numbers, compressed byte by byte place, as most are small."""
-    return zstandard.compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte place, as most are small."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
@@ -50,6 +50,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
+def _ranked(codes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """(order, counts, places) with the groups renumbered by falling count, so that most places hold a small number.
+
+    ``order`` lists the old numbers. Places are packed with ``NONE`` as zero.
+    """
+    counts = np.bincount(codes[codes >= 0], minlength=groups).astype(np.int64)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.zeros(groups + 1, np.int32)  # the last one stands for NONE
+    rank[order] = np.arange(1, groups + 1)
+    return order, counts[order], _packed(rank[codes])
+
+
 def _cut(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     """The distinct words of some texts, and the number of the word at each position; a negative one between pieces."""
     plain = [t.encode().lower().translate(BREAKS).replace(b"\n", b" \n ").decode() for t in texts]
@@ -79,10 +91,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block(lang: str, texts: list[str]) -> pa.RecordBatch:
     names, codes = _cut(texts)
-    counts = np.bincount(codes[codes >= 0], minlength=len(names)).astype(np.int64)
-    groups = pa.StructArray.from_arrays([names.cast(pa.string()), pa.array(counts)], ["word", "n"])
+    order, counts, places = _ranked(codes, len(names))
+    groups = pa.StructArray.from_arrays([names.cast(pa.string()).take(pa.array(order)), pa.array(counts)], ["word", "n"])
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([_packed(codes)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["lang", "places", "groups"]
+        [pa.array([lang]), pa.array([places]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["lang", "places", "groups"]
     )
 
 
@@ -93,7 +105,7 @@ def _neighbours(batch: pa.RecordBatch, i: int, buckets: int) -> tuple[np.ndarray
     own list; ``kept`` gives the number of each group that is frequent. The
     key of a pair is its bucket and a hash of 32 bits.
     """
-    places = _unpacked(batch.column("places")[i].as_py())
+    places = _unpacked(batch.column("places")[i].as_py()) - 1
     kept = batch.column("kept")[i].values
     local, number = (kept.field(c).to_numpy(zero_copy_only=False) for c in ("local", "id"))
     rank = np.full(max(int(places.max(initial=NONE)), int(local.max(initial=NONE))) + 2, NONE, np.int32)
@@ -159,13 +171,15 @@ def _extend(buckets: int):
                 size, number, at, first, last, key = _neighbours(batch, i, buckets)
                 frequent = [np.uint64(r["bucket"] << 32) | _sorted_hashes(r["hashes"]) for r in batch.column("frequent")[i].as_py()]
                 here = np.isin(key, np.concatenate(frequent))
-                pairs, inverse, counts = np.unique(first[here].astype(np.int64) * len(number) + last[here], return_inverse=True, return_counts=True)
+                pairs, inverse = np.unique(first[here].astype(np.int64) * len(number) + last[here], return_inverse=True)
                 longer = np.full(size, NONE, np.int32)
                 longer[at[here]] = inverse
+                order, counts, packed = _ranked(longer, len(pairs))
+                pairs = pairs[order]
                 ends = [number[pairs // len(number)], number[pairs % len(number)]]
                 groups = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (*ends, counts)], ["first", "last", "n"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("block").slice(i, 1), pa.array([_packed(longer)]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
+                    [batch.column("block").slice(i, 1), pa.array([packed]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
                 )
 
     return extend
@@ -216,7 +230,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
         replies = counted.groupBy("bucket").applyInArrow(_frequent_hashes(least), "block long, bucket long, hashes binary")
         frequent = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("frequent"))
         longer = places.join(kept.join(frequent, "block"), "block").mapInArrow(_extend(buckets), "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
-        blocks = stored(longer, f"phrases-{length}", "zstd")
+        blocks = stored(longer if length < longest else longer.drop("places"), f"phrases-{length}", "zstd")
         groups = blocks.select("block", F.posexplode("groups").alias("local", "group")).select("block", "local", "group.*")
         numbers = _frequent(groups, ["first", "last"], least, f"phrases-frequent-{length}")
         start = named.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
