@@ -146,13 +146,18 @@ def _band(c: Column) -> Column:
     return expr
 
 
+def attraction_diversity(listings: DataFrame, catalog: DataFrame, radius_m: float = 500.0, ignore_kind: str = "interesting_places") -> DataFrame:
+    """(listing_id, diversity): distinct place kinds within walking distance; no row for none."""
+    kinds = places_with_point(catalog).select("xid", "lat", "lon", F.split("kinds", ",").alias("_kinds"))
+    pairs = pairs_within(listings.select("listing_id", "latitude", "longitude"), kinds, radius_m)
+    per = pairs.select("listing_id", F.explode("_kinds").alias("kind")).filter((F.col("kind") != ignore_kind) & (F.col("kind") != ""))
+    return per.groupBy("listing_id").agg(F.count_distinct("kind").alias("diversity"))
+
+
 def price_vs_attraction_diversity(listings: DataFrame, catalog: DataFrame, radius_m: float = 500.0, ignore_kind: str = "interesting_places") -> DataFrame:
     """Prices by the number of distinct place kinds within walking distance."""
     base = listings.select("listing_id", "latitude", "longitude", "price", "accommodates")
-    kinds = places_with_point(catalog).select("xid", "lat", "lon", F.split("kinds", ",").alias("_kinds"))
-    pairs = pairs_within(base.select("listing_id", "latitude", "longitude"), kinds, radius_m)
-    per = pairs.select("listing_id", F.explode("_kinds").alias("kind")).filter((F.col("kind") != ignore_kind) & (F.col("kind") != ""))
-    div = per.groupBy("listing_id").agg(F.count_distinct("kind").alias("diversity"))
+    div = attraction_diversity(base, catalog, radius_m, ignore_kind)
     j = base.join(div, "listing_id", "left").withColumn("diversity", F.coalesce("diversity", F.lit(0)))
     per_guest = F.when(F.col("accommodates") > 0, F.col("price") / F.col("accommodates"))
     return j.groupBy(_band(F.col("diversity")).alias("band")).agg(

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_dir
-from staylake.plans import activity, ingest, listings, payloads, places, portal
+from staylake.plans import activity, ingest, listings, payloads, places, portal, recommendations
 
 CASES = [
     (ingest.ingest_clean_listings, ingest.CLEAN_LISTINGS_SQL),
@@ -79,6 +79,8 @@ CASES = [
     (payloads.place_search_gaps, payloads.PLACE_SEARCH_GAPS_SQL),
     (listings.host_behaviour_changes, listings.HOST_BEHAVIOUR_CHANGES_SQL),
     (portal.latest_complete_snapshot, portal.LATEST_COMPLETE_SNAPSHOT_SQL),
+    (recommendations.guests_also_stayed, recommendations.GUESTS_ALSO_STAYED_SQL),
+    (recommendations.stay_recommendations, recommendations.STAY_RECOMMENDATIONS_SQL),
 ]
 
 
