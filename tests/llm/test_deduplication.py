@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from samples import documents, odd_texts, prose
 from staylake.llm import line_dedup, near_dedup, suffix_dedup
@@ -117,6 +118,17 @@ def test_repeated_chunks_go_and_the_rest_stays(spark):
     assert line_dedup.dedupe_lines(documents(spark, {})).count() == 0
 
 
+def test_a_moved_passage_keeps_its_chunks(spark):
+    passage = prose(80, 1200)
+    docs = documents(spark, {1: passage, 2: f"{prose(81, 36)}\n\n{passage}\n{prose(82, 24)}", 3: "one line", 4: "\n \n", 5: None})
+    rows = docs.select("doc_id", F.inline(line_dedup._chunks(F.col("text")))).collect()
+    chunks = {i: [r.chunk for r in rows if r.doc_id == i] for i in range(1, 6)}
+    assert len(chunks[1]) > 5 and set(chunks[1][1:-1]) <= set(chunks[2]) and not chunks[3] + chunks[4] + chunks[5]
+    # Neighbouring chunks share one line, so no pair of lines is lost.
+    lines = [line for i, chunk in enumerate(chunks[2]) for line in chunk.split("\n")[min(i, 1) :]]
+    assert lines == [line for line in docs.filter("doc_id = 2").first().text.split("\n") if line]
+
+
 def _plain_lines(texts):
     seen, result = set(), {}
     for i in sorted(texts):
