@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.llm.tables import stored
+
 ERROR_EVERY = 20
 MIN_CHARS = 30
 BLOCK_CHARS = 4_000_000
@@ -164,12 +166,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     return found
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents that hold no benchmark item, all columns kept.
 
-    Rows that share an id go together. Items of fewer than MIN_CHARS
-    characters also occur by chance, so they remove nothing.
+    Rows that share an id go together. Items of fewer than ``min_chars``
+    characters also occur by chance, so they remove nothing. The ids found are
+    stored first: Spark then knows how few they are, and need not shuffle the
+    documents to drop them.
     """
-    leaked = find_leaks(docs, benchmark, doc_id, text, min_chars=MIN_CHARS).select(F.col("doc_id").alias("leaked_id")).distinct()
+    found = find_leaks(docs, benchmark, doc_id, text, min_chars=min_chars)
+    leaked = stored(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
     rows = docs.select(F.struct("*").alias("row"))
     return rows.join(leaked, F.col(f"row.{doc_id}").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")

@@ -121,6 +121,7 @@ def test_short_items_are_found_as_whole_words_only(spark):
     found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.distance, r.start, r.end) for r in found) == [(1, 1, 0, 8, 23), (3, 2, 0, 17, 19), (5, 3, 0, 0, 26)]
     assert decontamination.remove_leaks(documents(spark, texts), benchmark).count() == len(texts)
+    assert decontamination.remove_leaks(documents(spark, texts), benchmark, min_chars=1).count() < len(texts)
 
 
 def test_token_counts_equal_the_library_and_use_the_cache(spark, tmp_path):
