@@ -124,6 +124,21 @@ def test_reviewer_communities_match_union_find(spark, sf001):
     assert got == want
 
 
+def test_reviewer_communities_link_listings_without_reviewer_nodes(spark, monkeypatch):
+    from staylake.operators import graph
+
+    graphs = []
+    roots = graph.star_roots
+    monkeypatch.setattr(graph, "star_roots", lambda edges: graphs.append(edges) or roots(edges))
+    chain = [(i + j, 1000 + i) for i in range(20) for j in (0, 1)]  # reviewer 1000 + i was at listings i and i + 1
+    many = [(50, 2000 + i) for i in range(30)]
+    rows = chain + chain[:7] + many + [(60, None), (None, 1000), (None, 3000), (None, None)]
+    got = {tuple(r) for r in graph.reviewer_listing_communities(spark.createDataFrame(rows, "listing_id long, reviewer_id long")).collect()}
+    assert got == {(i, 0, 21, 20) for i in range(21)} | {(50, 50, 1, 30), (60, 60, 1, 0)}
+    (edges,) = graphs
+    assert {v for r in edges.collect() for v in r} <= {*range(21), 50}
+
+
 def test_superhost_model_scores_every_flagged_host(spark):
     from conftest import data_dir
     from staylake.operators.listings import latest_file
