@@ -11,7 +11,8 @@ Texts with one and the same set are collapsed before anything else. Inside a
 band every text is first compared with one leader only, which joins a group
 of near copies in linear work. Only bands that still hold texts of different
 groups are then compared across those groups, in blocks of bounded size, so
-that no link between groups is lost.
+that no link between groups is lost. Only sketches go to all these blocks; the
+full sets follow for texts that a sketch of another group leaves in doubt.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.kernels import mix, shingle_sets
@@ -129,6 +130,44 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
+def _block_rows(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+    """(side, node, group, size, sketches) of the rows of a block."""
+    side, node, group, size = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("side", "node", "component", "n_shingles"))
+    return side, node, group.copy(), size, _registers_of(rows.field("sketch"))
+
+
+def _rivals(i: int, number: int, percent: int, side: np.ndarray, group: np.ndarray, size: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Rows of other groups that row ``i`` is compared with in this band, as no earlier one has both, and that may be similar enough."""
+    bands = sketches.reshape(len(sketches), -1, ROWS)
+    others = np.flatnonzero((side == 1) & (group != group[i]))
+    others = others[(bands[others] == bands[i]).all(axis=2).argmax(axis=1) == number]
+    if not len(others):
+        return others
+    mine = np.broadcast_to(sketches[i], (len(others), REGISTERS))
+    likely = estimated_similarity(mine, sketches[others], np.full(len(others), size[i]), size[others])
+    return others[likely >= percent / 100 - SLACK]
+
+
+def _promising(percent: int):
+    """The rows of each block that, by their sketches, may link with a row of another group."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, (number, block) in enumerate(zip(batch.column("number").to_pylist(), batch.column("rows"))):
+                side, _, group, size, sketches = _block_rows(block.values)
+                needed = np.zeros(len(side), bool)
+                for i in np.flatnonzero(side == 0).tolist():
+                    rivals = _rivals(i, number, percent, side, group, size, sketches)
+                    needed[rivals] = True
+                    needed[i] = len(rivals) > 0
+                if needed.any():
+                    rows = block.values.filter(pa.array(needed))
+                    keys = [pa.repeat(batch.column(c)[at], len(rows)) for c in ("band", "number", "i", "j")]
+                    yield pa.RecordBatch.from_arrays([*keys, rows], ["band", "number", "i", "j", "row"])
+
+    return keep
+
+
 def _across(percent: int):
     """Links between the groups that meet in a block of a band, at most one for each join of two groups.
 
@@ -139,21 +178,12 @@ def _across(percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in zip(batch.column("number").to_pylist(), batch.column("rows")):
-                rows = block.values
-                side, node, group, size = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("side", "node", "component", "n_shingles"))
-                sketches, sets, group = _registers_of(rows.field("sketch")), rows.field("shingles"), group.copy()
-                bands = sketches.reshape(len(rows), -1, ROWS)
-                everyone = np.flatnonzero(side == 1)
+                side, node, group, size, sketches = _block_rows(block.values)
+                sets = block.values.field("shingles")
                 found = []
                 for i in np.flatnonzero(side == 0).tolist():
-                    others = everyone[group[everyone] != group[i]]
-                    others = others[(bands[others] == bands[i]).all(axis=2).argmax(axis=1) == number]
-                    if not len(others):
-                        continue
-                    mine = np.broadcast_to(sketches[i], (len(others), REGISTERS))
-                    likely = estimated_similarity(mine, sketches[others], np.full(len(others), size[i]), size[others])
                     own = np.frombuffer(sets[i].as_py(), np.uint64)
-                    for j in others[likely >= percent / 100 - SLACK].tolist():
+                    for j in _rivals(i, number, percent, side, group, size, sketches).tolist():
                         if group[j] != group[i] and _similar(own, np.frombuffer(sets[j].as_py(), np.uint64), percent):
                             found.append((int(node[i]), int(node[j])))
                             group[group == group[j]] = group[i]
@@ -208,14 +238,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     grouped = stored(shared.join(groups, "node"), "near-grouped")
     main = F.min(F.when(F.col("node") == F.col("leader"), F.col("component")))
-    mixed = grouped.groupBy("band").agg(main.alias("main"), F.count(F.lit(1)).alias("n"), F.max("component").alias("top"), F.min("component").alias("low"))
-    rows = grouped.join(mixed.filter("low < top"), "band").join(nodes, "node").join(sets, "node")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    row = ("node", "component", "n_shingles", "sketch", "shingles")
-    outside = rows.filter("component <> main").select("band", "number", own.alias("i"), other.alias("j"), F.struct(F.lit(0).alias("side"), *row).alias("row"))
-    everyone = rows.select("band", "number", other.alias("i"), own.alias("j"), F.struct(F.lit(1).alias("side"), *row).alias("row"))
-    across = outside.unionByName(everyone).groupBy("band", "number", "i", "j").agg(F.collect_list("row").alias("rows"))
+    seen = grouped.groupBy("band").agg(main.alias("main"), F.max("component").alias("top"), F.min("component").alias("low")).filter("low < top")
+    mixed = stored(grouped.join(seen.select("band", "main"), "band"), "near-mixed")
+    sizes = mixed.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK).alias("outer_parts"))
+    rows = mixed.join(sizes, "band").join(nodes, "node")
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts)
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    row, block = ("node", "component", "n_shingles", "sketch"), ("band", "number", "i", "j")
+    outside = rows.filter("component <> main").select("band", "number", own("outer_parts").alias("i"), each("parts").alias("j"), F.struct(F.lit(0).alias("side"), *row).alias("row"))
+    everyone = rows.select("band", "number", each("outer_parts").alias("i"), own("parts").alias("j"), F.struct(F.lit(1).alias("side"), *row).alias("row"))
+    sketches = outside.unionByName(everyone).groupBy(*block).agg(F.collect_list("row").alias("rows"))
+    fields = "side int, node long, component long, n_shingles long, sketch binary"
+    promising = sketches.mapInArrow(_promising(percent), f"band long, number int, i long, j long, row struct<{fields}>").select(*block, "row.*")
+    across = promising.join(sets, "node").groupBy(*block).agg(F.collect_list(F.struct("side", *row, "shingles")).alias("rows"))
     more = stored(across.select("number", "rows").mapInArrow(_across(percent), "src long, dst long"), "near-links")
     joined = more.join(groups.toDF("src", "from"), "src").join(groups.toDF("dst", "to"), "dst").select(F.col("from").alias("src"), F.col("to").alias("dst"))
     roots = components_with_min_member(groups.select(F.col("component").alias("node")).distinct(), joined)

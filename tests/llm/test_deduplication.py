@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -51,6 +52,28 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert [r.doc_id for r in kept.collect()] == [1, 1]
 
 
+def test_near_duplicates_move_full_sets_only_where_sketches_are_close(spark, monkeypatch, tmp_path):
+    across = near_dedup._across
+
+    def noted(percent):
+        def links(batches):
+            for batch in batches:
+                for rows in batch.column("rows"):
+                    (tmp_path / uuid.uuid4().hex).write_text(" ".join(str(n) for n in rows.values.field("node").to_pylist()))
+                yield from across(percent)(iter([batch]))
+
+        return links
+
+    monkeypatch.setattr(near_dedup, "_across", noted)
+    shared = " ".join(f"common{i}" for i in range(100))  # about half of each text, so many share a band and none is similar
+    rows = [(n, f"{shared} " + " ".join(f"own{n}x{i}" for i in range(50))) for n in range(60)]
+    rows += [(100, rows[40][1] + " end"), (101, rows[50][1] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {n: n for n in range(60)} | {100: 40, 101: 50}
+    assert {int(n) for f in tmp_path.iterdir() for n in f.read_text().split()} <= {40, 50, 100, 101}
+
+
 def test_estimate_is_near_the_similarity():
     rng = np.random.default_rng(0)
     shingles = rng.integers(0, 2**63, 3000).astype(np.uint64)
