@@ -13,6 +13,9 @@ of near copies in linear work. Only bands that still hold texts of different
 groups are then compared across those groups, in blocks of bounded size, so
 that no link between groups is lost. Only sketches go to all these blocks; the
 full sets follow for texts that a sketch of another group leaves in doubt.
+
+Few texts share a band with another. A bit map of the shared bands, and one of
+the texts in them, keeps the rest out of the shuffles.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.kernels import mix, shingle_sets
-from staylake.llm.tables import stored
+from staylake.llm.tables import maybe_among, stored
 from staylake.operators.graph import components_with_min_member
 
 WIDTH = 5
@@ -229,9 +232,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keys = [F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(REGISTERS // ROWS)]
     bands = nodes.select("node", F.posexplode(F.array(*keys)).alias("number", "band"))
     leaders = bands.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").select("band", "leader")
-    shared = stored(bands.join(leaders, "band"), "near-bands")
-    met = shared.select(F.col("node").alias("met")).distinct()
-    sets = stored(texts.join(met, F.col("doc_id") == F.col("met")).select(F.col("met").alias("node"), "text").mapInArrow(_set_rows, "node long, shingles binary"), "near-sets")
+    leaders = stored(leaders, "near-leaders")
+    shared = stored(maybe_among(bands, F.col("band"), leaders.select("band")).join(leaders, "band"), "near-bands")
+    met = stored(shared.select(F.col("node").alias("met")).distinct(), "near-met")
+    sets = stored(maybe_among(texts, F.col("doc_id"), met).join(met, F.col("doc_id") == F.col("met")).select(F.col("met").alias("node"), "text").mapInArrow(_set_rows, "node long, shingles binary"), "near-sets")
 
     pairs = shared.filter("node > leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     groups = components_with_min_member(met.withColumnRenamed("met", "node"), _links(pairs, nodes, sets, percent))
@@ -275,4 +279,6 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = near_duplicates(docs, doc_id, text, percent)
     dropped = stored(groups.filter("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "near-dropped")
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col(f"row.{doc_id}").cast("long") == F.col("dropped_id"), "left_anti").select("row.*")
+    own_id = F.col(f"row.{doc_id}").cast("long")
+    doubtful = maybe_among(rows, own_id, dropped).join(dropped, own_id == F.col("dropped_id"), "left_anti")
+    return maybe_among(rows, own_id, dropped, "left_anti").unionByName(doubtful).select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from samples import documents, odd_texts, prose
 from staylake.llm import line_dedup, near_dedup, suffix_dedup
+from staylake.llm.tables import maybe_among
 
 
 def _edited(text: str, *at: int) -> str:
@@ -74,6 +75,37 @@ def test_near_duplicates_move_full_sets_only_where_sketches_are_close(spark, mon
     assert {int(n) for f in tmp_path.iterdir() for n in f.read_text().split()} <= {40, 50, 100, 101}
 
 
+def test_near_duplicates_shuffle_only_texts_that_may_have_a_copy(spark, monkeypatch):
+    stored, moved = near_dedup.stored, {}
+
+    def noted(df, job, *options):
+        moved[job] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, job, *options)
+
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = documents(spark, {n: prose(n // 2 if n < 4 else n, 50) for n in range(40)})
+        kept = near_dedup.drop_near_duplicates(docs)
+        moved["kept"] = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 2, *range(4, 40)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in moved["near-sets"] and "LeftSemi" in moved["near-sets"]
+    assert "BroadcastHashJoin" in moved["kept"] and "LeftSemi" in moved["kept"]
+
+
+def test_rows_that_may_be_among_keys_are_all_found(spark):
+    rows = spark.range(20_000).selectExpr("IF(id % 10 = 0, NULL, id) AS n")
+    keys = spark.range(0, 20_000, 7).toDF("of").unionAll(spark.createDataFrame([(None,)], "of long"))
+    wanted = {n for n in range(0, 20_000, 7) if n % 10}
+    found = {r.n for r in maybe_among(rows, F.col("n"), keys).collect()}
+    others = [r.n for r in maybe_among(rows, F.col("n"), keys, "left_anti").collect()]
+    assert wanted <= found and len(found) < len(wanted) + 50
+    assert len(others) + len(found) == 20_000 and others.count(None) == 2_000 and not wanted & set(others)
+
+
 def test_estimate_is_near_the_similarity():
     rng = np.random.default_rng(0)
     shingles = rng.integers(0, 2**63, 3000).astype(np.uint64)
