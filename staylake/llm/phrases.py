@@ -7,12 +7,11 @@ Occurrences of length k that begin at neighbouring positions are merge-joined
 into occurrences of length k + 1 and counted, and only those of groups that
 are frequent over all blocks stay to be extended next.
 
-Most pairs of words are rare, so they are first counted by a hash alone, which
-travels in two or three bytes. Only phrases whose hash is frequent are stored
-and counted by their words, so a shared hash never changes a result. What is
-shuffled are counts by block, never single occurrences, and the shuffle that
-sums them also tells each block which of its groups are frequent. No list of
-phrases has to fit in one place.
+What is shuffled are counts by block, never single occurrences. The groups are
+dealt into buckets by a hash, and all that a block has in one bucket travels
+as a single packed row: sorted, so that a pair of words takes two or three
+bytes. The task that adds up a bucket numbers its frequent groups and answers
+each block in the same order. No list of phrases has to fit in one place.
 
 A phrase is known by the pair of its first and its last k - 1 words, whose
 numbers the step before has given, so no two phrases can be mixed up.
@@ -20,7 +19,7 @@ numbers the step before has given, so no two phrases can be mixed up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +28,20 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.kernels import mix
+from staylake.llm.kernels import mix, word_hashes
 from staylake.llm.tables import stored
 
 LONGEST = 4
 BLOCK_BYTES = 1 << 22  # text held by one block, except where one text is longer
-BUCKET_WORDS = 1 << 23  # occurrences whose hashes one task counts
+BUCKET_WORDS = 1 << 23  # occurrences whose groups one task counts
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 BREAK = "\n"
 NONE = -1
+BLOCKS = "lang string, places binary, order binary, words binary, counts binary, n long"
+COUNTS = "lang string, bucket long, block long, keys array<binary>, counts binary"
+SUMS = "lang string, bucket long, block long, size long, kept binary, steps binary, id long, word string, first long, last long, a long"
+SUM_TYPES = pa.schema({"lang": pa.string()} | dict.fromkeys(["bucket", "block", "size"], pa.int64()) | dict.fromkeys(["kept", "steps"], pa.binary())
+                      | {"id": pa.int64(), "word": pa.string()} | dict.fromkeys(["first", "last", "a"], pa.int64()))
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -90,121 +94,169 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block(lang: str, texts: list[str]) -> pa.RecordBatch:
+    """The words at all places of some texts, and the distinct words in the order of their hashes with their counts."""
     names, codes = _cut(texts)
     order, counts, places = _ranked(codes, len(names))
-    groups = pa.StructArray.from_arrays([names.cast(pa.string()).take(pa.array(order)), pa.array(counts)], ["word", "n"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), pa.array([places]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["lang", "places", "groups"]
-    )
+    words = names.take(pa.array(order)).to_pylist()
+    by_hash = np.argsort(word_hashes(np.frombuffer(BREAK.join(words).encode(), np.uint8)), kind="stable")
+    listed = zstandard.compress(BREAK.join([words[i] for i in by_hash.tolist()]).encode())
+    columns = [[lang], [places], [_packed(by_hash)], [listed], [_packed(counts[by_hash])], [int(counts.sum())]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "places", "order", "words", "counts", "n"])
 
 
-def _neighbours(batch: pa.RecordBatch, i: int, buckets: int) -> tuple[np.ndarray, ...]:
-    """(size, number, at, first, last, key): where frequent groups of a block begin at neighbouring positions.
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets that ascend with the hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-    ``places`` holds the group at each position, by its place in the block's
-    own list; ``kept`` gives the number of each group that is frequent. The
-    key of a pair is its bucket and a hash of 32 bits.
-    """
-    places = _unpacked(batch.column("places")[i].as_py()) - 1
-    kept = batch.column("kept")[i].values
-    local, number = (kept.field(c).to_numpy(zero_copy_only=False) for c in ("local", "id"))
-    rank = np.full(max(int(places.max(initial=NONE)), int(local.max(initial=NONE))) + 2, NONE, np.int32)
-    rank[local] = np.arange(len(local))
-    ranked = rank[places]
-    at = np.flatnonzero((ranked[:-1] >= 0) & (ranked[1:] >= 0))
-    first, last = ranked[at], ranked[at + 1]
-    names = number.astype(np.uint64)
-    hashes = mix(mix(names)[first] + names[last])
-    key = (hashes >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | hashes & np.uint64(2**32 - 1)
-    return len(places), number, at, first, last, key
+
+def _runs(bucket: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    cuts = np.flatnonzero(np.diff(bucket)) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(bucket)])) if len(bucket) else []
 
 
-def _sorted_hashes(packed: bytes) -> np.ndarray:
-    """Ascending hashes from their packed differences."""
-    return np.cumsum(_unpacked(packed).view("<u4"), dtype=np.uint32)
+def _counts_of(batch: pa.RecordBatch, i: int, bucket: np.ndarray, keys: list[list[bytes]], counts: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket with the packed keys and counts of a block's groups."""
+    runs = _runs(bucket)
+    columns = [
+        pa.array([batch.column("lang")[i].as_py()] * len(runs), pa.string()),
+        pa.array([bucket[a] for a, _ in runs], pa.int64()),
+        pa.array([batch.column("block")[i].as_py()] * len(runs), pa.int64()),
+        pa.array(keys, pa.list_(pa.binary())),
+        pa.array([_packed(counts[a:b]) for a, b in runs], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "block", "keys", "counts"])
 
 
-def _hash_counts(buckets: int):
-    """How often each hash of a longer phrase occurs in a block, packed by bucket."""
+def _word_counts(buckets: int):
+    """How often each word occurs in a block, packed by bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                keys, counts = np.unique(_neighbours(batch, i, buckets)[-1], return_counts=True)
-                bucket, hashes = (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32)
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
-                parts = [p for p in np.split(np.arange(len(keys)), cuts) if len(p)]
-                columns = [
-                    pa.array([bucket[p[0]] for p in parts], pa.int64()),
-                    pa.array([batch.column("block")[i].as_py()] * len(parts), pa.int64()),
-                    pa.array([_packed(np.diff(hashes[p], prepend=np.uint32(0))) for p in parts], pa.binary()),
-                    pa.array([_packed(counts[p]) for p in parts], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "hashes", "counts"])
+                listed = zstandard.decompress(batch.column("words")[i].as_py())
+                bucket, words = _bucket(word_hashes(np.frombuffer(listed, np.uint8)), buckets), listed.split(b"\n")
+                keys = [[zstandard.compress(b"\n".join(words[a:b]))] for a, b in _runs(bucket)]
+                yield _counts_of(batch, i, bucket, keys, _unpacked(batch.column("counts")[i].as_py()))
 
     return count
 
 
-def _frequent_hashes(least: int):
-    """Of each block's hashes in one bucket, those that are frequent over all blocks."""
+def _neighbours(batch: pa.RecordBatch, i: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """(size, at, pairs): where frequent groups of a block begin at neighbouring positions, and both numbers in one."""
+    ids = np.append(_unpacked(batch.column("ids")[i].as_py()), NONE).astype(np.int64)
+    groups = ids[_unpacked(batch.column("places")[i].as_py()) - 1]
+    at = np.flatnonzero((groups[:-1] >= 0) & (groups[1:] >= 0))
+    return len(groups), at, (groups[at] << 32 | groups[at + 1]).astype(np.uint64)
+
+
+def _dealt(pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ascending distinct pairs by bucket, and their buckets in that order."""
+    bucket = _bucket(mix(pairs), buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
+def _pair_counts(buckets: int):
+    """How often each longer phrase occurs in a block, packed by bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                pairs, counts = np.unique(_neighbours(batch, i)[-1], return_counts=True)
+                order, bucket = _dealt(pairs, buckets)
+                first, last = (pairs[order] >> np.uint64(32)).astype(np.int64), pairs[order].astype(np.uint32)
+                keys = [[_packed(np.diff(first[a:b], prepend=0)), _packed(last[a:b])] for a, b in _runs(bucket)]
+                yield _counts_of(batch, i, bucket, keys, counts[order])
+
+    return count
+
+
+def _numbered_words(keys: list[list[bytes]]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The number of each listed word, ascending with the hash, and the distinct words."""
+    joined = pa.array([b"\n".join(zstandard.decompress(k[0]) for k in keys)], pa.large_binary()).cast(pa.large_string())
+    coded = pc.dictionary_encode(pc.list_flatten(pc.split_pattern(joined, BREAK)))
+    order = np.argsort(word_hashes(np.frombuffer(BREAK.join(coded.dictionary.to_pylist()).encode(), np.uint8)), kind="stable")
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    return number[coded.indices.to_numpy()], {"word": coded.dictionary.take(pa.array(order)).cast(pa.string())}
+
+
+def _numbered_pairs(keys: list[list[bytes]]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The number of each listed pair, ascending with the pair, and the distinct pairs."""
+    each = [np.cumsum(_unpacked(first), dtype=np.int64) << 32 | _unpacked(last) for first, last in keys]
+    pairs, number = np.unique(np.concatenate(each), return_inverse=True)
+    return number, {"first": pa.array(pairs >> 32), "last": pa.array(pairs & (2**32 - 1))}
+
+
+def _frequent(least: int, buckets: int, numbered: Callable[[list[list[bytes]]], tuple[np.ndarray, dict[str, pa.Array]]]):
+    """Sums one bucket: a row for each frequent group, and one for each block that says which of its groups these are."""
 
     def keep(table: pa.Table) -> pa.Table:
-        each = [_sorted_hashes(h) for h in table.column("hashes").to_pylist()]
-        hashes, counts = np.concatenate(each), np.concatenate([_unpacked(c) for c in table.column("counts").to_pylist()])
-        order = np.argsort(hashes, kind="stable")
-        hashes, counts = hashes[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        frequent = hashes[first][np.add.reduceat(counts, first, dtype=np.int64) >= least]
-        held = [np.diff(h[np.isin(h, frequent, assume_unique=True)], prepend=np.uint32(0)) for h in each]
-        replies = table.select(["block", "bucket"]).append_column("hashes", pa.array([_packed(h) for h in held], pa.binary()))
-        return replies.filter(pa.array([len(h) > 0 for h in held]))
+        lang, bucket = table.column("lang")[0], table.column("bucket")[0].as_py()
+        number, names = numbered(table.column("keys").to_pylist())
+        counts = [_unpacked(c) for c in table.column("counts").to_pylist()]
+        sums = np.bincount(number, np.concatenate(counts)).astype(np.int64)
+        frequent = np.flatnonzero(sums >= least)
+        if len(frequent) * buckets >= 2**31:
+            raise OverflowError("too many frequent phrases of one length")
+        rank = np.zeros(len(sums), np.int32)
+        rank[frequent] = np.arange(1, len(frequent) + 1)
+        held = np.split(rank[number], np.cumsum([len(c) for c in counts])[:-1])
+        replies = {
+            "block": table.column("block").combine_chunks(),
+            "size": pa.array([len(h) for h in held], pa.int64()),
+            "kept": pa.array([zstandard.compress(np.packbits(h > 0).tobytes()) for h in held], pa.binary()),
+            "steps": pa.array([_packed(np.diff(h[h > 0], prepend=0)) for h in held], pa.binary()),
+        }
+        groups = {"id": pa.array(np.arange(len(frequent)) * buckets + bucket), "a": pa.array(sums[frequent])}
+        groups |= {c: v.take(pa.array(frequent)) for c, v in names.items()}
+        parts = []
+        for rows, size in ((replies, len(held)), (groups, len(frequent))):
+            rows |= {"lang": pa.repeat(lang, size), "bucket": pa.repeat(pa.scalar(bucket, pa.int64()), size)}
+            parts.append(pa.table({c: rows[c].cast(t) if c in rows else pa.nulls(size, t) for c, t in zip(SUM_TYPES.names, SUM_TYPES.types)}))
+        return pa.concat_tables(parts)
 
     return keep
 
 
-def _extend(buckets: int):
-    """Occurrences one word longer, from neighbouring occurrences of frequent groups, where the hash is frequent."""
+def _answers(batch: pa.RecordBatch, i: int, buckets: int) -> np.ndarray:
+    """The number of each group of a block in the order it was counted, ``NONE`` for rare ones."""
+    ids = [np.zeros(0, np.int64)]
+    for reply in sorted(batch.column("replies")[i].as_py(), key=lambda r: r["bucket"]):
+        kept = np.unpackbits(np.frombuffer(zstandard.decompress(reply["kept"]), np.uint8), count=reply["size"]).astype(bool)
+        found = np.full(reply["size"], NONE, np.int64)
+        found[kept] = (np.cumsum(_unpacked(reply["steps"]), dtype=np.int64) - 1) * buckets + reply["bucket"]
+        ids.append(found)
+    return np.concatenate(ids)
+
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _placed(buckets: int, words: bool):
+    """The frequent groups at all places of a block: words, or phrases one word longer than before."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                size, number, at, first, last, key = _neighbours(batch, i, buckets)
-                frequent = [np.uint64(r["bucket"] << 32) | _sorted_hashes(r["hashes"]) for r in batch.column("frequent")[i].as_py()]
-                here = np.isin(key, np.concatenate(frequent))
-                pairs, inverse = np.unique(first[here].astype(np.int64) * len(number) + last[here], return_inverse=True)
-                longer = np.full(size, NONE, np.int32)
-                longer[at[here]] = inverse
-                order, counts, packed = _ranked(longer, len(pairs))
-                pairs = pairs[order]
-                ends = [number[pairs // len(number)], number[pairs % len(number)]]
-                groups = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in (*ends, counts)], ["first", "last", "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("block").slice(i, 1), pa.array([packed]), pa.ListArray.from_arrays([0, len(groups)], groups)], ["block", "places", "groups"]
-                )
-
-    return extend
-
-
-def _place() -> Column:
-    """The block and local number of a group as one number, which names the group where it comes first."""
-    part, row = F.shiftright("block", 33), F.col("block").bitwiseAND(F.lit(2**33 - 1))
-    fits = (part < 2**21) & (row < 2**16) & (F.col("local") < 2**26)
-    packed = F.shiftleft(part, 42) + F.shiftleft(row, 26) + F.col("local")
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("too many blocks in a partition, or groups in a text")).cast("long"))
-
-
-def _frequent(groups: DataFrame, keys: list[str], least: int, job: str) -> DataFrame:
-    """The groups of each block that are frequent over all blocks: (block, local, id, a, first_place, keys).
-
-    The keys are only kept at a group's first place.
-    """
-    same = Window.partitionBy(*keys)
-    placed = groups.select(_place().alias("place"), "n", *keys)
-    summed = placed.withColumns({"a": F.sum("n").over(same), "id": F.min("place").over(same)}).filter(F.col("a") >= least)
-    part, row = F.shiftright("place", 42), F.shiftright("place", 26).bitwiseAND(F.lit(2**16 - 1))
-    summed = summed.withColumns({"block": F.shiftleft(part, 33) + row, "local": F.col("place").bitwiseAND(F.lit(2**26 - 1)).cast("int")})
-    here = F.col("place") == F.col("id")
-    return stored(summed.select("block", "local", "id", here.alias("first_place"), *[F.when(here, F.col(c)).alias(c) for c in ("a", *keys)]), job)
+                answers = _answers(batch, i, buckets)
+                ids = np.full(len(answers) + 1, NONE, np.int64)
+                if words:
+                    ids[_unpacked(batch.column("order")[i].as_py())] = answers
+                    groups = ids[_unpacked(batch.column("places")[i].as_py()) - 1]
+                else:
+                    size, at, pairs = _neighbours(batch, i)
+                    pairs, inverse = np.unique(pairs, return_inverse=True)
+                    ids[_dealt(pairs, buckets)[0]] = answers
+                    groups = np.full(size, NONE, np.int64)
+                    groups[at] = ids[inverse]
+                here = groups >= 0
+                used, codes = np.unique(groups[here], return_inverse=True)
+                local = np.full(len(groups), NONE, np.int32)
+                local[here] = codes
+                order, _, places = _ranked(local, len(used))
+                columns = [batch.column("block").slice(i, 1), batch.column("lang").slice(i, 1), pa.array([places]), pa.array([_packed(used[order])])]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "lang", "places", "ids"])
+
+    return place
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -215,29 +267,28 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     and include overlaps; a phrase never crosses a punctuation mark or line end.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    first = texts.mapInArrow(_blocks, "lang string, places binary, groups array<struct<word:string,n:long>>")
-    blocks = stored(first.withColumn("block", F.monotonically_increasing_id()), "phrases-1", "zstd")
-    groups = blocks.select("block", "lang", F.posexplode("groups").alias("local", "group")).select("block", "lang", "local", "group.*")
-    totals = stored(groups.groupBy("lang").agg(F.sum("n").alias("n")), "phrases-totals")
-    numbers = _frequent(groups, ["lang", "word"], least, "phrases-frequent-1")
-    named = numbers.filter("first_place").select("id", "lang", F.col("word").alias("phrase"), "a")
-    found = [named.select("lang", "phrase", F.lit(1).alias("words"), "a")]
+    blocks = stored(texts.mapInArrow(_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "phrases-0")
+    totals = stored(blocks.groupBy("lang").agg(F.sum("n").alias("n")).filter("n > 0"), "phrases-totals")
     buckets = (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
-    for length in range(2, longest + 1):
-        kept = numbers.groupBy("block").agg(F.collect_list(F.struct("local", "id")).alias("kept"))
-        places = blocks.select("block", "places")
-        counted = places.join(kept, "block").mapInArrow(_hash_counts(buckets), "bucket long, block long, hashes binary, counts binary")
-        replies = counted.groupBy("bucket").applyInArrow(_frequent_hashes(least), "block long, bucket long, hashes binary")
-        frequent = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("frequent"))
-        longer = places.join(kept.join(frequent, "block"), "block").mapInArrow(_extend(buckets), "block long, places binary, groups array<struct<first:long,last:long,n:long>>")
-        blocks = stored(longer if length < longest else longer.drop("places"), f"phrases-{length}", "zstd")
-        groups = blocks.select("block", F.posexplode("groups").alias("local", "group")).select("block", "local", "group.*")
-        numbers = _frequent(groups, ["first", "last"], least, f"phrases-frequent-{length}")
-        start = named.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
-        end = named.select(F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
-        joined = numbers.filter("first_place").select("id", "first", "last", "a").join(start, "first").join(end, "last")
-        named = stored(joined.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a"), f"phrases-named-{length}")
+    found = []
+    for length in range(1, longest + 1):
+        words = length == 1
+        counted = blocks.select("lang", "block", "words", "counts").mapInArrow(_word_counts(buckets), COUNTS) if words else blocks.mapInArrow(_pair_counts(buckets), COUNTS)
+        summing = _frequent(least, buckets, _numbered_words if words else _numbered_pairs)
+        sums = stored(counted.groupBy("lang", "bucket").applyInArrow(summing, SUMS), f"phrases-sums-{length}")
+        groups = sums.filter("id IS NOT NULL")
+        if words:
+            named = groups.select("lang", "id", F.col("word").alias("phrase"), "a")
+        else:
+            start = named.select("lang", F.col("id").alias("first"), F.col("phrase").alias("start"))
+            end = named.select("lang", F.col("id").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
+            joined = groups.select("lang", "id", "first", "last", "a").join(start, ["lang", "first"]).join(end, ["lang", "last"])
+            named = stored(joined.select("lang", "id", F.concat_ws(" ", "start", "end").alias("phrase"), "a"), f"phrases-named-{length}")
         found.append(named.select("lang", "phrase", F.lit(length).alias("words"), "a"))
+        if length < longest:
+            replies = sums.filter("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "kept", "steps")).alias("replies"))
+            placed = blocks.drop("words", "counts", "n").join(replies, "block").mapInArrow(_placed(buckets, words), "block long, lang string, places binary, ids binary")
+            blocks = stored(placed, f"phrases-{length}")
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)

@@ -49,6 +49,22 @@ def test_collocations_match_plain_counts(spark, monkeypatch, block_bytes):
     assert sorted(map(tuple, got)) == _collocations([(langs[i] or "und", t) for i, t in texts.items()], 5, 25)
 
 
+def test_phrases_are_not_stored_once_for_each_block(spark, monkeypatch):
+    stored, rows = phrases.stored, []
+
+    def noted(df, *options):
+        table = stored(df, *options)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(phrases, "stored", noted)
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 300)
+    text = " ".join(f"word{i}" for i in range(60))
+    found, _ = phrases.frequent_phrases(documents(spark, dict.fromkeys(range(50), text)))
+    assert found.count() == 60 + 59 + 58 + 57
+    assert sum(rows) < 2_000  # 50 blocks with 234 phrases each
+
+
 def test_collocations_of_nothing(spark):
     assert phrases.collocations(documents(spark, {})).collect() == []
     assert phrases.collocations(documents(spark, {1: None, 2: "one"})).collect() == []
